@@ -1,0 +1,20 @@
+"""Broadcast joins only behind a size check.
+
+A broadcast copies a table to every executor, so it is safe only for a
+side whose size is known to stay small.  ``bounded_broadcast`` counts the
+rows first (a cheap job on a small table) and hints a broadcast only when
+the count is within the bound; otherwise the join is left to the planner
+and AQE, which decide from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
