@@ -3,15 +3,18 @@ tables (``<path>/<table>.parquet``) and returns the report DataFrame.
 
 These are the entry points a scheduler or a notebook calls; the report
 logic itself lives in :mod:`bazaarlens.plans` and works on any
-DataFrames, which is how the tests drive it.
+DataFrames, which is how the tests drive it.  Jobs that write tables put
+them in a fresh folder below the session's ``spark.checkpoint.dir``, the
+shared folder every executor can reach.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.plans import customers, sales
-from bazaarlens.sources import open_shop
+from bazaarlens.config import job_folder
+from bazaarlens.plans import audits, customers, orders, sales
+from bazaarlens.sources import export, loads, open_shop, table_path, views
 
 
 def business_kpis(spark: SparkSession, path: str) -> DataFrame:
@@ -188,3 +191,72 @@ def cross_city_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def pareto_customer_revenue(spark: SparkSession, path: str) -> DataFrame:
     return customers.pareto_customer_revenue(open_shop(spark, path))
+
+
+def _load(spark: SparkSession, path: str, name: str) -> DataFrame:
+    target = f"{job_folder(spark, 'load_' + name)}/{name}"
+    return loads.load_table(spark, table_path(path, name), name, target)
+
+
+def load_customers(spark: SparkSession, path: str) -> DataFrame:
+    return _load(spark, path, "customers")
+
+
+def load_products(spark: SparkSession, path: str) -> DataFrame:
+    return _load(spark, path, "products")
+
+
+def load_order_headers(spark: SparkSession, path: str) -> DataFrame:
+    return _load(spark, path, "order_headers")
+
+
+def load_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return _load(spark, path, "order_items")
+
+
+def delivered_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    target = f"{job_folder(spark, 'delivered_order_lines')}/delivered_order_lines"
+    loads.write_table(orders.delivered_order_lines(open_shop(spark, path)), target)
+    return spark.read.parquet(target)
+
+
+def order_status_merge(spark: SparkSession, path: str) -> DataFrame:
+    folder = job_folder(spark, "order_status_merge")
+    t = open_shop(spark, path)
+    merged, quarantine = orders.merge_order_status(t.order_headers, t.order_updates)
+    loads.write_table(merged, f"{folder}/orders")
+    loads.write_table(quarantine, f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/orders")
+
+
+def order_fulfilment_lead_time(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_fulfilment_lead_time(open_shop(spark, path))
+
+
+def late_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
+    return orders.late_arrival_audit(open_shop(spark, path))
+
+
+def register_shop_views(spark: SparkSession, path: str) -> DataFrame:
+    return views.register_shop_views(open_shop(spark, path))
+
+
+def report_pack_export(spark: SparkSession, path: str) -> DataFrame:
+    output = job_folder(spark, "report_pack_export")
+    return export.export_reports(open_shop(spark, path), output)
+
+
+def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
+    return audits.data_quality_audit(open_shop(spark, path))
+
+
+def referential_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
+    return audits.referential_integrity_audit(open_shop(spark, path))
+
+
+def line_arithmetic_check(spark: SparkSession, path: str) -> DataFrame:
+    return audits.line_arithmetic_check(open_shop(spark, path))
+
+
+def category_mismatch_audit(spark: SparkSession, path: str) -> DataFrame:
+    return audits.category_mismatch_audit(open_shop(spark, path))
