@@ -66,6 +66,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, lineage cut.
+
+    Used where a job reads the same intermediate table several times or
+    overwrites a table its own plan reads from.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of ``job_name`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/bazaarlens/{job_name}/{uuid.uuid4().hex}"

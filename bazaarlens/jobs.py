@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.config import job_folder
-from bazaarlens.plans import audits, customers, orders, sales
+from bazaarlens.plans import approx, audits, customers, orders, sales
 from bazaarlens.sources import export, loads, open_shop, table_path, views
 
 
@@ -260,3 +260,19 @@ def line_arithmetic_check(spark: SparkSession, path: str) -> DataFrame:
 
 def category_mismatch_audit(spark: SparkSession, path: str) -> DataFrame:
     return audits.category_mismatch_audit(open_shop(spark, path))
+
+
+def approx_monthly_buyers(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_monthly_buyers(open_shop(spark, path))
+
+
+def approx_order_value_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_order_value_percentiles(open_shop(spark, path))
+
+
+def approx_quintile_rfm(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_quintile_rfm(open_shop(spark, path))
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_products(open_shop(spark, path))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarlens import model
+from bazaarlens.config import checkpointed
 from bazaarlens.operators import distinct_by_key
 from bazaarlens.streaming.common import file_stream, path_exists, run_available, write_batch
 
@@ -94,7 +95,7 @@ def upsert_status_stream(
             .select("order_id", "m.updated_at", "m.update_id", "m.status", "bucket")
         )
         # Cut the lineage before overwriting the buckets this plan reads from.
-        merged = merged.checkpoint(eager=True)
+        merged = checkpointed(merged)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(latest_path)
 
     stream = file_stream(spark, update_landing, model.ORDER_UPDATES_SCHEMA, max_files_per_trigger)
