@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.config import job_folder
-from bazaarlens.plans import approx, audits, customers, orders, sales
+from bazaarlens.plans import approx, audits, customers, learning, orders, sales
 from bazaarlens.sources import export, loads, open_shop, table_path, views
 
 
@@ -276,3 +276,19 @@ def approx_quintile_rfm(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_top_products(open_shop(spark, path))
+
+
+def rfm_kmeans_clusters(spark: SparkSession, path: str) -> DataFrame:
+    return learning.rfm_kmeans_clusters(open_shop(spark, path))
+
+
+def churn_propensity_model(spark: SparkSession, path: str) -> DataFrame:
+    return learning.churn_propensity_model(open_shop(spark, path))
+
+
+def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return learning.category_demand_forecast(open_shop(spark, path))
+
+
+def segment_transition_steady_state(spark: SparkSession, path: str) -> DataFrame:
+    return learning.segment_transition_steady_state(open_shop(spark, path))
