@@ -292,3 +292,11 @@ def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 def segment_transition_steady_state(spark: SparkSession, path: str) -> DataFrame:
     return learning.segment_transition_steady_state(open_shop(spark, path))
+
+
+def segment_transitions(spark: SparkSession, path: str) -> DataFrame:
+    return learning.segment_transitions(open_shop(spark, path))
+
+
+def clean_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return audits.clean_lines(open_shop(spark, path).order_items)
