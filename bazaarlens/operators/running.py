@@ -11,9 +11,11 @@ one task.  ``running_total`` gets the same result in parallel:
    offsets, and add each partition's offset to its rows.
 
 The offsets table has one row per range partition, a bound fixed by the
-partition count, so it is broadcast.  Both uses of the range-partitioned
-rows come from one exchange, which Spark reuses within the plan, so
-every row sees the partition id its offset was computed for.
+partition count, so it is broadcast.  Range bounds come from sampling,
+so two evaluations of the same plan may cut the rows differently; the
+range-partitioned rows are therefore checkpointed once to the shared
+checkpoint folder, and both the running sums and the offsets read that
+one copy with its partition ids fixed.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarlens.config import checkpointed
+
 
 def running_total(
     df: DataFrame,
@@ -37,7 +41,9 @@ def running_total(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = checkpointed(
+        df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    )
 
     local = Window.partitionBy("_part").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -62,3 +68,51 @@ def running_total(
     return joined.withColumn("position", F.col("_pos_offset") + F.col("_local_pos")).withColumn(
         "running", running
     ).drop("_part", "_local_pos", "_local_sum", "_pos_offset", "_sum_offset")
+
+
+def number_within_groups(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    previous_of: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``position`` (1, 2, ... within each ``group`` value in ``order``)
+    and ``previous`` (``previous_of`` on the row before, null on the first).
+
+    Equivalent to ``row_number`` and ``lag`` over ``partitionBy(group)``,
+    but one group may span several range partitions, so a group holding a
+    third of all rows is numbered by many tasks.  Each (partition, group)
+    piece is numbered locally; a small table with one row per piece gives
+    the rows of the group in earlier partitions and the value on the last
+    of them.  ``order`` must make rows within a group unique.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(
+        df.repartitionByRange(n, F.col(group), *order).withColumn("_part", F.spark_partition_id())
+    )
+    piece = Window.partitionBy("_part", group).orderBy(*order)
+    local = ranged.withColumn("_local_pos", F.row_number().over(piece)).withColumn(
+        "_local_prev", F.lag(previous_of).over(piece)
+    )
+    pieces = local.groupBy("_part", group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.col(previous_of), F.col("_local_pos")).alias("_last"),
+    )
+    before = Window.partitionBy(group).orderBy("_part")
+    offsets = pieces.select(
+        F.col("_part").alias("_o_part"),
+        F.col(group).alias("_o_group"),
+        F.coalesce(
+            F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lag("_last").over(before).alias("_prev_last"),
+    )
+    # Null is a group of its own, so the key match is null-safe.
+    same_piece = (local["_part"] == offsets["_o_part"]) & local[group].eqNullSafe(offsets["_o_group"])
+    joined = local.join(offsets, same_piece).drop("_o_part", "_o_group")
+    return joined.withColumn("position", F.col("_offset") + F.col("_local_pos")).withColumn(
+        "previous",
+        F.when(F.col("_local_pos") == 1, F.col("_prev_last")).otherwise(F.col("_local_prev")),
+    ).drop("_part", "_local_pos", "_local_prev", "_offset", "_prev_last")

@@ -9,10 +9,11 @@ Spark combines map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.dates import month_of
+from bazaarlens.operators.running import number_within_groups
 
 
 def first_orders(orders: DataFrame) -> DataFrame:
@@ -42,13 +43,12 @@ def number_orders(orders: DataFrame) -> DataFrame:
     """Add order_number (1, 2, ... per customer by date then id, null dates
     first) and days_since_previous (null for the first order or a null date).
 
-    This needs the whole ordered history of a customer in one window
-    partition, so it is used only where every order's position is output.
+    A customer's orders may span several range partitions (see
+    :func:`~bazaarlens.operators.running.number_within_groups`), so a bulk
+    buyer's history is numbered by many tasks, not one.
     """
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("order_date").asc_nulls_first(), F.col("order_id").asc()
-    )
-    previous = F.lag("order_date").over(w)
-    return orders.withColumn("order_number", F.row_number().over(w)).withColumn(
-        "days_since_previous", F.datediff(F.col("order_date"), previous)
-    )
+    order = [F.col("order_date").asc_nulls_first(), F.col("order_id").asc()]
+    numbered = number_within_groups(orders, "customer_id", order, previous_of="order_date")
+    return numbered.withColumn("order_number", F.col("position")).withColumn(
+        "days_since_previous", F.datediff(F.col("order_date"), F.col("previous"))
+    ).drop("position", "previous")
