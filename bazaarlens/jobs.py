@@ -300,3 +300,7 @@ def segment_transitions(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return audits.clean_lines(open_shop(spark, path).order_items)
+
+
+def customer_lifetime_value_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return learning.customer_lifetime_value_forecast(open_shop(spark, path))

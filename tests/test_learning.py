@@ -72,3 +72,14 @@ def test_steady_state_is_stationary(spark, folder):
     for seg in mix:
         inflow = sum(mix[s] * probs.get((s, seg), 0.0) for s in mix)
         assert inflow == pytest.approx(mix[seg], abs=1e-6)
+
+
+def test_lifetime_value_beats_last_half_year_on_holdout(spark, folder):
+    rows = jobs.customer_lifetime_value_forecast(spark, folder).collect()
+    assert all(r.predicted_next_year_revenue >= 0 for r in rows)
+    held = [r for r in rows if r.holdout]
+    assert held
+    mean = sum(r.actual_half_year for r in held) / len(held)
+    model_err = sum((r.predicted_half_year - r.actual_half_year) ** 2 for r in held)
+    flat_err = sum((mean - r.actual_half_year) ** 2 for r in held)
+    assert model_err < flat_err
