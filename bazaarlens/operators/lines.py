@@ -2,11 +2,13 @@
 
 Shape of the plans built here, at any scale:
 
-* Re-sent rows are dropped with ``dropDuplicates`` on the table key.  Rows
-  sharing a key are exact copies, so this equals whole-row ``distinct``
-  but lets Catalyst prune unread columns.  The aggregate runs a partial
-  (map-side) step first, so even a huge group of copies shrinks to one row
-  per map task before it is shuffled.
+* Re-sent rows are dropped with ``distinct`` over the columns a report
+  reads, which always include the table key.  Rows sharing a key are exact
+  copies, so this leaves one row per key while the scan reads only those
+  columns; grouping on every projected column (rather than keeping the
+  first value of each) lets Spark use a hash aggregate even for text.  The
+  aggregate runs a partial (map-side) step first, so even a huge group of
+  copies shrinks to one row per map task before it is shuffled.
 * Filters are applied before deduplication: copies are identical, so a
   filter keeps or drops all of them, and the filter reaches the Parquet
   scan (``PushedFilters``).
@@ -50,8 +52,14 @@ _MEASURE_INPUTS = {
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Drop re-sent copies: one row per value of ``key``."""
-    return df.dropDuplicates([key])
+    """Drop re-sent copies: one row per value of ``key``.
+
+    ``df`` is a projection of a table that keeps its key; since rows that
+    share the key are copies, distinct rows are distinct keys.
+    """
+    if key not in df.columns:
+        raise ValueError(f"the projection must keep the key column {key}")
+    return df.distinct()
 
 
 def headers(

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens import model
 from bazaarlens.sources.tables import ShopTables
 
 VIEW_TABLES = ("customers", "products", "order_headers", "order_items")
@@ -25,8 +24,7 @@ def register_shop_views(t: ShopTables, prefix: str = "") -> DataFrame:
     tables, and return one row per view with the rows it holds."""
     counts = []
     for table in VIEW_TABLES:
-        _, key = model.TABLES[table]
-        df = getattr(t, table).dropDuplicates([key])
+        df = getattr(t, table).distinct()
         view = f"{prefix}{VIEW_NAMES[table]}"
         df.createOrReplaceTempView(view)
         spark = df.sparkSession

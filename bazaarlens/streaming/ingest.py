@@ -73,7 +73,7 @@ def ingest_line_files(
         good, bad = _split_by_schema(session, paths, schema)
         write_batch(session.createDataFrame(bad, REJECT_SCHEMA), rejects, batch_id)
         if good:
-            rows = session.read.schema(schema).parquet(*good).dropDuplicates([key])
+            rows = session.read.schema(schema).parquet(*good).distinct()
         else:
             rows = session.createDataFrame([], schema)
         seen = read_batches(session, table, schema, before=batch_id).select(key)
