@@ -580,11 +580,14 @@ def price_realisation(t: ShopTables) -> DataFrame:
     )
 
 
-def daily_revenue(t: ShopTables) -> DataFrame:
-    """Delivered revenue, orders and units per day with a trailing 7-day total.
-
-    The 7-day total is a range window over the date itself, so days
-    without sales add nothing.  It runs over one row per day.
+def daily_revenue(t: ShopTables, days: int = 7) -> DataFrame:
+    """Delivered revenue, orders and units per day with a trailing total over
+    the day and the ``days - 1`` calendar days before it.
+
+    Each day's revenue is sent to the days whose trailing total includes
+    it and summed there, so the trailing total is an ordinary aggregate
+    instead of one window running over every day in a single task; days
+    without sales add nothing.
     """
     orders = delivered_order_grain(
         t.order_headers, t.order_items, ["order_date"], measures=["line_total", "quantity"]
@@ -594,14 +597,16 @@ def daily_revenue(t: ShopTables) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("line_total").alias("rev"),
     )
-    day_number = F.unix_date("order_date")
-    trailing = Window.orderBy(day_number).rangeBetween(-6, 0)
-    return per_day.select(
+    spread = per_day.select(
+        "order_date", "rev", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead")
+    ).select(F.date_add("order_date", F.col("ahead")).alias("order_date"), "rev")
+    trailing = spread.groupBy("order_date").agg(F.sum("rev").alias("rev_window"))
+    return per_day.join(trailing, "order_date").select(
         "order_date",
         "orders",
         "units",
         as_double("rev").alias("revenue"),
-        as_double(F.sum("rev").over(trailing)).alias("revenue_7d"),
+        as_double("rev_window").alias("revenue_7d"),
     ).orderBy("order_date")
 
 

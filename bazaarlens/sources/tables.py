@@ -41,13 +41,39 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
+# (application, path, fingerprint, table) of Parquet inputs whose footers
+# already matched the declared schema in this process.
+_CHECKED: set[tuple] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Size, file count and modification time of ``path``: changes when its
+    files are rewritten, added or removed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (summary.getLength(), summary.getFileCount(), status.getModificationTime())
+
+
 def read_table(
     spark: SparkSession, path: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read one shop table from ``path`` and check it against its schema."""
+    """Read one shop table from ``path`` and check it against its schema.
+
+    Checking Parquet means reading its footers, which costs a small Spark
+    job; once a version of the files has passed, later reads of the same
+    version use the declared schema directly.
+    """
     schema, _ = model.TABLES[name]
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path), name)
+        if key in _CHECKED:
+            return spark.read.schema(schema).parquet(path)
+        checked = check_schema(spark.read.parquet(path), schema, name)
+        _CHECKED.add(key)
+        return checked
     elif fmt == "csv":
         df = (
             spark.read.schema(schema)

@@ -86,3 +86,16 @@ def test_status_merge_ignores_arrival_order_and_replays(spark, folder):
     known = t.order_headers.select("order_id").distinct()
     assert quarantine.join(known, "order_id").count() == 0
     assert quarantine.count() == t.order_updates.distinct().join(known, "order_id", "left_anti").count()
+
+
+def test_schema_check_runs_again_when_files_change(spark, folder, scratch):
+    from bazaarlens.sources import read_table
+
+    path = os.path.join(scratch, "customers.parquet")
+    good = spark.read.parquet(table_path(folder, "customers"))
+    good.write.parquet(path)
+    assert read_table(spark, path, "customers").count() == good.count()
+    assert read_table(spark, path, "customers").count() == good.count()
+    good.withColumn("age", F.col("age").cast("string")).write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, path, "customers")
