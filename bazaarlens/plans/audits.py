@@ -32,40 +32,30 @@ RELATIONSHIPS = (
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, exact distinct non-null values per column, and repeated rows.
 
-    One pass over the table; Spark plans the per-column distinct counts
-    together and combines them map-side.
+    Each column is grouped on its own, so its scan reads that one column and
+    the shuffle carries only that column's values (combined map-side); the
+    groups give the column's rows, nulls and distinct values at once.
+    Repeated rows are all rows less the distinct whole rows.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.struct(*cols)).alias("_whole")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                    F.col(f"_d{i}").alias("distinct_count"),
-                )
-                for i, c in enumerate(cols)
-            ]
+    whole = df.distinct().agg(F.count(F.lit(1))).scalar()
+    per_column = []
+    for c in df.columns:
+        groups = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        per_column.append(
+            groups.agg(
+                F.sum("n").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("v").alias("distinct_count"),
+            ).select(
+                F.lit(table_name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.col("null_count").cast("bigint").alias("null_count"),
+                F.col("distinct_count").cast("bigint").alias("distinct_count"),
+            )
         )
-    ).alias("c")
-    return stats.select(
-        F.lit(table_name).alias("table_name"),
-        per_column,
-        F.col("_rows").alias("row_count"),
-        (F.col("_rows") - F.col("_whole")).alias("repeated_rows"),
-    ).select(
-        "table_name",
-        "c.column_name",
-        "row_count",
-        F.col("c.null_count").cast("bigint").alias("null_count"),
-        F.col("c.distinct_count").cast("bigint").alias("distinct_count"),
-        F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
-    )
+    profile = reduce(DataFrame.unionByName, per_column)
+    return profile.withColumn("repeated_rows", (F.col("row_count") - whole).cast("bigint"))
 
 
 def data_quality_audit(t: ShopTables) -> DataFrame:
