@@ -30,6 +30,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if missing, so a stream over it can start before the
+    first file lands."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<folder>/batch=<id>``, replacing it."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")

@@ -1,17 +1,24 @@
 """Reports kept current from streams of order headers and order lines.
 
 Headers and lines arrive as separate file streams, in any relative order.
-Both are deduplicated in the state store (re-sent rows can land in any
-later batch) and joined on ``order_id`` with a stream-stream inner join,
-which emits each line exactly once, in the batch where the second of
-the pair (line or delivered header) arrives.
-
-Each micro-batch then writes small deltas per report key into its own
-``batch=<id>`` partition: summed line measures, the orders seen for the
-first time and the (buyer, key) pairs seen for the first time.  The
-stored report is rebuilt from all deltas after each batch.  Deltas are
-additive, and a replayed batch overwrites its own partition, so the
-final report equals the batch report over the same input.
+Two streaming queries keep a report current:
+
+1. Both streams are deduplicated in the state store (re-sent rows can
+   land in any later batch) and joined on ``order_id`` with a
+   stream-stream inner join, which emits each line exactly once, in the
+   batch where the second of the pair (line or delivered header) arrives.
+   The matched lines are appended to an intermediate table through the
+   exactly-once file sink.
+2. A second stream reads that table and turns each line into events: the
+   line's measures, "first line of this order" and "first order of this
+   buyer under this report key".  The two kinds of first-time events are
+   deduplicated in the state store, and all events are summed per report
+   key in complete mode.  Each batch rewrites the stored report from those
+   per-key totals, which are as small as the report itself.
+
+Every batch costs its own rows plus state lookups, never a pass over
+everything seen so far, and the final report equals the batch report
+over the same input.
 """
 
 from __future__ import annotations
@@ -25,28 +32,24 @@ from pyspark.sql import types as T
 from bazaarlens import model
 from bazaarlens.functions import as_double, exact_ratio, month_of, percent_of, round_half_up
 from bazaarlens.streaming.common import (
+    ensure_folder,
     file_stream,
-    read_batches,
+    path_exists,
     run_available,
     use_disk_state_store,
-    write_batch,
 )
 
-MEASURE_SCHEMA = T.StructType(
+MATCHED_SCHEMA = T.StructType(
     [
-        T.StructField("key", T.StringType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("rev", T.DecimalType(38, 2)),
-        T.StructField("prof", T.DecimalType(38, 2)),
-        T.StructField("rev_n", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("line_total", T.DecimalType(18, 2)),
+        T.StructField("profit", T.DecimalType(18, 2)),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_date", T.DateType()),
     ]
 )
-ORDER_SCHEMA = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("key", T.StringType())]
-)
-BUYER_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.StringType()), T.StructField("key", T.StringType())]
-)
 
 
 def delivered_line_stream(
@@ -67,64 +70,48 @@ def delivered_line_stream(
         .select("item_id", "order_id", "quantity", "line_total", "profit")
         .dropDuplicates(["item_id"])
     )
-    return lines.join(heads, "order_id")
-
-
-class DeltaStore:
-    """Per-batch delta tables below one folder."""
-
-    def __init__(self, folder: str):
-        self.measures = f"{folder}/measures"
-        self.orders = f"{folder}/orders"
-        self.buyers = f"{folder}/buyers"
-
-    def write(self, batch: DataFrame, key: Column, batch_id: int) -> None:
-        session = batch.sparkSession
-        keyed = batch.withColumn("key", key.cast("string"))
-        measures = keyed.groupBy("key").agg(
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.sum("line_total").cast(T.DecimalType(38, 2)).alias("rev"),
-            F.sum("profit").cast(T.DecimalType(38, 2)).alias("prof"),
-            F.count("line_total").alias("rev_n"),
-        )
-        write_batch(measures, self.measures, batch_id)
-        seen_orders = read_batches(session, self.orders, ORDER_SCHEMA, before=batch_id)
-        new_orders = keyed.select("order_id", "key").distinct().join(
-            seen_orders.select("order_id"), "order_id", "left_anti"
-        )
-        write_batch(new_orders, self.orders, batch_id)
-        seen_buyers = read_batches(session, self.buyers, BUYER_SCHEMA, before=batch_id).select(
-            F.col("customer_id").alias("seen_customer"), F.col("key").alias("seen_key")
-        )
-        candidates = keyed.where(F.col("customer_id").isNotNull()).select("customer_id", "key").distinct()
-        same = (candidates["customer_id"] == seen_buyers["seen_customer"]) & candidates["key"].eqNullSafe(
-            seen_buyers["seen_key"]
-        )
-        new_buyers = candidates.join(seen_buyers, same, "left_anti")
-        write_batch(new_buyers, self.buyers, batch_id)
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        """key, orders, buyers, units, rev, prof, rev_n over every batch so far."""
-        measures = read_batches(spark, self.measures, MEASURE_SCHEMA).groupBy("key").agg(
-            F.sum("units").alias("units"),
-            F.sum("rev").alias("rev"),
-            F.sum("prof").alias("prof"),
-            F.sum("rev_n").alias("rev_n"),
+    return lines.join(heads, "order_id").select(*MATCHED_SCHEMA.names)
+
+
+def key_totals(matched: DataFrame, key: Column) -> DataFrame:
+    """Per report key: orders, buyers, units, rev, prof and rev_n (non-null
+    line totals), from a stream of matched lines that holds each line once."""
+    keyed = matched.withColumn("key", key.cast("string"))
+    no_int = F.lit(None).cast("int")
+    no_money = F.lit(None).cast(T.DecimalType(18, 2))
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def events(rows: DataFrame, event_key: Column, measures: bool, is_order: Column, is_buyer: Column):
+        return rows.select(
+            "key",
+            event_key.alias("event_key"),
+            (F.col("quantity") if measures else no_int).alias("quantity"),
+            (F.col("line_total") if measures else no_money).alias("line_total"),
+            (F.col("profit") if measures else no_money).alias("profit"),
+            is_order.alias("is_order"),
+            is_buyer.alias("is_buyer"),
         )
-        orders = read_batches(spark, self.orders, ORDER_SCHEMA).groupBy("key").agg(
-            F.count(F.lit(1)).alias("orders")
-        )
-        buyers = read_batches(spark, self.buyers, BUYER_SCHEMA).groupBy("key").agg(
-            F.count(F.lit(1)).alias("buyers")
-        )
-        return _join_on_key(_join_on_key(orders, measures), buyers)
-
 
-def _join_on_key(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Left join on ``key`` where a null key matches a null key."""
-    renamed = right.withColumnRenamed("key", "_right_key")
-    joined = left.join(renamed, left["key"].eqNullSafe(renamed["_right_key"]), "left")
-    return joined.drop("_right_key")
+    line_events = events(keyed, F.lit(None).cast("string"), True, zero, zero)
+    order_events = events(
+        keyed, F.to_json(F.struct(F.lit("order").alias("kind"), "order_id")), False, one, zero
+    )
+    buyer_events = events(
+        keyed.where(F.col("customer_id").isNotNull()),
+        F.to_json(F.struct(F.lit("buyer").alias("kind"), "customer_id", "key")),
+        False,
+        zero,
+        one,
+    )
+    first_times = order_events.unionByName(buyer_events).dropDuplicates(["event_key"])
+    return line_events.unionByName(first_times).groupBy("key").agg(
+        F.sum("is_order").alias("orders"),
+        F.sum("is_buyer").alias("buyers"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("rev"),
+        F.sum("profit").alias("prof"),
+        F.count("line_total").alias("rev_n"),
+    )
 
 
 def run_incremental_report(
@@ -136,24 +123,38 @@ def run_incremental_report(
     shape: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process all landed files (resuming from ``workdir``'s checkpoint) and
+    """Process all landed files (resuming from ``workdir``'s checkpoints) and
     return the stored report, which is rewritten after every batch."""
     use_disk_state_store(spark)
-    store = DeltaStore(f"{workdir}/deltas")
+    matched_path = f"{workdir}/matched"
     report_path = f"{workdir}/report"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, key, batch_id)
-        shape(store.totals(batch.sparkSession)).write.mode("overwrite").parquet(report_path)
+    matched = delivered_line_stream(spark, header_landing, line_landing, max_files_per_trigger)
+    first = (
+        matched.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{workdir}/join")
+        .trigger(availableNow=True)
+        .start(matched_path)
+    )
+    run_available(first)
+
+    def on_totals(totals: DataFrame, batch_id: int) -> None:
+        shape(totals).write.mode("overwrite").parquet(report_path)
 
-    stream = delivered_line_stream(spark, header_landing, line_landing, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{workdir}/checkpoint")
+    ensure_folder(spark, matched_path)
+    totals = key_totals(file_stream(spark, matched_path, MATCHED_SCHEMA), key)
+    second = (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(on_totals)
+        .option("checkpointLocation", f"{workdir}/totals")
         .trigger(availableNow=True)
         .start()
     )
-    run_available(query)
+    run_available(second)
+    if not path_exists(spark, report_path):
+        # Nothing has landed yet: the report over no lines.
+        return shape(key_totals(spark.createDataFrame([], MATCHED_SCHEMA), key))
     return spark.read.parquet(report_path)
 
 

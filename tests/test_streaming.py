@@ -84,3 +84,18 @@ def test_buyer_alerts_fire_once_per_customer(spark, scratch):
     _land(spark, [head(4, "A", "Delivered", 3), head(5, None, "Delivered", 3), head(6, "C", " Delivered", 3)], schema, landing)
     got = alerts.new_buyer_alerts(spark, landing, work, max_files_per_trigger=1).collect()
     assert sorted((r.customer_id, r.first_order_id) for r in got) == [("A", 2), ("B", 3)]
+
+
+def test_incremental_report_before_any_file_lands(spark, scratch):
+    from bazaarlens.streaming import delivered
+
+    heads, lines, work = (os.path.join(scratch, n) for n in ("heads", "lines", "job"))
+    os.makedirs(heads)
+    os.makedirs(lines)
+    rows = delivered.running_kpis_stream(spark, heads, lines, work).collect()
+    assert [tuple(r) for r in rows] == [(0, 0, None, None, None, None)]
+    head = (1, "C1", dt.date(2023, 1, 5), "Delivered", "UPI", "Store", "X", dt.datetime(2023, 1, 5))
+    _land(spark, [head], model.ORDER_HEADERS_SCHEMA, heads)
+    _land(spark, [_line(1, 1), _line(2, 1)], model.ORDER_ITEMS_SCHEMA, lines)
+    rows = delivered.running_kpis_stream(spark, heads, lines, work).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 20.0, 8.0, 40.0, 20.0)]
