@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens import model
+from bazaarlens.config import checkpointed
 from bazaarlens.operators import order_grain
 from bazaarlens.streaming.common import file_stream, run_available, use_disk_state_store
 
@@ -30,7 +31,9 @@ def hourly_revenue_stream(
     closed windows: window_start, window_end, orders, revenue."""
     use_disk_state_store(spark)
     out = f"{workdir}/hourly"
-    per_order = order_grain(order_items, measures=["line_total"])
+    # The static side of a stream-static join is re-read by every batch:
+    # total the lines per order once, in the shared checkpoint folder.
+    per_order = checkpointed(order_grain(order_items, measures=["line_total"]))
     delivered = (
         file_stream(spark, header_landing, model.ORDER_HEADERS_SCHEMA, max_files_per_trigger)
         .where(F.col("status") == F.lit(model.DELIVERED))
