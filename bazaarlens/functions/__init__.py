@@ -1,6 +1,6 @@
 """Column expressions: exact rounding, calendar keys and rule-based labels."""
 
-from bazaarlens.functions.dates import date_literal, days_between, month_of
+from bazaarlens.functions.dates import date_literal, days_between, month_of, utc_date
 from bazaarlens.functions.labels import (
     age_band,
     band_by_floor,
@@ -32,4 +32,5 @@ __all__ = [
     "percent_of",
     "round_half_up",
     "segment_name",
+    "utc_date",
 ]

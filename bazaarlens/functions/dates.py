@@ -27,3 +27,9 @@ def date_literal(value: str | dt.date) -> Column:
 def days_between(end: Column | str, start: Column | str) -> Column:
     """Whole days from ``start`` to ``end`` (negative when end is earlier)."""
     return F.datediff(_col(end), _col(start))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens import model
-from bazaarlens.functions import days_between, month_of, percent_of
+from bazaarlens.functions import days_between, month_of, percent_of, utc_date
 from bazaarlens.operators import delivered_lines, distinct_by_key, headers
 from bazaarlens.sources import ShopTables
 
@@ -112,7 +112,7 @@ def order_fulfilment_lead_time(t: ShopTables) -> DataFrame:
         "city",
         "channel",
         "delivered_at",
-        days_between(F.to_date("delivered_at"), "order_date").cast("int").alias("lead_days"),
+        days_between(utc_date("delivered_at"), "order_date").cast("int").alias("lead_days"),
     )
 
 
@@ -122,7 +122,7 @@ def late_arrival_audit(t: ShopTables, grace_days: int = 2) -> DataFrame:
     orders = headers(t.order_headers, ["order_date", "ingested_at"]).where(
         F.col("order_date").isNotNull()
     )
-    arrived = F.to_date("ingested_at")
+    arrived = utc_date("ingested_at")
     late = arrived > F.date_add(F.last_day("order_date"), grace_days)
     per_month = orders.groupBy(month_of("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),

@@ -40,3 +40,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+@pytest.mark.parametrize("name", ["late_arrival_audit", "order_fulfilment_lead_time"])
+def test_dates_of_timestamps_ignore_the_session_time_zone(spark, name):
+    folder = data_dir("sf0.001")
+    utc = sorted(getattr(jobs, name)(spark, folder).drop("delivered_at").collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = sorted(getattr(jobs, name)(spark, folder).drop("delivered_at").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == shifted
