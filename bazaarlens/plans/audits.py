@@ -32,30 +32,44 @@ RELATIONSHIPS = (
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, exact distinct non-null values per column, and repeated rows.
 
-    Each column is grouped on its own, so its scan reads that one column and
-    the shuffle carries only that column's values (combined map-side); the
-    groups give the column's rows, nulls and distinct values at once.
-    Repeated rows are all rows less the distinct whole rows.
+    One scan of the table turns every row into (column, value) pairs, with
+    values as text (one-to-one for every column type here, so distinct
+    counts stay exact).  Grouping the pairs, combined map-side, gives each
+    column's values with their counts; a second, small aggregate gives
+    rows, nulls and distinct values per column.  Repeated rows are all rows
+    less the distinct whole rows.
     """
     whole = df.distinct().agg(F.count(F.lit(1))).scalar()
-    per_column = []
-    for c in df.columns:
-        groups = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        per_column.append(
-            groups.agg(
-                F.sum("n").alias("row_count"),
-                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-                F.count("v").alias("distinct_count"),
-            ).select(
-                F.lit(table_name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-                F.col("null_count").cast("bigint").alias("null_count"),
-                F.col("distinct_count").cast("bigint").alias("distinct_count"),
-            )
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+                for c in df.columns
+            ]
         )
-    profile = reduce(DataFrame.unionByName, per_column)
-    return profile.withColumn("repeated_rows", (F.col("row_count") - whole).cast("bigint"))
+    )
+    values = (
+        df.select(pairs.alias("p"))
+        .select("p.column_name", "p.v")
+        .groupBy("column_name", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_column = values.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count("v").cast("bigint").alias("distinct_count"),
+    )
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(per_column, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce("row_count", zero).alias("row_count"),
+        F.coalesce("null_count", zero).alias("null_count"),
+        F.coalesce("distinct_count", zero).alias("distinct_count"),
+        (F.coalesce("row_count", zero) - whole).cast("bigint").alias("repeated_rows"),
+    )
 
 
 def data_quality_audit(t: ShopTables) -> DataFrame:

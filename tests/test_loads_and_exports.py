@@ -99,3 +99,11 @@ def test_schema_check_runs_again_when_files_change(spark, folder, scratch):
     good.withColumn("age", F.col("age").cast("string")).write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, path, "customers")
+
+
+def test_profile_of_an_empty_table_lists_every_column(spark):
+    from bazaarlens.plans.audits import profile_table
+
+    empty = spark.createDataFrame([], model.CITY_TIERS_SCHEMA)
+    rows = sorted(tuple(r) for r in profile_table(empty, "city_tiers").collect())
+    assert rows == [("city_tiers", c, 0, 0, 0, 0) for c in sorted(model.CITY_TIERS_SCHEMA.names)]
