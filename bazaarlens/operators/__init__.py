@@ -8,6 +8,7 @@ from bazaarlens.operators.lines import (
     distinct_lines,
     headers,
     order_grain,
+    shop_order_grain,
 )
 from bazaarlens.operators.ranking import top_k, top_k_per_group
 from bazaarlens.operators.sequence import cohort_of_customers, first_orders, number_orders
@@ -24,6 +25,7 @@ __all__ = [
     "headers",
     "number_orders",
     "order_grain",
+    "shop_order_grain",
     "top_k",
     "top_k_per_group",
     "total_over",

@@ -153,3 +153,42 @@ def delivered_lines(
     lines = distinct_lines(order_items, line_columns)
     heads = delivered_headers(order_headers, header_columns)
     return lines.join(heads, "order_id")
+
+
+def shop_order_grain(
+    t,
+    header_columns: Sequence[str] = (),
+    line_keys: Sequence[str | Column] = (),
+    measures: Sequence[str] = tuple(LINE_MEASURES),
+    extra_columns: Sequence[str] = (),
+    status: str | None = model.DELIVERED,
+    line_filter: Column | None = None,
+) -> DataFrame:
+    """:func:`delivered_order_grain` over a ShopTables bundle.
+
+    When the bundle carries a shared order-grain table (one row per
+    delivered order with lines) that has the requested columns, it is read
+    instead of joining the raw headers and lines again; a job running many
+    reports builds that table once.
+    """
+    base = getattr(t, "order_grain_base", None)
+    wanted = ["order_id", *header_columns, *measures]
+    if (
+        base is not None
+        and not line_keys
+        and not extra_columns
+        and line_filter is None
+        and status == model.DELIVERED
+        and set(wanted) <= set(base.columns)
+    ):
+        return base.select(*dict.fromkeys(wanted))
+    return delivered_order_grain(
+        t.order_headers,
+        t.order_items,
+        header_columns,
+        line_keys,
+        measures,
+        extra_columns,
+        status,
+        line_filter,
+    )

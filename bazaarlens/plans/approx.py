@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bazaarlens import model
 from bazaarlens.config import checkpointed
 from bazaarlens.functions import as_double, date_literal, days_between, month_of
-from bazaarlens.operators import delivered_headers, delivered_order_grain
+from bazaarlens.operators import delivered_headers, shop_order_grain
 from bazaarlens.sources import ShopTables
 
 BUYER_RSD = 0.01
@@ -45,8 +45,8 @@ def approx_order_value_percentiles(
     t: ShopTables, accuracy: int = PERCENTILE_ACCURACY
 ) -> DataFrame:
     """Exact order count and approximate median, p90 and p99 order value per month."""
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["order_date"], measures=["line_total"]
     ).where(F.col("order_date").isNotNull() & F.col("line_total").isNotNull())
     q = F.percentile_approx(F.col("line_total"), [0.5, 0.9, 0.99], accuracy)
     per_month = orders.groupBy(month_of("order_date").alias("month")).agg(
@@ -63,9 +63,8 @@ def approx_order_value_percentiles(
 
 def approx_top_products(t: ShopTables, share: float = 0.01) -> DataFrame:
     """Products with at least ``share`` of all delivered units, with their units."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=["product_id"],
         measures=["quantity"],
         line_filter=F.col("product_id").isNotNull() & F.col("quantity").isNotNull(),
@@ -95,8 +94,8 @@ def approx_quintile_rfm(
     or below them exceeds k, so each score needs only four boundary
     values, read from a quantile sketch of the non-null values.
     """
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["customer_id", "order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["customer_id", "order_date"], measures=["line_total"]
     ).where(F.col("customer_id").isNotNull())
     buyers = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("frequency"),

@@ -28,7 +28,7 @@ from bazaarlens.functions import (
 )
 from bazaarlens.operators import (
     delivered_headers,
-    delivered_order_grain,
+    shop_order_grain,
     distinct_by_key,
     first_orders,
     headers,
@@ -56,8 +56,8 @@ def buyer_scores(
     rfm_score and segment.  With ``before`` only orders dated strictly
     earlier count.
     """
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["customer_id", "order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["customer_id", "order_date"], measures=["line_total"]
     )
     if before is not None:
         orders = orders.where(F.col("order_date") < date_literal(before))
@@ -163,8 +163,8 @@ def new_vs_returning(t: ShopTables) -> DataFrame:
     """
     firsts = first_orders(delivered_headers(t.order_headers, ["customer_id", "order_date"]))
     first_ids = firsts.select("order_id", F.lit(True).alias("is_first"))
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["customer_id", "order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["customer_id", "order_date"], measures=["line_total"]
     ).join(first_ids, "order_id", "left")
     is_first = F.coalesce(F.col("is_first"), F.lit(False))
     per_month = orders.groupBy(month_of("order_date").alias("month")).agg(
@@ -227,8 +227,8 @@ def cohort_retention(t: ShopTables) -> DataFrame:
 def cohort_revenue_retention(t: ShopTables) -> DataFrame:
     """Revenue of each first-purchase cohort per month, relative to its first month."""
     cohorts = _cohorts(_buyer_months(t))
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["customer_id", "order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["customer_id", "order_date"], measures=["line_total"]
     ).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_buyer_month = orders.groupBy("customer_id", month_of("order_date").alias("activity_month")).agg(
         F.sum("line_total").alias("rev")
@@ -282,9 +282,8 @@ def customer_360(t: ShopTables) -> DataFrame:
         )
     )
     per_cat = (
-        delivered_order_grain(
-            t.order_headers,
-            t.order_items,
+        shop_order_grain(
+            t,
             ["customer_id"],
             line_keys=["category"],
             measures=["line_total"],
@@ -373,7 +372,7 @@ def rfm_segment_migration(
 def demographic_revenue(t: ShopTables) -> DataFrame:
     """Delivered buyers, orders and revenue by customer age band and gender."""
     per_buyer = (
-        delivered_order_grain(t.order_headers, t.order_items, ["customer_id"], measures=["line_total"])
+        shop_order_grain(t, ["customer_id"], measures=["line_total"])
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("line_total").alias("rev"))
     )
@@ -507,9 +506,8 @@ def cross_city_orders(t: ShopTables) -> DataFrame:
 def pareto_customer_revenue(t: ShopTables) -> DataFrame:
     """Buyers ranked by delivered revenue with their cumulative revenue share."""
     per_buyer = (
-        delivered_order_grain(
-            t.order_headers,
-            t.order_items,
+        shop_order_grain(
+            t,
             ["customer_id"],
             measures=["line_total"],
             line_filter=F.col("line_total").isNotNull(),

@@ -30,7 +30,7 @@ from bazaarlens.functions import (
 )
 from bazaarlens.operators import (
     delivered_headers,
-    delivered_order_grain,
+    shop_order_grain,
     headers,
     order_grain,
     top_k,
@@ -57,8 +57,8 @@ def business_kpis(t: ShopTables) -> DataFrame:
     avg_order_value = r0(revenue / orders).  With no delivered lines the
     row is 0, 0 and four nulls.
     """
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["customer_id"], measures=["line_total", "profit"]
+    orders = shop_order_grain(
+        t, ["customer_id"], measures=["line_total", "profit"]
     )
     totals = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -81,9 +81,8 @@ def monthly_trend(t: ShopTables) -> DataFrame:
     avg_order_value is the mean of non-null line totals over lines, not
     per order.  A null order_date forms one row with a null month.
     """
-    orders = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    orders = shop_order_grain(
+        t,
         ["customer_id", "order_date"],
         measures=["line_total", "line_total_n", "profit"],
     )
@@ -121,9 +120,8 @@ def category_performance(t: ShopTables) -> DataFrame:
     An order counts once in every category it touches; the category is
     the one recorded on the line, not the product's.
     """
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=["category"],
         measures=["line_total", "profit", "quantity", "discount_sum", "discount_n"],
     )
@@ -152,9 +150,8 @@ def _product_totals(t: ShopTables) -> DataFrame:
     again per product after it, so a best-selling product is combined
     map-side instead of landing in one task.
     """
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=["product_id"],
         measures=["lines", "line_total", "profit", "quantity", "discount_sum", "discount_n"],
     ).where(F.col("product_id").isNotNull())
@@ -192,9 +189,8 @@ def top_products(t: ShopTables, n: int = 10) -> DataFrame:
 
 def discount_impact(t: ShopTables) -> DataFrame:
     """Orders, revenue and margin per discount band of the lines."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=[discount_band("discount_pct").alias("discount_band")],
         measures=["line_total", "profit"],
         extra_columns=["discount_pct"],
@@ -209,8 +205,8 @@ def discount_impact(t: ShopTables) -> DataFrame:
 
 
 def _city_totals(t: ShopTables) -> DataFrame:
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["customer_id", "city"], measures=["line_total", "profit"]
+    orders = shop_order_grain(
+        t, ["customer_id", "city"], measures=["line_total", "profit"]
     )
     return orders.groupBy("city").agg(
         F.count_distinct("customer_id").alias("customers"),
@@ -239,8 +235,8 @@ def channel_performance(t: ShopTables) -> DataFrame:
 
     avg_order_value is the mean line total, per line, as in monthly_trend.
     """
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["channel"], measures=["line_total", "line_total_n", "profit"]
+    orders = shop_order_grain(
+        t, ["channel"], measures=["line_total", "line_total_n", "profit"]
     )
     per_channel = orders.groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"), *_money_totals(), F.sum("line_total_n").alias("n")
@@ -271,8 +267,8 @@ def payment_mix_by_city(t: ShopTables) -> DataFrame:
 
 def category_revenue_share(t: ShopTables) -> DataFrame:
     """Each line category's delivered revenue and its share of the total."""
-    rows = delivered_order_grain(
-        t.order_headers, t.order_items, line_keys=["category"], measures=["line_total"]
+    rows = shop_order_grain(
+        t, line_keys=["category"], measures=["line_total"]
     )
     per_cat = rows.groupBy("category").agg(F.sum("line_total").alias("rev"))
     return per_cat.select(
@@ -284,9 +280,8 @@ def category_revenue_share(t: ShopTables) -> DataFrame:
 
 def returns_by_category(t: ShopTables) -> DataFrame:
     """Return rate and returned value per line category, over every status."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         header_columns=["status"],
         line_keys=["category"],
         measures=["line_total"],
@@ -309,8 +304,8 @@ def returns_by_category(t: ShopTables) -> DataFrame:
 
 def quarterly_revenue_share(t: ShopTables) -> DataFrame:
     """Delivered revenue per calendar quarter and its share of that year."""
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["order_date"], measures=["line_total"]
     ).where(F.col("order_date").isNotNull())
     per_q = orders.groupBy(
         F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter")
@@ -366,9 +361,8 @@ def revenue_cube(t: ShopTables) -> DataFrame:
 
     grouping_level counts the rolled-up keys; a rolled-up key is null.
     """
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         header_columns=["order_date", "city"],
         line_keys=["category"],
         measures=["line_total", "profit"],
@@ -396,8 +390,8 @@ def revenue_cube(t: ShopTables) -> DataFrame:
 
 def month_over_month_growth(t: ShopTables) -> DataFrame:
     """Revenue per month, the previous calendar month's revenue and growth."""
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["order_date"], measures=["line_total"]
+    orders = shop_order_grain(
+        t, ["order_date"], measures=["line_total"]
     ).where(F.col("order_date").isNotNull())
     per_month = orders.groupBy(F.trunc("order_date", "month").alias("m")).agg(
         F.sum("line_total").alias("rev")
@@ -439,9 +433,8 @@ def top_products_per_category(t: ShopTables, k: int = 3) -> DataFrame:
 
 def product_return_rates(t: ShopTables) -> DataFrame:
     """How often each product's orders come back, over orders of every status."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         header_columns=["status"],
         line_keys=["product_id"],
         measures=["quantity"],
@@ -494,8 +487,8 @@ def payment_method_trend(t: ShopTables) -> DataFrame:
 
 def order_value_distribution(t: ShopTables) -> DataFrame:
     """Delivered orders, revenue and share per order value band."""
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, measures=["line_total"]
+    orders = shop_order_grain(
+        t, measures=["line_total"]
     ).where(F.col("line_total").isNotNull())
     bands = orders.groupBy(order_value_band("line_total").alias("value_band")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("line_total").alias("rev")
@@ -525,9 +518,8 @@ def status_rates_by_channel_month(t: ShopTables) -> DataFrame:
 
 def discount_band_by_category(t: ShopTables) -> DataFrame:
     """Orders, revenue and margin per (line category, discount band)."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=["category", discount_band("discount_pct").alias("discount_band")],
         measures=["line_total", "profit"],
         extra_columns=["discount_pct"],
@@ -560,9 +552,8 @@ def loss_making_products(t: ShopTables) -> DataFrame:
 
 def price_realisation(t: ShopTables) -> DataFrame:
     """Share of list price each product realises on delivered lines."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=["product_id"],
         measures=["line_total", "quantity"],
         line_filter=F.col("quantity").isNotNull() & F.col("line_total").isNotNull(),
@@ -589,8 +580,8 @@ def daily_revenue(t: ShopTables, days: int = 7) -> DataFrame:
     instead of one window running over every day in a single task; days
     without sales add nothing.
     """
-    orders = delivered_order_grain(
-        t.order_headers, t.order_items, ["order_date"], measures=["line_total", "quantity"]
+    orders = shop_order_grain(
+        t, ["order_date"], measures=["line_total", "quantity"]
     ).where(F.col("order_date").isNotNull())
     per_day = orders.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -613,9 +604,8 @@ def daily_revenue(t: ShopTables, days: int = 7) -> DataFrame:
 def abc_product_classes(t: ShopTables) -> DataFrame:
     """Products classed A, B or C by the share of delivered revenue of the
     products ranked ahead of them (below 0.80 is A, below 0.95 is B)."""
-    rows = delivered_order_grain(
-        t.order_headers,
-        t.order_items,
+    rows = shop_order_grain(
+        t,
         line_keys=["product_id"],
         measures=["line_total"],
         line_filter=F.col("product_id").isNotNull() & F.col("line_total").isNotNull(),

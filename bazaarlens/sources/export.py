@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from bazaarlens.config import checkpointed
+from bazaarlens.operators.lines import LINE_MEASURES, delivered_order_grain
 from bazaarlens.plans import customers, sales
 from bazaarlens.sources.loads import write_table
 from bazaarlens.sources.tables import ShopTables
@@ -28,6 +30,9 @@ STANDARD_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
     "cohort_retention": customers.cohort_retention,
 }
 
+# Header columns the order-grain reports of the pack group or count by.
+SHARED_HEADER_COLUMNS = ("customer_id", "order_date", "city", "channel", "payment_method")
+
 EXPORT_SCHEMA = T.StructType(
     [T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -41,7 +46,9 @@ def export_reports(
     written per report.
 
     Row counts are read back from the written files, so they are what a
-    reader of the output sees.
+    reader of the output sees.  Seven of the reports total lines per
+    delivered order; that table is built once, checkpointed to the shared
+    folder, and read by all of them instead of seven passes over the lines.
     """
     chosen = list(names) if names is not None else list(STANDARD_REPORTS)
     unknown = [n for n in chosen if n not in STANDARD_REPORTS]
@@ -49,8 +56,12 @@ def export_reports(
         raise ValueError(f"unknown reports: {unknown}")
     spark = None
     written = []
+    base = delivered_order_grain(
+        t.order_headers, t.order_items, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES)
+    )
+    shared = t.with_order_grain_base(checkpointed(base))
     for name in chosen:
-        df = STANDARD_REPORTS[name](t)
+        df = STANDARD_REPORTS[name](shared)
         spark = df.sparkSession
         target = f"{output.rstrip('/')}/{name}"
         write_table(df, target, fmt)

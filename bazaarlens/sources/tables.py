@@ -110,6 +110,22 @@ class ShopTables:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         for name, df in frames.items():
             self.__dict__[name] = df
+        self.order_grain_base: DataFrame | None = None
+
+    def with_order_grain_base(self, base: DataFrame) -> "ShopTables":
+        """A copy of these tables that serves order-grain totals from ``base``.
+
+        ``base`` holds one row per delivered order with lines: order_id,
+        header columns and line measures (see
+        :func:`bazaarlens.operators.lines.shop_order_grain`).  Reports that
+        need only those columns read it instead of the raw lines.
+        """
+        other = ShopTables(self._spark, self._base, self._fmt)
+        for name in model.TABLES:
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        other.order_grain_base = base
+        return other
 
     def _load(self, name: str) -> DataFrame:
         if self._spark is None or self._base is None:

@@ -13,6 +13,7 @@ from bazaarlens.sources import SchemaMismatch, open_shop, table_path
 from bazaarlens.sources.export import STANDARD_REPORTS, export_reports
 from bazaarlens.sources.loads import load_table
 from bazaarlens.sources.views import register_shop_views
+from compare import assert_same_rows
 from conftest import data_dir
 from golden import golden_tables
 
@@ -107,3 +108,17 @@ def test_profile_of_an_empty_table_lists_every_column(spark):
     empty = spark.createDataFrame([], model.CITY_TIERS_SCHEMA)
     rows = sorted(tuple(r) for r in profile_table(empty, "city_tiers").collect())
     assert rows == [("city_tiers", c, 0, 0, 0, 0) for c in sorted(model.CITY_TIERS_SCHEMA.names)]
+
+
+@pytest.mark.parametrize("name", sorted(STANDARD_REPORTS))
+def test_reports_read_a_shared_order_grain_table_unchanged(spark, folder, name):
+    from bazaarlens.operators.lines import LINE_MEASURES, delivered_order_grain
+    from bazaarlens.sources.export import SHARED_HEADER_COLUMNS
+
+    t = open_shop(spark, folder)
+    base = delivered_order_grain(
+        t.order_headers, t.order_items, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES)
+    ).cache()
+    shared = t.with_order_grain_base(base)
+    assert_same_rows(STANDARD_REPORTS[name](shared).collect(), STANDARD_REPORTS[name](t).collect())
+    base.unpersist()
