@@ -304,3 +304,11 @@ def clean_order_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_lifetime_value_forecast(spark: SparkSession, path: str) -> DataFrame:
     return learning.customer_lifetime_value_forecast(open_shop(spark, path))
+
+
+def weekly_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return customers.weekly_cohort_retention(open_shop(spark, path))
+
+
+def channel_mix_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    return customers.channel_mix_by_segment(open_shop(spark, path))

@@ -526,3 +526,65 @@ def pareto_customer_revenue(t: ShopTables) -> DataFrame:
         F.col("position").cast("bigint").alias("revenue_rank"),
         share.alias("cumulative_share"),
     )
+
+
+def weekly_cohort_retention(t: ShopTables) -> DataFrame:
+    """Share of each first-purchase week's cohort active in each later week.
+
+    Weeks start on Monday.  As in cohort_retention, orders collapse to one
+    row per buyer and week before the cohort join, idle weeks have no row,
+    and the cohort's own week is always 100.0.
+    """
+    orders = delivered_headers(t.order_headers, ["customer_id", "order_date"]).where(
+        F.col("customer_id").isNotNull()
+    )
+    weeks = orders.select(
+        "customer_id", F.to_date(F.date_trunc("week", F.col("order_date"))).alias("week")
+    ).distinct()
+    cohorts = (
+        weeks.where(F.col("week").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("week").alias("cohort_week"))
+    )
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    activity = (
+        weeks.join(cohorts, "customer_id")
+        .groupBy("cohort_week", F.col("week").alias("activity_week"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return activity.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "cohort_customers",
+        "activity_week",
+        "active_customers",
+        percent_of("active_customers", "cohort_customers").alias("retention_rate_pct"),
+    ).orderBy("cohort_week", "activity_week")
+
+
+def channel_mix_by_segment(t: ShopTables, as_of: str | dt.date = model.RFM_AS_OF) -> DataFrame:
+    """Each RFM segment's delivered orders and revenue by sales channel, with
+    the channel's share of the segment's revenue.
+
+    Buyers are scored as in rfm_segments (null ids form one buyer); orders
+    are summed per buyer and channel before the segment join, so the join
+    sees a handful of rows per buyer.
+    """
+    segments = buyer_scores(t, as_of).select(F.col("customer_id").alias("buyer"), "segment")
+    per_buyer = (
+        shop_order_grain(t, ["customer_id", "channel"], measures=["line_total"])
+        .groupBy("customer_id", "channel")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("line_total").alias("rev"))
+    )
+    joined = per_buyer.join(segments, per_buyer["customer_id"].eqNullSafe(segments["buyer"]))
+    cells = joined.groupBy("segment", "channel").agg(
+        F.sum("orders").cast("bigint").alias("orders"), F.sum("rev").alias("rev")
+    )
+    return cells.select(
+        "segment",
+        "channel",
+        "orders",
+        round_half_up("rev").alias("revenue"),
+        percent_of(F.col("rev"), F.sum("rev").over(Window.partitionBy("segment"))).alias(
+            "pct_of_segment_revenue"
+        ),
+    ).orderBy("segment", F.desc("revenue"), "channel")
