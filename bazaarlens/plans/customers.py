@@ -167,11 +167,21 @@ def new_vs_returning(t: ShopTables) -> DataFrame:
         t, ["customer_id", "order_date"], measures=["line_total"]
     ).join(first_ids, "order_id", "left")
     is_first = F.coalesce(F.col("is_first"), F.lit(False))
-    per_month = orders.groupBy(month_of("order_date").alias("month")).agg(
+    # Per buyer and month first: whether the buyer had a first or a later
+    # order that month, so buyers are then counted as plain rows rather than
+    # with two conditional distinct counts.
+    per_buyer_month = orders.groupBy(month_of("order_date").alias("month"), "customer_id").agg(
         F.sum(F.when(is_first, F.col("line_total"))).alias("new_rev"),
         F.sum(F.when(~is_first, F.col("line_total"))).alias("ret_rev"),
-        F.count_distinct(F.when(is_first, F.col("customer_id"))).alias("new_customers"),
-        F.count_distinct(F.when(~is_first, F.col("customer_id"))).alias("returning_customers"),
+        F.max(is_first).alias("had_first"),
+        F.max(~is_first).alias("had_later"),
+    )
+    known = F.col("customer_id").isNotNull()
+    per_month = per_buyer_month.groupBy("month").agg(
+        F.sum("new_rev").alias("new_rev"),
+        F.sum("ret_rev").alias("ret_rev"),
+        F.count(F.when(known & F.col("had_first"), 1)).alias("new_customers"),
+        F.count(F.when(known & F.col("had_later"), 1)).alias("returning_customers"),
     )
     return per_month.select(
         "month",

@@ -53,3 +53,26 @@ def test_dates_of_timestamps_ignore_the_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == shifted
+
+
+def test_new_vs_returning_counts_buyers_without_expanding_rows(spark):
+    plan = _plan(jobs.new_vs_returning(spark, data_dir("sf0.001")))
+    assert "Expand" not in plan
+
+
+def test_shared_order_grain_replaces_the_line_scan(spark, scratch):
+    import os
+
+    from bazaarlens.operators.lines import LINE_MEASURES, delivered_order_grain
+    from bazaarlens.plans import sales
+    from bazaarlens.sources import open_shop
+    from bazaarlens.sources.export import SHARED_HEADER_COLUMNS
+
+    t = open_shop(spark, data_dir("sf0.001"))
+    path = os.path.join(scratch, "order_grain")
+    delivered_order_grain(
+        t.order_headers, t.order_items, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES)
+    ).write.parquet(path)
+    shared = t.with_order_grain_base(spark.read.parquet(path))
+    assert "order_items.parquet" in _plan(sales.business_kpis(t))
+    assert "order_items.parquet" not in _plan(sales.business_kpis(shared))
