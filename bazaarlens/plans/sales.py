@@ -360,6 +360,8 @@ def revenue_cube(t: ShopTables) -> DataFrame:
     category, with every roll-up level (month, city), (month) and ().
 
     grouping_level counts the rolled-up keys; a rolled-up key is null.
+    The full level counts (order, category) rows; the roll-ups are taken
+    from one row per order, so no level needs an exact distinct count.
     """
     rows = shop_order_grain(
         t,
@@ -367,21 +369,27 @@ def revenue_cube(t: ShopTables) -> DataFrame:
         line_keys=["category"],
         measures=["line_total", "profit"],
     ).select("order_id", month_of("order_date").alias("month"), "city", "category", "line_total", "profit")
-    cube = rows.groupingSets(
-        [["month", "city", "category"], ["month", "city"], ["month"], []], "month", "city", "category"
-    ).agg(
-        (F.grouping("month") + F.grouping("city") + F.grouping("category"))
-        .cast("int")
-        .alias("grouping_level"),
-        F.count_distinct("order_id").alias("orders"),
+    totals = [
+        F.count(F.lit(1)).alias("orders"),
         F.sum("line_total").alias("rev"),
         F.sum("profit").alias("prof"),
+    ]
+    full = rows.groupBy("month", "city", "category").agg(*totals).select(
+        "month", "city", "category", F.lit(0).alias("grouping_level"), "orders", "rev", "prof"
+    )
+    per_order = rows.groupBy("order_id", "month", "city").agg(
+        F.sum("line_total").alias("line_total"), F.sum("profit").alias("profit")
+    )
+    upper = per_order.rollup("month", "city").agg(
+        (F.lit(1) + F.grouping("month") + F.grouping("city")).alias("grouping_level"), *totals
+    ).select(
+        "month", "city", F.lit(None).cast("string").alias("category"), "grouping_level", "orders", "rev", "prof"
     )
-    return cube.select(
+    return full.unionByName(upper).select(
         "month",
         "city",
         "category",
-        "grouping_level",
+        F.col("grouping_level").cast("int").alias("grouping_level"),
         "orders",
         as_double("rev").alias("revenue"),
         as_double("prof").alias("profit"),
