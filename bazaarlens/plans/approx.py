@@ -114,7 +114,7 @@ def approx_quintile_rfm(
         F.count(F.lit(1)).alias("n"), F.count("r").alias("r"), F.count("f").alias("f"), F.count("m").alias("m")
     ).first()
     n = counts["n"]
-    scores = {}
+    plans = {}
     for name in ("r", "f", "m"):
         nulls = n - counts[name]
         non_null = counts[name]
@@ -127,11 +127,19 @@ def approx_quintile_rfm(
                 always += 1
             elif level < 1:
                 levels.append(min(level + 1e-9, 1.0))
-        cuts = []
-        if levels:
-            cuts = buyers.agg(F.percentile_approx(name, levels, accuracy).alias("c")).first()["c"]
-            cuts = [c for c in cuts if c is not None]
         null_score = 5 - (5 * non_null) // n if n else 1
+        plans[name] = (levels, always, null_score)
+    # One pass over the buyers fetches every boundary (at most twelve values).
+    wanted = {name: levels for name, (levels, _, _) in plans.items() if levels}
+    bounds = {}
+    if wanted:
+        row = buyers.agg(
+            *[F.percentile_approx(name, levels, accuracy).alias(name) for name, levels in wanted.items()]
+        ).first()
+        bounds = {name: [c for c in row[name] if c is not None] for name in wanted}
+    scores = {}
+    for name, (levels, always, null_score) in plans.items():
+        cuts = bounds.get(name, [])
         scores[name] = F.coalesce(_quintile_score(F.col(name), cuts) + F.lit(always), F.lit(null_score))
     return buyers.select(
         "customer_id",
