@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL statement that defines report ``name`` over the raw tables."""
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
 

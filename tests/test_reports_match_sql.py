@@ -7,7 +7,7 @@ import os
 import pytest
 
 from bazaarlens import jobs
-from bazaarlens.plans import reference_sql, reports_with_sql
+from bazaarlens.plans import report_sql, reports_with_sql
 from compare import assert_same_rows, duckdb_rows
 from conftest import data_dir
 
@@ -21,6 +21,6 @@ def test_report_matches_sql(spark, name, dataset):
     if not os.path.isdir(folder):
         pytest.skip(f"no {dataset} tables")
     df = getattr(jobs, name)(spark, folder)
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, report_sql(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
