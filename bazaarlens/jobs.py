@@ -216,8 +216,8 @@ def load_order_items(spark: SparkSession, path: str) -> DataFrame:
 
 def delivered_order_lines(spark: SparkSession, path: str) -> DataFrame:
     target = f"{job_folder(spark, 'delivered_order_lines')}/delivered_order_lines"
-    loads.write_table(orders.delivered_order_lines(open_shop(spark, path)), target)
-    return spark.read.parquet(target)
+    orders.write_delivered_order_lines(open_shop(spark, path), target)
+    return orders.read_delivered_order_lines(spark, target)
 
 
 def order_status_merge(spark: SparkSession, path: str) -> DataFrame:

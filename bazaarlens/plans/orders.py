@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaarlens import model
 from bazaarlens.functions import days_between, month_of, percent_of, utc_date
@@ -27,6 +28,12 @@ FACT_COLUMNS = [
 ]
 
 
+_SOURCE_TYPES = {
+    f.name: f.dataType for f in [*model.ORDER_ITEMS_SCHEMA.fields, *model.ORDER_HEADERS_SCHEMA.fields]
+}
+FACT_SCHEMA = T.StructType([T.StructField(c, _SOURCE_TYPES[c]) for c in FACT_COLUMNS])
+
+
 def delivered_order_lines(t: ShopTables) -> DataFrame:
     """Each distinct line of a delivered order with its order's attributes.
 
@@ -42,6 +49,25 @@ def delivered_order_lines(t: ShopTables) -> DataFrame:
     return facts.select(*FACT_COLUMNS)
 
 
+def write_delivered_order_lines(t: ShopTables, target: str) -> None:
+    """Write the delivered line fact table to ``target``, partitioned by
+    order_date (replacing earlier output there).
+
+    Rows are range-partitioned on order_date first, so each task writes a
+    few contiguous days (not one file per task and day) and a busy day is
+    split over several tasks.  Reports over a date range then read only
+    that range's folders.
+    """
+    facts = delivered_order_lines(t)
+    facts = facts.repartitionByRange(F.col("order_date"), F.col("item_id"))
+    facts.write.mode("overwrite").partitionBy("order_date").parquet(target)
+
+
+def read_delivered_order_lines(spark, target: str) -> DataFrame:
+    """The fact table written by :func:`write_delivered_order_lines`."""
+    return spark.read.schema(FACT_SCHEMA).parquet(target).select(*FACT_COLUMNS)
+
+
 def latest_status_updates(order_updates: DataFrame) -> DataFrame:
     """The latest change with a non-null status per order: the greatest
     updated_at, ties to the greater update_id.  Arrival order plays no part.
