@@ -7,8 +7,11 @@ stored "latest change" table with ``max`` and a replayed or re-sent change
 leaves the table as it was.  A change that arrives late but has an
 earlier updated_at never wins over a later one.
 
-The latest-change table is split into hash buckets of order_id and each
-batch rewrites only the buckets it touches (dynamic partition overwrite).
+The latest-change table is split into buckets of consecutive order ids
+and each batch rewrites only the buckets it touches (dynamic partition
+overwrite).  Changes mostly concern recent orders, so when order ids
+grow over time a batch rewrites the newest buckets, not the whole table;
+the result does not depend on how ids are assigned.
 Changes that name no known order go to a quarantine table.
 """
 
@@ -29,13 +32,13 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("updated_at", T.TimestampType()),
         T.StructField("update_id", T.LongType()),
         T.StructField("status", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("bucket", T.LongType()),
     ]
 )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+def _bucket(ids_per_bucket: int):
+    return F.floor(F.col("order_id") / F.lit(ids_per_bucket)).cast("long")
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +71,7 @@ def upsert_status_stream(
     order_headers: DataFrame,
     update_landing: str,
     workdir: str,
-    buckets: int = 64,
+    ids_per_bucket: int = 1 << 20,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply every landed change file to the latest-change table in
@@ -85,7 +88,7 @@ def upsert_status_stream(
         newest = changes.groupBy("order_id").agg(
             F.max(F.struct("updated_at", "update_id", "status")).alias("m")
         ).select("order_id", "m.updated_at", "m.update_id", "m.status")
-        newest = newest.withColumn("bucket", _bucket(buckets))
+        newest = newest.withColumn("bucket", _bucket(ids_per_bucket))
         touched = newest.select("bucket").distinct()
         old = read_latest(session, latest_path).join(touched, "bucket", "left_semi")
         merged = (

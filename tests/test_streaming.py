@@ -55,7 +55,7 @@ def test_status_upsert_keeps_the_latest_change_whatever_arrives_last(spark, scra
     landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "job")
     schema = model.ORDER_UPDATES_SCHEMA
     _land(spark, [_change(10, 1, "Shipped", 3, 1), _change(11, 1, "Delivered", 5, 2)], schema, landing)
-    status.upsert_status_stream(spark, heads, landing, work, buckets=4, max_files_per_trigger=1)
+    status.upsert_status_stream(spark, heads, landing, work, ids_per_bucket=2, max_files_per_trigger=1)
     # A change that arrives late but happened earlier, a tie decided by update_id,
     # a repeat of an applied change, and a change for an unknown order.
     _land(
@@ -65,7 +65,7 @@ def test_status_upsert_keeps_the_latest_change_whatever_arrives_last(spark, scra
         schema,
         landing,
     )
-    current = status.upsert_status_stream(spark, heads, landing, work, buckets=4, max_files_per_trigger=1)
+    current = status.upsert_status_stream(spark, heads, landing, work, ids_per_bucket=2, max_files_per_trigger=1)
     got = {r.order_id: (r.status, r.status_updated_at) for r in current.collect()}
     assert got == {1: ("Delivered", dt.datetime(2023, 1, 5)), 2: ("Cancelled", dt.datetime(2023, 1, 6))}
     quarantined = spark.read.parquet(os.path.join(work, "quarantine")).collect()
