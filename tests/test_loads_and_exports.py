@@ -122,3 +122,23 @@ def test_reports_read_a_shared_order_grain_table_unchanged(spark, folder, name):
     shared = t.with_order_grain_base(base)
     assert_same_rows(STANDARD_REPORTS[name](shared).collect(), STANDARD_REPORTS[name](t).collect())
     base.unpersist()
+
+
+def test_fact_table_is_partitioned_by_order_date(spark, folder, scratch):
+    from bazaarlens.plans.orders import (
+        delivered_order_lines,
+        read_delivered_order_lines,
+        write_delivered_order_lines,
+    )
+
+    t = open_shop(spark, folder)
+    target = os.path.join(scratch, "facts")
+    write_delivered_order_lines(t, target)
+    days = [d for d in os.listdir(target) if d.startswith("order_date=")]
+    assert len(days) > 300 and "order_date=__HIVE_DEFAULT_PARTITION__" in days
+    back = read_delivered_order_lines(spark, target)
+    assert back.columns == delivered_order_lines(t).columns
+    assert_same_rows(back.collect(), delivered_order_lines(t).collect())
+    # A date filter reads only that day's folder.
+    plan = back.where("order_date = DATE'2023-03-01'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
