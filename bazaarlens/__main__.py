@@ -19,6 +19,24 @@ from bazaarlens.config import build_session
 from bazaarlens.sources.loads import write_table
 
 
+def _summary(doc: str | None) -> str:
+    if not doc:
+        return ""
+    first = doc.strip().split("\n\n")[0]
+    return " ".join(part.strip() for part in first.splitlines())
+
+
+def job_purpose(name: str) -> str:
+    """The summary of the report a job runs (or of the job itself)."""
+    from bazaarlens.plans import approx, audits, customers, learning, orders, sales
+
+    for module in (sales, customers, orders, audits, approx, learning):
+        fn = getattr(module, name, None)
+        if callable(fn) and fn.__doc__:
+            return _summary(fn.__doc__)
+    return _summary(getattr(jobs, name).__doc__)
+
+
 def job_names() -> list[str]:
     return sorted(
         name
@@ -41,7 +59,9 @@ def main(argv: list[str] | None = None) -> int:
 
     names = job_names()
     if args.list:
-        print("\n".join(names))
+        width = max(len(n) for n in names)
+        for name in names:
+            print(f"{name:<{width}}  {job_purpose(name)}")
         return 0
     if args.job not in names or not args.tables:
         parser.error(f"give a job ({', '.join(names[:5])}, ...) and the tables folder")

@@ -199,28 +199,34 @@ def _load(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def load_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Load the customer extract, checked and deduplicated, into a table."""
     return _load(spark, path, "customers")
 
 
 def load_products(spark: SparkSession, path: str) -> DataFrame:
+    """Load the product catalogue, checked and deduplicated, into a table."""
     return _load(spark, path, "products")
 
 
 def load_order_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Load the order headers, checked and deduplicated, into a table."""
     return _load(spark, path, "order_headers")
 
 
 def load_order_items(spark: SparkSession, path: str) -> DataFrame:
+    """Load the order lines, checked and deduplicated, into a table."""
     return _load(spark, path, "order_items")
 
 
 def delivered_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Write the delivered order-line fact table, partitioned by order date."""
     target = f"{job_folder(spark, 'delivered_order_lines')}/delivered_order_lines"
     orders.write_delivered_order_lines(open_shop(spark, path), target)
     return orders.read_delivered_order_lines(spark, target)
 
 
 def order_status_merge(spark: SparkSession, path: str) -> DataFrame:
+    """Write the orders with their latest status, and the changes for unknown orders."""
     folder = job_folder(spark, "order_status_merge")
     t = open_shop(spark, path)
     merged, quarantine = orders.merge_order_status(t.order_headers, t.order_updates)
@@ -238,10 +244,12 @@ def late_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def register_shop_views(spark: SparkSession, path: str) -> DataFrame:
+    """Register the deduplicated tables as SQL views and count their rows."""
     return views.register_shop_views(open_shop(spark, path))
 
 
 def report_pack_export(spark: SparkSession, path: str) -> DataFrame:
+    """Write the thirteen standard reports, one table each."""
     output = job_folder(spark, "report_pack_export")
     return export.export_reports(open_shop(spark, path), output)
 
@@ -299,6 +307,7 @@ def segment_transitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct order lines whose stored totals pass every arithmetic check."""
     return audits.clean_lines(open_shop(spark, path).order_items)
 
 

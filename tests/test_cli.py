@@ -10,9 +10,11 @@ from conftest import data_dir
 
 def test_list_names_every_job(capsys):
     assert main(["--list"]) == 0
-    printed = capsys.readouterr().out.split()
-    assert printed == job_names()
-    assert {"business_kpis", "rfm_segments", "cohort_retention"} <= set(printed)
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == job_names()
+    assert {"business_kpis", "rfm_segments", "cohort_retention"} <= set(job_names())
+    # Every job states its purpose.
+    assert all(len(line.split(None, 1)) == 2 for line in lines)
 
 
 def test_runs_a_job_into_csv(spark, scratch):
