@@ -33,6 +33,19 @@ STANDARD_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
 # Header columns the order-grain reports of the pack group or count by.
 SHARED_HEADER_COLUMNS = ("customer_id", "order_date", "city", "channel", "payment_method")
 
+# Reports of the pack that read per-order totals (the shared table).
+ORDER_GRAIN_REPORTS = frozenset(
+    {
+        "business_kpis",
+        "monthly_trend",
+        "rfm_customers",
+        "rfm_segments",
+        "new_vs_returning",
+        "city_performance",
+        "channel_performance",
+    }
+)
+
 EXPORT_SCHEMA = T.StructType(
     [T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -56,10 +69,12 @@ def export_reports(
         raise ValueError(f"unknown reports: {unknown}")
     spark = None
     written = []
-    base = delivered_order_grain(
-        t.order_headers, t.order_items, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES)
-    )
-    shared = t.with_order_grain_base(checkpointed(base))
+    shared = t
+    if ORDER_GRAIN_REPORTS.intersection(chosen):
+        base = delivered_order_grain(
+            t.order_headers, t.order_items, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES)
+        )
+        shared = t.with_order_grain_base(checkpointed(base))
     for name in chosen:
         df = STANDARD_REPORTS[name](shared)
         spark = df.sparkSession
