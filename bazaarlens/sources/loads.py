@@ -24,7 +24,13 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "o
     if fmt == "parquet":
         writer.parquet(target)
     elif fmt == "csv":
-        writer.option("header", True).csv(target)
+        # Spark's CSV writer trims values by default; keep them as stored.
+        (
+            writer.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(target)
+        )
     else:
         raise ValueError(f"unsupported format {fmt!r}")
 

@@ -80,6 +80,8 @@ def read_table(
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     else:

@@ -11,7 +11,7 @@ from bazaarlens import model
 from bazaarlens.plans.orders import merge_order_status
 from bazaarlens.sources import SchemaMismatch, open_shop, table_path
 from bazaarlens.sources.export import STANDARD_REPORTS, export_reports
-from bazaarlens.sources.loads import load_table
+from bazaarlens.sources.loads import load_table, write_table
 from bazaarlens.sources.views import register_shop_views
 from compare import assert_same_rows
 from conftest import data_dir
@@ -142,3 +142,15 @@ def test_fact_table_is_partitioned_by_order_date(spark, folder, scratch):
     # A date filter reads only that day's folder.
     plan = back.where("order_date = DATE'2023-03-01'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_date" in plan
+
+
+def test_reports_over_csv_extracts_equal_parquet(spark, scratch):
+    from bazaarlens.plans import customers, sales
+
+    source = data_dir("sf0.001")
+    for name in model.TABLES:
+        write_table(spark.read.parquet(table_path(source, name)), table_path(scratch, name, "csv"), "csv")
+    from_csv = open_shop(spark, scratch, fmt="csv")
+    from_parquet = open_shop(spark, source)
+    for report in (sales.business_kpis, sales.category_performance, customers.rfm_segments, sales.payment_mix_by_tier):
+        assert_same_rows(report(from_csv).collect(), report(from_parquet).collect())
