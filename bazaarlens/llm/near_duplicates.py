@@ -29,6 +29,8 @@ HALVES = 12
 PER_HALF = 2
 SHINGLE_WORDS = 5
 PERCENT = 75
+#: Passes in a row without a new link that end the search.
+IDLE_PASSES = 2
 
 
 def _half_keys(found: np.ndarray, bounds: np.ndarray, halves: int) -> np.ndarray:
@@ -131,7 +133,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
     Equal sets collapse to one before any comparison, so a group of exact
     copies costs one row. In each bucket of a shared key all members are
     compared with one leader, not with each other. Buckets whose members are
-    not yet one group get another leader, until a whole pass adds no link.
+    not yet one group get other leaders, until IDLE_PASSES in a row add no
+    link. Those leaders are drawn for each bucket on its own: similar
+    documents share dozens of buckets, so one of them soon leads the other.
     """
     signed = docs.select("doc_id", "text").mapInArrow(
         _signatures(halves), "doc_id long, n_shingles long, print_a long, print_b long, halves array<long>"
@@ -152,10 +156,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
 
     links = None
     groups = candidates.select("doc_id", F.col("doc_id").alias("component"))
-    turn = 0
-    while True:
+    turn = idle = 0
+    while idle < IDLE_PASSES:
         placed = members.join(groups, "doc_id")
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "key", F.lit(turn))
         leaders = placed.groupBy("key").agg(
             F.min(F.struct(order.alias("at"), "doc_id", "n_shingles", "component")).alias("leader")
         )
@@ -166,15 +170,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
             .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
             .distinct()
         )
+        turn += 1
         found = checkpointed(_confirmed(pairs, sets, percent))
         if found.isEmpty():
-            break
+            idle += 1
+            continue
+        idle = 0
         links = found if links is None else links.unionAll(found)
         joined = components(links).withColumnRenamed("node", "doc_id")
         groups = checkpointed(
             candidates.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
         )
-        turn += 1
 
     of_class = classes.join(groups, "doc_id", "left").select(
         *prints, F.coalesce("component", "doc_id").alias("component")
