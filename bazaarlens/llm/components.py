@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from bazaarlens.config import checkpointed
 
+#: Links that one task handles. A graph with fewer needs no shuffle at all.
+TASK_LINKS = 200_000
+
 
 def _to_least(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Links of `neighbours` rows (node, other) to the least node around `node`."""
@@ -29,6 +32,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = checkpointed(
         links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
     )
+    tasks = 1 + edges.count() // TASK_LINKS
+    edges = edges.coalesce(tasks)
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
@@ -38,6 +43,7 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.col("other").alias("node"), F.col("least").alias("other"))
             .where("node != other")
             .distinct()
+            .coalesce(tasks)
         )
         small = _to_least(large, large)
         edges = checkpointed(
@@ -45,6 +51,7 @@ def components(links: DataFrame) -> DataFrame:
             .unionAll(small.select("node", F.col("least").alias("other")))
             .where("node != other")
             .distinct()
+            .coalesce(tasks)
         )
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == before:

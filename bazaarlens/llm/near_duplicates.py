@@ -29,8 +29,11 @@ HALVES = 12
 PER_HALF = 2
 SHINGLE_WORDS = 5
 PERCENT = 75
+#: Equal half keys that a pair must have. Of 24, documents of similarity 0.75 have
+#: 13 or 14 on average, and fewer than 4 with a chance of about 1 in 40,000.
+LEAST_HALVES = 4
 #: Passes in a row without a new link that end the search.
-IDLE_PASSES = 2
+IDLE_TURNS = 2
 
 
 def _half_keys(found: np.ndarray, bounds: np.ndarray, halves: int) -> np.ndarray:
@@ -75,48 +78,78 @@ def _signatures(halves: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text that has as many as it should."""
     for batch in batches:
         for first, data, offsets in chunks(batch.column(1)):
             found, bounds = shingles(data, offsets, SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).slice(first, len(bounds) - 1),
-                    pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(found.view(np.int64))),
-                ],
-                ["doc_id", "shingles"],
-            )
+            part = batch.slice(first, len(bounds) - 1)
+            sets = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(found.view(np.int64)))
+            right = pa.array(np.diff(bounds) == part.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays([part.column(0), sets], ["doc_id", "shingles"]).filter(right)
 
 
-def _shared_keys(sets: DataFrame, halves: int) -> DataFrame:
-    """(doc_id, n_shingles, key) for every table key that two or more sets have.
+def _shared(keys: DataFrame, by: list[str]) -> DataFrame:
+    """The rows of `keys` whose key `by` occurs in two or more components."""
+    spread = keys.groupBy(*by).agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return keys.join(spread.where("least < most").select(*by), by)
 
-    A half key that only one document has can't be part of a shared key, so
-    the tensored keys are only formed from repeated halves.
+
+def _table_keys(sets: DataFrame, halves: int) -> DataFrame:
+    """The keys of each document for all pairs of a left and a right half that others have too.
+
+    A half key that only one document has can't be part of a shared key.
     """
-    half = sets.select("doc_id", "n_shingles", F.posexplode("halves").alias("at", "half"))
-    repeated = half.groupBy("at", "half").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    sides = (
-        half.join(repeated.select("at", "half"), ["at", "half"])
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.collect_list(F.struct("at", "half")).alias("halves"))
-    )
+    half = _shared(sets.select("doc_id", "n_shingles", "component", F.posexplode("halves").alias("at", "half")), ["at", "half"])
+    sides = half.groupBy("doc_id", "n_shingles", "component").agg(F.collect_list(F.struct("at", "half")).alias("halves"))
     left, right = F.filter("halves", lambda x: x["at"] < halves), F.filter("halves", lambda x: x["at"] >= halves)
-    keys = (
-        sides.select("doc_id", "n_shingles", right.alias("right"), F.explode(left).alias("left"))
-        .select("doc_id", "n_shingles", "left", F.explode("right").alias("right"))
-        .select("doc_id", "n_shingles", F.xxhash64("left", "right").alias("key"))
+    return (
+        sides.select("doc_id", "n_shingles", "component", right.alias("right"), F.explode(left).alias("left"))
+        .select("doc_id", "n_shingles", "component", "left", F.explode("right").alias("right"))
+        .select("doc_id", "n_shingles", "component", F.xxhash64("left", "right").alias("key"))
     )
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    return keys.join(shared.select("key"), "key")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+def _pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs of the first member of each key and its other members.
+
+    Members are ordered by doc_id in turn 0, and later by doc_id with bits
+    flipped that depend on the key and the turn.
+    """
+    flips = F.xxhash64("key", F.lit(turn)) if turn else F.lit(0).cast("long")
+    leaders = members.groupBy("key").agg(F.min(F.col("doc_id").bitwiseXOR(flips)).alias("least"))
+    leaders = leaders.select("key", F.col("least").bitwiseXOR(flips).alias("leader"))
+    a, b = F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")
+    return members.join(leaders, "key").where("doc_id != leader").select(a, b).distinct()
+
+
+def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough and that aren't connected yet.
+
+    `documents` has the component, the number of shingles and the half keys
+    of each. Only pairs that agree in LEAST_HALVES half keys, by the last bits
+    of each, are compared in full: texts that merely share a common passage
+    rarely do.
+    """
+    bits = F.transform("halves", lambda x: (x % 127).cast("tinyint"))
+    known = F.struct("component", "n_shingles", bits.alias("bits"))
+    for side in ("a", "b"):
+        pairs = pairs.join(documents.select(F.col("doc_id").alias(side), known.alias(f"of_{side}")), side)
+    sizes = F.col("of_a.n_shingles"), F.col("of_b.n_shingles")
+    same = F.size(F.filter(F.zip_with("of_a.bits", "of_b.bits", lambda x, y: x == y), lambda x: x))
+    apart = (F.col("of_a.component") != F.col("of_b.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    likely = pairs.where(apart & (same >= LEAST_HALVES)).select("a", "b")
+    for side in ("a", "b"):
+        likely = likely.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b")
+    return checkpointed(likely.where(100 * common >= percent * union).select("a", "b"))
+
+
+def _placed(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """`rows` with their component: a document without links is its own."""
+    if groups is None:
+        return rows.withColumn("component", F.col("doc_id"))
+    return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVES) -> DataFrame:
@@ -132,10 +165,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
 
     Equal sets collapse to one before any comparison, so a group of exact
     copies costs one row. In each bucket of a shared key all members are
-    compared with one leader, not with each other. Buckets whose members are
-    not yet one group get other leaders, until IDLE_PASSES in a row add no
-    link. Those leaders are drawn for each bucket on its own: similar
-    documents share dozens of buckets, so one of them soon leads the other.
+    compared with one leader, not with each other. Then they get another, until
+    IDLE_TURNS passes add no link. After the first pass each bucket draws its
+    own leader: similar documents share dozens of buckets, so one of the two
+    soon leads the other.
     """
     signed = docs.select("doc_id", "text").mapInArrow(
         _signatures(halves), "doc_id long, n_shingles long, print_a long, print_b long, halves array<long>"
@@ -144,50 +177,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
     rows = signed.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "print_a", "print_b")).alias("set"))
     rows = rows.select("doc_id", "set.*")
     prints = ["n_shingles", "print_a", "print_b"]
-    classes = rows.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("doc_id"))
-    distinct_sets = signed.join(classes, ["doc_id", *prints]).dropDuplicates(["doc_id"])
-    members = checkpointed(_shared_keys(distinct_sets, halves))
-    candidates = members.select("doc_id", "n_shingles").distinct()
-    texts = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
-    sets = texts.mapInArrow(_sets, "doc_id long, shingles array<long>")
-    sets = checkpointed(
-        sets.join(candidates, "doc_id").where(F.size("shingles") == F.col("n_shingles")).dropDuplicates(["doc_id"])
-    )
-
-    links = None
-    groups = candidates.select("doc_id", F.col("doc_id").alias("component"))
+    classes = checkpointed(rows.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("doc_id")))
+    distinct = signed.join(classes, ["doc_id", *prints]).dropDuplicates(["doc_id"])
+    distinct = checkpointed(distinct.select("doc_id", "n_shingles", "halves"))
+
+    members = checkpointed(_shared(_table_keys(_placed(distinct, None), halves), ["key"]).drop("component"))
+    texts = docs.select("doc_id", "text").join(members.select("doc_id", "n_shingles").distinct(), "doc_id")
+    sets = checkpointed(texts.mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    links = groups = None
     turn = idle = 0
-    while idle < IDLE_PASSES:
-        placed = members.join(groups, "doc_id")
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "key", F.lit(turn))
-        leaders = placed.groupBy("key").agg(
-            F.min(F.struct(order.alias("at"), "doc_id", "n_shingles", "component")).alias("leader")
-        )
-        small, large = F.least("n_shingles", "leader.n_shingles"), F.greatest("n_shingles", "leader.n_shingles")
-        pairs = (
-            placed.join(leaders, "key")
-            .where((F.col("component") != F.col("leader.component")) & (100 * small >= percent * large))
-            .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
-            .distinct()
-        )
-        turn += 1
-        found = checkpointed(_confirmed(pairs, sets, percent))
-        if found.isEmpty():
-            idle += 1
-            continue
-        idle = 0
-        links = found if links is None else links.unionAll(found)
-        joined = components(links).withColumnRenamed("node", "doc_id")
-        groups = checkpointed(
-            candidates.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-        )
-
-    of_class = classes.join(groups, "doc_id", "left").select(
-        *prints, F.coalesce("component", "doc_id").alias("component")
-    )
+    while idle < IDLE_TURNS:
+        found = _links(_pairs(members, turn), _placed(distinct, groups), sets, percent)
+        turn, idle = turn + 1, idle + 1
+        if not found.isEmpty():
+            idle = 0
+            links = found if links is None else links.unionAll(found)
+            groups = checkpointed(components(links).withColumnRenamed("node", "doc_id"))
+
+    of_class = _placed(classes, groups).select(*prints, "component")
+    component = F.coalesce("component", "doc_id")
     return rows.join(of_class, prints, "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"),
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
