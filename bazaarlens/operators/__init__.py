@@ -11,11 +11,10 @@ from bazaarlens.operators.lines import (
     shop_order_grain,
 )
 from bazaarlens.operators.ranking import top_k, top_k_per_group
-from bazaarlens.operators.sequence import cohort_of_customers, first_orders, number_orders
+from bazaarlens.operators.sequence import first_orders, number_orders
 from bazaarlens.operators.shares import total_over, with_share
 
 __all__ = [
-    "cohort_of_customers",
     "delivered_headers",
     "delivered_lines",
     "delivered_order_grain",

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.dates import month_of
 from bazaarlens.operators.running import number_within_groups
 
 
@@ -30,15 +29,6 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def cohort_of_customers(orders: DataFrame) -> DataFrame:
-    """customer_id and cohort_month, the month of the earliest non-null order_date.
-
-    Null customer ids and customers with no dated order are left out.
-    """
-    dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    return dated.groupBy("customer_id").agg(month_of(F.min("order_date")).alias("cohort_month"))
-
-
 def number_orders(orders: DataFrame) -> DataFrame:
     """Add order_number (1, 2, ... per customer by date then id, null dates
     first) and days_since_previous (null for the first order or a null date).

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bazaarlens import model
 from bazaarlens.config import checkpointed
 from bazaarlens.functions import as_double, date_literal, days_between, month_of
-from bazaarlens.operators import delivered_headers, shop_order_grain
+from bazaarlens.operators import shop_order_grain
 from bazaarlens.sources import ShopTables
 
 BUYER_RSD = 0.01
@@ -30,9 +30,12 @@ QUINTILE_ACCURACY = 100_000
 
 
 def approx_monthly_buyers(t: ShopTables, rsd: float = BUYER_RSD) -> DataFrame:
-    """Estimated distinct delivered buyers per month (dated orders, known buyers)."""
-    orders = delivered_headers(t.order_headers, ["customer_id", "order_date"]).where(
-        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    """Estimated distinct delivered buyers per month (dated orders, known buyers).
+
+    Re-sent headers stay in: a sketch of distinct buyers ignores copies.
+    """
+    orders = t.order_headers.where(
+        (F.col("status") == model.DELIVERED) & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
     return (
         orders.groupBy(month_of("order_date").alias("month"))

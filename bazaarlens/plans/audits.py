@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,36 +116,35 @@ def referential_integrity_audit(t: ShopTables) -> DataFrame:
 _CHECKED = T.DecimalType(38, 2)
 
 
+def _line_checks() -> dict[str, tuple[Column, Column, Column]]:
+    """Expected and stored value of each check, and whether they differ.
+
+    A check with a null input is not made.
+    """
+    q = F.col("quantity")
+    expected = {
+        "line_total": (F.col("sale_price") * q).cast(_CHECKED),
+        "profit": (F.col("line_total") - F.col("cost_price") * q).cast(_CHECKED),
+    }
+    return {
+        name: (value, F.col(name), F.coalesce(value != F.col(name), F.lit(False)))
+        for name, value in expected.items()
+    }
+
+
 def line_checks(order_items: DataFrame) -> DataFrame:
     """Every failed arithmetic check of a distinct line, in exact decimals.
 
     'line_total' fails when line_total differs from sale_price x quantity;
     'profit' fails when profit differs from line_total - cost_price x
-    quantity.  A check with a null input is not made.
+    quantity.  Only failures are searched for re-sent copies.
     """
-    lines = distinct_by_key(order_items, "item_id")
-    q = F.col("quantity")
-    total_expected = (F.col("sale_price") * q).cast(_CHECKED)
-    profit_expected = (F.col("line_total") - F.col("cost_price") * q).cast(_CHECKED)
-    checks = F.array(
-        F.struct(
-            F.lit("line_total").alias("check_name"),
-            total_expected.alias("expected"),
-            F.col("line_total").alias("stored"),
-        ),
-        F.struct(
-            F.lit("profit").alias("check_name"),
-            profit_expected.alias("expected"),
-            F.col("profit").alias("stored"),
-        ),
-    )
-    exploded = lines.select("item_id", "order_id", F.explode(checks).alias("c"))
-    failed = exploded.where(
-        F.col("c.expected").isNotNull()
-        & F.col("c.stored").isNotNull()
-        & (F.col("c.expected") != F.col("c.stored"))
-    )
-    return failed.select("item_id", "order_id", "c.check_name", "c.expected", "c.stored")
+    found = [
+        F.when(failed, F.struct(F.lit(name).alias("check_name"), value.alias("expected"), stored.alias("stored")))
+        for name, (value, stored, failed) in _line_checks().items()
+    ]
+    exploded = order_items.select("item_id", "order_id", F.explode(F.array_compact(F.array(*found))).alias("c"))
+    return exploded.select("item_id", "order_id", "c.check_name", "c.expected", "c.stored").distinct()
 
 
 def line_arithmetic_check(t: ShopTables) -> DataFrame:
@@ -155,8 +154,8 @@ def line_arithmetic_check(t: ShopTables) -> DataFrame:
 
 def clean_lines(order_items: DataFrame) -> DataFrame:
     """Distinct lines that fail no check, for a table of trusted lines."""
-    failed = line_checks(order_items).select("item_id").distinct()
-    return distinct_by_key(order_items, "item_id").join(failed, "item_id", "left_anti")
+    failed = reduce(Column.__or__, [failed for _, _, failed in _line_checks().values()])
+    return distinct_by_key(order_items.where(~failed), "item_id")
 
 
 def category_mismatch_audit(t: ShopTables) -> DataFrame:

@@ -37,7 +37,6 @@ from bazaarlens.operators import (
     top_k_per_group,
     with_share,
 )
-from bazaarlens.operators.broadcast import bounded_broadcast
 from bazaarlens.operators.running import running_total
 from bazaarlens.sources import ShopTables
 
@@ -338,17 +337,18 @@ def payment_mix_by_tier(t: ShopTables) -> DataFrame:
     plus an ``All`` tier over every order.
 
     Cities match the tier table exactly as stored; other cities, padded
-    or recased spellings and null are ``Unknown``.
+    or recased spellings and null are ``Unknown``.  Orders are counted per
+    city first, so only those few rows meet the tiers.
     """
-    tiers = bounded_broadcast(t.city_tiers.select("city", "tier"), max_rows=100_000)
-    orders = delivered_headers(t.order_headers, ["city", "payment_method"]).join(
-        tiers, "city", "left"
-    )
-    orders = orders.select(
-        F.coalesce("tier", F.lit(model.UNKNOWN)).alias("tier"), "payment_method"
+    per_city = (
+        delivered_headers(t.order_headers, ["city", "payment_method"])
+        .groupBy("city", "payment_method")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    by_tier = orders.groupBy("tier", "payment_method").agg(F.count(F.lit(1)).alias("orders"))
-    overall = orders.groupBy("payment_method").agg(F.count(F.lit(1)).alias("orders"))
+    tier = F.coalesce("tier", F.lit(model.UNKNOWN)).alias("tier")
+    placed = per_city.join(t.city_tiers.select("city", "tier"), "city", "left")
+    by_tier = placed.groupBy(tier, "payment_method").agg(F.sum("n").alias("orders"))
+    overall = per_city.groupBy("payment_method").agg(F.sum("n").alias("orders"))
     rows = by_tier.unionByName(overall.select(F.lit("All").alias("tier"), "payment_method", "orders"))
     return with_share(rows, "orders", "pct_in_tier", by=["tier"]).orderBy(
         F.asc("tier"), F.desc("orders"), F.asc("payment_method")

@@ -1,12 +1,7 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -14,14 +9,6 @@ import pytest
 from bazaarlens.config import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     extra = {}

@@ -9,7 +9,7 @@ import pytest
 
 from bazaarlens import jobs
 from compare import duckdb_rows
-from conftest import data_dir
+from table_folders import data_dir
 
 DATASETS = ["sf0.01", "odd"]
 

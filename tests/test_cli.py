@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from bazaarlens.__main__ import job_names, main
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def test_list_names_every_job(capsys):

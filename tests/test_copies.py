@@ -7,7 +7,7 @@ import pytest
 from bazaarlens.plans import approx, audits, customers, orders, sales
 from bazaarlens.sources import ShopTables, open_shop
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 
 REPORTS = [
     sales.business_kpis, sales.monthly_trend, sales.status_mix, sales.category_performance,

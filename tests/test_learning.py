@@ -12,8 +12,9 @@ import pytest
 from bazaarlens import jobs
 from bazaarlens.model import ORDER_HEADERS_SCHEMA, ORDER_ITEMS_SCHEMA
 from bazaarlens.plans import learning
+from bazaarlens.plans.customers import buyer_scores
 from bazaarlens.sources import ShopTables
-from conftest import data_dir
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,24 @@ def test_lifetime_value_beats_last_half_year_on_holdout(spark, folder):
     model_err = sum((r.predicted_half_year - r.actual_half_year) ** 2 for r in held)
     flat_err = sum((mean - r.actual_half_year) ** 2 for r in held)
     assert model_err < flat_err
+
+
+def test_monthly_segments_follow_orders_of_any_year(spark):
+    # Made-up history: ten orders in late 2022, one buyer who returns in 2024.
+    days = [("C1", dt.date(2022, 12, day)) for day in range(1, 11)]
+    days += [("C2", dt.date(2023, 3, 4)), ("C2", dt.date(2024, 2, 6))]
+    heads = [(i, who, day, "Delivered", "UPI", "Store", "X", dt.datetime(2024, 3, 1)) for i, (who, day) in enumerate(days)]
+    price = Decimal("90000.00")
+    items = [(f"{i}-1", i, "P1", "Toys", 1, price, Decimal("0"), price, price, price, Decimal("0.00")) for i in range(len(days))]
+    t = ShopTables(
+        order_headers=spark.createDataFrame(heads, ORDER_HEADERS_SCHEMA),
+        order_items=spark.createDataFrame(items, ORDER_ITEMS_SCHEMA),
+    )
+    found = {(r.customer_id, r.snapshot): r.segment for r in learning.monthly_segments(t).collect()}
+    assert {day for who, day in found if who == "C1"} == {
+        dt.date(2022 + (month - 1) // 12, (month - 1) % 12 + 1, 1) for month in range(13, 28)
+    }
+    assert found["C1", dt.date(2023, 2, 1)] == "Champions"
+    for day in (dt.date(2023, 1, 1), dt.date(2023, 2, 1), dt.date(2023, 9, 1), dt.date(2024, 3, 1)):
+        expected = {r.customer_id: r.segment for r in buyer_scores(t, as_of=day, before=day).collect()}
+        assert {who: segment for (who, at), segment in found.items() if at == day} == expected

@@ -14,7 +14,7 @@ from bazaarlens.sources.export import STANDARD_REPORTS, export_reports
 from bazaarlens.sources.loads import load_table, write_table
 from bazaarlens.sources.views import register_shop_views
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from golden import golden_tables
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from bazaarlens import jobs
 from bazaarlens.sources.export import STANDARD_REPORTS
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def _plan(df) -> str:
@@ -76,15 +76,3 @@ def test_shared_order_grain_replaces_the_line_scan(spark, scratch):
     shared = t.with_order_grain_base(spark.read.parquet(path))
     assert "order_items.parquet" in _plan(sales.business_kpis(t))
     assert "order_items.parquet" not in _plan(sales.business_kpis(shared))
-
-
-def test_broadcast_hint_only_within_the_row_bound(spark):
-    from bazaarlens.operators.broadcast import bounded_broadcast
-
-    small = spark.range(3)
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(bounded_broadcast(small, max_rows=3))
-    assert not hinted(bounded_broadcast(small, max_rows=2))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaarlens import jobs
-from conftest import data_dir
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ import pytest
 from bazaarlens import jobs
 from bazaarlens.plans import report_sql, reports_with_sql
 from compare import assert_same_rows, duckdb_rows
-from conftest import data_dir
+from table_folders import data_dir
 
 DATASETS = ["sf0.001", "odd"]
 
