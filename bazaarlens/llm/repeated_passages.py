@@ -7,8 +7,10 @@ the smallest hash, so equal strings have equal anchors and meet. Neighbouring
 strings mostly share their anchor and travel as one stretch of text.
 
 An anchor that occurs once needs no comparison. Equal stretches are one row
-with a count. The different stretches around an anchor go into the suffix
-array of their shard, whose common prefixes tell which strings repeat.
+with a count. A string reaches far to one side of its anchor at least, so
+different stretches can only share one if they agree on one side. Those that do
+go into the suffix array of their shard, whose common prefixes tell which
+strings repeat.
 """
 
 from __future__ import annotations
@@ -45,12 +47,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     """Stretches of strings of `length` bytes that share an anchor.
 
     Returns the text, the anchor's hash, the stretch's hash, its first byte in
-    the text and its size in bytes. Each string is in one stretch.
+    the text, its size in bytes and the hashes of what comes before and after the
+    anchor: half of what a string has besides it. Where the stretch has
+    less there, the stretch's own hash stands in. Each string is in one stretch.
     """
     empty = np.zeros(0, np.int64)
     width = length - ANCHOR_BYTES + 1
     if len(data) < length:
-        return empty, empty, empty, empty, empty
+        return (empty,) * 7
     hasher = Hasher(data)
     grams = hasher.grams(ANCHOR_BYTES)
     # The place in the low bits makes the first of equal hashes the smallest.
@@ -67,7 +71,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     first, last = first[whole[first]], last[whole[first]]
     text = np.searchsorted(offsets, first, "right") - 1
     stop = last + length
-    return text, grams[anchor[first]].view(np.int64), hasher.of(first, stop).view(np.int64), first - offsets[text], stop - first
+    own, at, half = hasher.of(first, stop), anchor[first], width // 2
+    before = np.where(at - half >= first, hasher.of(np.maximum(at - half, 0), at), own)
+    after = at + ANCHOR_BYTES
+    after = np.where(after + half <= stop, hasher.of(after, np.minimum(after + half, len(data))), own)
+    hashes = [x.view(np.int64) for x in (grams[at], own, before, after)]
+    return text, *hashes[:2], first - offsets[text], stop - first, *hashes[2:]
 
 
 def _find_stretches(length: int):
@@ -77,7 +86,7 @@ def _find_stretches(length: int):
                 text, *columns = stretches(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text + first)), *map(pa.array, columns)],
-                    ["doc_key", "anchor", "print", "start", "size"],
+                    ["doc_key", "anchor", "print", "start", "size", "before", "after"],
                 )
 
     return run
@@ -192,7 +201,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     places = checkpointed(
         keyed.where(F.octet_length("text") >= length)
         .select("doc_key", "text")
-        .mapInArrow(_find_stretches(length), "doc_key long, anchor long, print long, start long, size long")
+        .mapInArrow(_find_stretches(length), "doc_key long, anchor long, print long, start long, size long, before long, after long")
     )
     # Per anchor: how many stretches there are, and whether they differ.
     anchors = places.groupBy("anchor").agg(
@@ -203,10 +212,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         shared.groupBy("anchor", "print").agg(
             F.count("*").alias("copies"),
             F.max("differ").alias("differ"),
-            F.min(F.struct("doc_key", "start", "size")).alias("one"),
+            F.min(F.struct("doc_key", "start", "size", "before", "after")).alias("one"),
         )
     )
-    wanted = kinds.where("differ").select("one.doc_key", F.struct("anchor", "print", "one.start", "one.size").alias("part"))
+    different = kinds.where("differ")
+    sides = different.select("anchor", "print", F.explode(F.array("one.before", "one.after")).alias("side")).distinct()
+    agreed = sides.groupBy("anchor", "side").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b")
+    alike = sides.join(agreed, ["anchor", "side"]).select("anchor", "print").distinct()
+    wanted = different.join(alike, ["anchor", "print"]).select("one.doc_key", F.struct("anchor", "print", "one.start", "one.size").alias("part"))
     wanted = wanted.groupBy("doc_key").agg(F.collect_list("part").alias("wanted"))
     texts = keyed.join(wanted, "doc_key").dropDuplicates(["doc_key"]).select("text", "wanted")
     parts = texts.mapInArrow(_cut_out, "anchor long, print long, part binary")
