@@ -30,7 +30,7 @@ PER_HALF = 2
 SHINGLE_WORDS = 5
 PERCENT = 75
 #: Equal half keys that a pair must have. Of 24, documents of similarity 0.75 have
-#: 13 or 14 on average, and fewer than 4 with a chance of about 1 in 40,000.
+#: 13 or 14 on average, and fewer than 4 with a chance of about 1 in 80,000.
 LEAST_HALVES = 4
 #: Passes in a row without a new link that end the search.
 IDLE_TURNS = 2
