@@ -88,10 +88,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), sets], ["doc_id", "shingles"]).filter(right)
 
 
-def _shared(keys: DataFrame, by: list[str]) -> DataFrame:
-    """The rows of `keys` whose key `by` occurs in two or more components."""
-    spread = keys.groupBy(*by).agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return keys.join(spread.where("least < most").select(*by), by)
+def _shared(keys: DataFrame, by: list[str], least_rows: int = 2) -> DataFrame:
+    """The rows of `keys` whose key `by` occurs `least_rows` times or more, in two or more components."""
+    spread = keys.groupBy(*by).agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+    return keys.join(spread.where((F.col("least") < F.col("most")) & (F.col("n") >= least_rows)).select(*by), by)
 
 
 def _table_keys(sets: DataFrame, halves: int) -> DataFrame:
@@ -122,27 +122,29 @@ def _pairs(members: DataFrame, turn: int) -> DataFrame:
     return members.join(leaders, "key").where("doc_id != leader").select(a, b).distinct()
 
 
-def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough and that aren't connected yet.
+def _likely(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` (a, b) that may be similar enough and aren't connected yet.
 
-    `documents` has the component, the number of shingles and the half keys
-    of each. Only pairs that agree in LEAST_HALVES half keys, by the last bits
-    of each, are compared in full: texts that merely share a common passage
-    rarely do.
+    `documents` has the component, the number of shingles and the last bits of
+    the half keys of each. A pair must agree in LEAST_HALVES half keys: texts
+    that merely share a common passage rarely do.
     """
-    bits = F.transform("halves", lambda x: (x % 127).cast("tinyint"))
-    known = F.struct("component", "n_shingles", bits.alias("bits"))
+    known = F.struct("component", "n_shingles", "bits")
     for side in ("a", "b"):
         pairs = pairs.join(documents.select(F.col("doc_id").alias(side), known.alias(f"of_{side}")), side)
     sizes = F.col("of_a.n_shingles"), F.col("of_b.n_shingles")
     same = F.size(F.filter(F.zip_with("of_a.bits", "of_b.bits", lambda x, y: x == y), lambda x: x))
     apart = (F.col("of_a.component") != F.col("of_b.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    likely = pairs.where(apart & (same >= LEAST_HALVES)).select("a", "b")
+    return pairs.where(apart & (same >= LEAST_HALVES)).select("a", "b")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` (a, b) whose full sets are similar enough."""
     for side in ("a", "b"):
-        likely = likely.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return checkpointed(likely.where(100 * common >= percent * union).select("a", "b"))
+    return pairs.where(100 * common >= percent * union).select("a", "b")
 
 
 def _placed(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -168,7 +170,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
     compared with one leader, not with each other. Then they get another, until
     IDLE_TURNS passes add no link. After the first pass each bucket draws its
     own leader: similar documents share dozens of buckets, so one of the two
-    soon leads the other.
+    soon leads the other. No pair of sets is compared twice, and buckets in
+    which the first pass left nothing to compare are not read again.
     """
     signed = docs.select("doc_id", "text").mapInArrow(
         _signatures(halves), "doc_id long, n_shingles long, print_a long, print_b long, halves array<long>"
@@ -178,21 +181,31 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
     rows = rows.select("doc_id", "set.*")
     prints = ["n_shingles", "print_a", "print_b"]
     classes = checkpointed(rows.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("doc_id")))
-    distinct = signed.join(classes, ["doc_id", *prints]).dropDuplicates(["doc_id"])
+    distinct = signed.join(classes, ["doc_id", *prints]).dropDuplicates(["doc_id", *prints])
     distinct = checkpointed(distinct.select("doc_id", "n_shingles", "halves"))
 
     members = checkpointed(_shared(_table_keys(_placed(distinct, None), halves), ["key"]).drop("component"))
     texts = docs.select("doc_id", "text").join(members.select("doc_id", "n_shingles").distinct(), "doc_id")
     sets = checkpointed(texts.mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    links = groups = None
+    members = members.select("doc_id", "key")
+    bits = F.transform("halves", lambda x: (x % 127).cast("tinyint"))
+    documents = distinct.select("doc_id", "n_shingles", bits.alias("bits"))
+    links = groups = tried = None
     turn = idle = 0
     while idle < IDLE_TURNS:
-        found = _links(_pairs(members, turn), _placed(distinct, groups), sets, percent)
-        turn, idle = turn + 1, idle + 1
+        likely = _likely(_pairs(members, turn), _placed(documents, groups), percent)
+        likely = checkpointed(likely if tried is None else likely.join(tried, ["a", "b"], "left_anti"))
+        tried = likely if tried is None else tried.unionAll(likely)
+        found = checkpointed(_similar(likely, sets, percent))
+        idle += 1
         if not found.isEmpty():
             idle = 0
             links = found if links is None else links.unionAll(found)
             groups = checkpointed(components(links).withColumnRenamed("node", "doc_id"))
+        if turn == 0:
+            # The first leader has met everyone, so two members have no other pair.
+            members = checkpointed(_shared(_placed(members, groups), ["key"], 3).drop("component"))
+        turn += 1
 
     of_class = _placed(classes, groups).select(*prints, "component")
     component = F.coalesce("component", "doc_id")
