@@ -65,6 +65,25 @@ def test_forecast_extrapolates_a_linear_trend_exactly(spark):
         assert r.history_months == 6
 
 
+def test_forecast_repeats_the_season_with_growth(spark):
+    # Made-up history: two years with a peak in December, the second one half as large again.
+    heads, items = [], []
+    for oid in range(24):
+        day = dt.date(2022 + oid // 12, oid % 12 + 1, 5)
+        units = (90 if day.month == 12 else 10 + 2 * (day.month % 3)) * (3 if oid >= 12 else 2)
+        heads.append((oid, "C1", day, "Delivered", "UPI", "Store", "X", dt.datetime(2024, 1, 5)))
+        items.append((f"{oid}-1", oid, "P1", None, units, Decimal("1.00"), Decimal("0"), Decimal("1.00"),
+                      Decimal(10 * units), Decimal("0.50"), Decimal("1.00")))
+    t = ShopTables(
+        order_headers=spark.createDataFrame(heads, ORDER_HEADERS_SCHEMA),
+        order_items=spark.createDataFrame(items, ORDER_ITEMS_SCHEMA),
+    )
+    rows = {r.month: r for r in learning.category_demand_forecast(t, horizon=12).collect()}
+    assert rows["2024-01"].forecast_units == pytest.approx(12 * 3 * 1.5)
+    assert rows["2024-12"].forecast_units == pytest.approx(90 * 3 * 1.5)
+    assert rows["2024-12"].forecast_revenue == pytest.approx(900 * 3 * 1.5)
+
+
 def test_steady_state_is_stationary(spark, folder):
     t = jobs.open_shop(spark, folder)
     mix = {r.segment: r.steady_state_share for r in learning.segment_transition_steady_state(t).collect()}
@@ -84,6 +103,9 @@ def test_lifetime_value_beats_last_half_year_on_holdout(spark, folder):
     model_err = sum((r.predicted_half_year - r.actual_half_year) ** 2 for r in held)
     flat_err = sum((mean - r.actual_half_year) ** 2 for r in held)
     assert model_err < flat_err
+    # Without growth to learn from, next year brings about what the last one did.
+    year = sum(r.total_revenue for r in jobs.business_kpis(spark, folder).collect())
+    assert sum(r.predicted_next_year_revenue for r in rows) == pytest.approx(year, rel=0.25)
 
 
 def test_monthly_segments_follow_orders_of_any_year(spark):

@@ -110,6 +110,19 @@ def test_profile_of_an_empty_table_lists_every_column(spark):
     assert rows == [("city_tiers", c, 0, 0, 0, 0) for c in sorted(model.CITY_TIERS_SCHEMA.names)]
 
 
+def test_profile_tells_instants_apart_that_read_the_same(spark):
+    from bazaarlens.plans.audits import profile_table
+
+    # Both are half past one in New York, on the night when the clocks go back.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.range(2).select(F.timestamp_seconds(F.lit(1699162200) + F.col("id") * 3600).alias("at"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert profile_table(times, "times").first()["distinct_count"] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("name", sorted(STANDARD_REPORTS))
 def test_reports_read_a_shared_order_grain_table_unchanged(spark, folder, name):
     from bazaarlens.operators.lines import LINE_MEASURES, delivered_order_grain
