@@ -32,29 +32,49 @@ RELATIONSHIPS = (
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, exact distinct non-null values per column, and repeated rows.
 
-    Each column is read alone and its values are counted in their own type,
-    combined map-side; a second, small aggregate gives rows, nulls and
-    distinct values.  Repeated rows are all rows less the distinct whole rows.
+    One scan of the table turns every row into (column, value) pairs, with
+    values as text (one-to-one for every column type here, so distinct
+    counts stay exact; instants as numbers, whatever the time zone).
+    Grouping the pairs, combined map-side, gives each column's values with
+    their counts; a second, small aggregate gives rows, nulls and distinct
+    values per column.  Repeated rows are all rows less the distinct whole
+    rows.
     """
     whole = df.distinct().agg(F.count(F.lit(1))).scalar()
-
-    def profile(column: str) -> DataFrame:
-        values = df.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        counts = values.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-            F.count("v").cast("bigint").alias("distinct_count"),
-        )
-        return counts.select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "row_count",
-            "null_count",
-            "distinct_count",
-            (F.col("row_count") - whole).cast("bigint").alias("repeated_rows"),
+    instants = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    (F.unix_micros(c) if c in instants else F.col(c)).cast("string").alias("v"),
+                )
+                for c in df.columns
+            ]
         )
-
-    return reduce(DataFrame.unionByName, [profile(column) for column in df.columns])
+    )
+    values = (
+        df.select(pairs.alias("p"))
+        .select("p.column_name", "p.v")
+        .groupBy("column_name", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_column = values.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count("v").cast("bigint").alias("distinct_count"),
+    )
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(per_column, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce("row_count", zero).alias("row_count"),
+        F.coalesce("null_count", zero).alias("null_count"),
+        F.coalesce("distinct_count", zero).alias("distinct_count"),
+        (F.coalesce("row_count", zero) - whole).cast("bigint").alias("repeated_rows"),
+    )
 
 
 def data_quality_audit(t: ShopTables) -> DataFrame:
