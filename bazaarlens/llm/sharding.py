@@ -8,6 +8,8 @@ end all shards have the same number of rows, give or take one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +21,43 @@ def _by_shard(values: list[float]) -> Column:
     return F.array(*[F.lit(float(x)) for x in values])
 
 
-def propagate(links: DataFrame, shards: int, quota: float, turns: int = 6) -> DataFrame:
+def propagate(links: DataFrame, shards: int, quota: float) -> DataFrame:
     """(doc_id, shard) of every linked document.
 
     `links` has the columns a and b. In each turn half of the documents may
     move, so that neighbours don't swap places for ever. If more want to
     enter a shard than its `quota` of linked documents has room for, a hash
-    decides who does. Neighbours are counted by shard before they are
-    shuffled, so a document with very many links is no task's burden.
+    decides who does. It ends when no document, free to move in that turn or
+    not, wants to enter a shard that has room. Neighbours are counted by shard
+    before they are shuffled, so a document with very many links is no task's
+    burden.
     """
     both = links.where("a != b").select(F.col("a").alias("doc_id"), F.col("b").alias("other"))
     both = checkpointed(both.unionAll(both.select(F.col("other").alias("doc_id"), F.col("doc_id").alias("other"))).distinct())
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     placed = checkpointed(both.select("doc_id").distinct().withColumn("shard", start))
-    for turn in range(turns):
+    for turn in count():
         around = both.join(placed.withColumnsRenamed({"doc_id": "other", "shard": "to"}), "other")
         votes = around.groupBy("doc_id", "to").agg(F.count("*").alias("n"))
         best = votes.groupBy("doc_id").agg(F.max(F.struct("n", F.xxhash64("to", F.lit(turn)), "to")).alias("best"))
         here = votes.withColumnsRenamed({"to": "shard", "n": "now"})
         awake = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(2)) == 0
-        wish = F.when(awake & (F.col("best.n") > F.coalesce("now", F.lit(0))), F.col("best.to")).otherwise(F.col("shard"))
+        wish = F.when(F.col("best.n") > F.coalesce("now", F.lit(0)), F.col("best.to")).otherwise(F.col("shard"))
         wishes = checkpointed(
-            placed.join(best, "doc_id").join(here, ["doc_id", "shard"], "left").select("doc_id", "shard", wish.alias("to"))
+            placed.join(best, "doc_id").join(here, ["doc_id", "shard"], "left").select(
+                "doc_id", "shard", wish.alias("to"), awake.alias("awake")
+            )
         )
-        flows = wishes.groupBy("shard", "to").count().collect()
-        wanted = [sum(r["count"] for r in flows if r["to"] == s != r["shard"]) for s in range(shards)]
-        staying = [sum(r["count"] for r in flows if r["to"] == s == r["shard"]) for s in range(shards)]
-        if not any(wanted):
+        flows = wishes.groupBy("shard", "to", "awake").agg(F.count("*").alias("n")).collect()
+        held = [sum(r["n"] for r in flows if r["shard"] == s) for s in range(shards)]
+        if not any(r["to"] != r["shard"] and quota - held[r["to"]] >= 1 for r in flows):
             break
+        moving = [r for r in flows if r["awake"] and r["to"] != r["shard"]]
+        wanted = [sum(r["n"] for r in moving if r["to"] == s) for s in range(shards)]
+        staying = [held[s] - sum(r["n"] for r in moving if r["shard"] == s) for s in range(shards)]
         admitted = [min(1.0, max(0.0, quota - stay) / max(1, want)) for stay, want in zip(staying, wanted)]
         chance = F.pmod(F.xxhash64("doc_id", F.lit(turn), F.lit("door")), F.lit(1 << 20)) / (1 << 20)
-        enters = chance < F.get(_by_shard(admitted), F.col("to"))
+        enters = F.col("awake") & (chance < F.get(_by_shard(admitted), F.col("to")))
         placed = wishes.select("doc_id", F.when(enters, F.col("to")).otherwise(F.col("shard")).alias("shard"))
     return placed
 

@@ -173,6 +173,12 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(max(g.values()) for g in groups.values()) > 0.5 * sum(g.total() for g in groups.values())
 
 
+def test_copies_share_a_shard_that_has_room(spark):
+    rows = [(i, f"copy {i % 20}" if i < 4000 else f"single {i}") for i in range(12_000)]
+    found = by_id(shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4))
+    assert all(len({found[i]["shard"] for i in range(group, 4000, 20)}) == 1 for group in range(20))
+
+
 def test_mix_reaches_the_weights(spark):
     rng = random.Random(8)
     rows = [(i, prose(rng, rng.randint(5, 60)), "en" if i % 10 else "de", "big" if i % 3 else "small") for i in range(2000)]
