@@ -29,6 +29,20 @@ CONTEXT_CHARS = 40
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
+GROUPED = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+WORD_END = re.compile(r"\b")
+#: Characters of an IBAN, without blanks, by the country codes that have them.
+IBAN_SIZES = {
+    code: size
+    for size, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -76,6 +90,22 @@ def mod_97(number: str) -> bool:
     return int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs, cut to their country's size, as words in capitals may follow.
+
+    Those of other countries reach as far as the pattern does. The search goes
+    on behind each IBAN, or inside of what turned out to be none.
+    """
+    at = 0
+    while found := GROUPED.search(text, at):
+        start, at = found.start(), found.start() + 1
+        ends = [place for place, x in enumerate(found[0], start + 1) if x != " "]
+        size = IBAN_SIZES.get(found[0][:2], len(ends))
+        if size <= len(ends) and WORD_END.match(text, ends[size - 1]) and mod_97(text[start : ends[size - 1]]):
+            at = ends[size - 1]
+            yield start, at
+
+
 def matching(pattern: str, check: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     """Finder of the pattern's matches that pass the check."""
     find = re.compile(pattern).finditer
@@ -115,12 +145,7 @@ KINDS = (
         0.7,
         "phone|tel|call|mobile|fax",
     ),
-    Kind(
-        "iban",
-        matching(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", mod_97),
-        0.8,
-        "iban|account|bank",
-    ),
+    Kind("iban", ibans, 0.8, "iban|account|bank"),
     Kind(
         "national_id",
         matching(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda x: x[:3] not in ("000", "666") and x[0] != "9"),

@@ -18,7 +18,7 @@ from bazaarlens.llm.components import components
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.near_duplicates import near_duplicates
 from bazaarlens.llm.neighbours import nearest_neighbours
-from bazaarlens.llm.personal_data import find_personal_data, mask_personal_data
+from bazaarlens.llm.personal_data import find_personal_data, mask_personal_data, masked
 from bazaarlens.llm.quality_classifier import classify_quality
 from bazaarlens.llm.quality_rules import judge_quality
 from bazaarlens.llm.repeated_passages import passage_digests, remove_repeated_passages
@@ -160,6 +160,13 @@ def test_personal_data(docs, texts):
     assert masked[5]["text"] == texts[5] and masked[0]["text"] is None
 
 
+def test_ibans_before_words_in_capitals():
+    # Made-up letters around the example numbers that banks publish.
+    text = "AB12 CODE AT61 1904 3002 3457 3201 BIC ES91 2100 0418 4502 0005 1332 BANK DE89370400440532013000 NO93 8601 1117 947 EUR"
+    assert masked(text) == "AB12 CODE [IBAN] BIC [IBAN] BANK [IBAN] [IBAN] EUR"
+    assert masked("AT61 1904 3002 3457 3202 BIC") == "AT61 1904 3002 3457 3202 BIC"
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(3)
     copies = [prose(rng, 10) for _ in range(12)]
