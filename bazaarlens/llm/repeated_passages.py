@@ -10,7 +10,8 @@ An anchor that occurs once needs no comparison. Equal stretches are one row
 with a count. A string reaches far to one side of its anchor at least, so
 different stretches can only share one if they agree on one side. Those that do
 go into the suffix array of their shard, whose common prefixes tell which
-strings repeat.
+strings repeat. An anchor with more text than a shard holds, as in a passage of
+very many documents, has its strings counted by hash instead, by all tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.config import checkpointed
@@ -28,7 +29,7 @@ from bazaarlens.llm.suffix_arrays import common_prefixes, suffix_array
 from bazaarlens.llm.textbytes import Hasher, chunks
 
 ANCHOR_BYTES = 32
-#: Text in one suffix array, if no anchor alone has more.
+#: Text in one suffix array, give or take an anchor, and the most that an anchor may bring.
 SHARD_BYTES = 1 << 16
 
 
@@ -98,14 +99,48 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for text, wanted in zip(batch.column(0), batch.column(1)):
             data = text.as_py().encode()
-            out += [(w["anchor"], w["print"], data[w["start"] : w["start"] + w["size"]]) for w in wanted.as_py()]
-        anchors, prints, parts = zip(*out) if out else ((), (), ())
+            out += [(w["anchor"], w["print"], data[w["start"] : w["start"] + w["size"]], w["frequent"]) for w in wanted.as_py()]
+        anchors, prints, parts, frequent = zip(*out) if out else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors, pa.int64()), pa.array(prints, pa.int64()), pa.array(parts, pa.binary())],
-            ["anchor", "print", "part"],
+            [pa.array(anchors, pa.int64()), pa.array(prints, pa.int64()), pa.array(parts, pa.binary()), pa.array(frequent, pa.bool_())],
+            ["anchor", "print", "part", "frequent"],
         )
 
 
+def _find_strings(length: int):
+    """The start and hash of every string of `length` bytes in each part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in chunks(batch.column(2)):
+                strings = Hasher(data).grams(length)
+                part = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(strings)]
+                at = np.arange(len(strings))
+                whole = at + length <= offsets[part + 1]
+                rows = pa.array(part[whole] + first)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(rows),
+                        batch.column(1).take(rows),
+                        pa.array((at - offsets[part])[whole]),
+                        pa.array(strings[whole].view(np.int64)),
+                    ],
+                    ["anchor", "print", "at", "string"],
+                )
+
+    return run
+
+
+def _count_strings(parts: DataFrame, length: int) -> DataFrame:
+    """The runs of starts in each part whose strings occur more than once under their anchor."""
+    strings = parts.mapInArrow(_find_strings(length), "anchor long, print long, at long, string long")
+    repeated = strings.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
+    order = Window.partitionBy("anchor", "print").orderBy("at")
+    found = strings.join(repeated, ["anchor", "string"]).withColumn("run", F.col("at") - F.row_number().over(order))
+    runs = found.groupBy("anchor", "print", "run").agg(F.min("at").alias("from"), (F.max("at") + 1).alias("to"))
+    return runs.select("anchor", "print", "from", "to")
+
+
 def repeats_within(parts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each part, the runs of starts whose `length` bytes also start elsewhere in the parts."""
     mark = b"\xff"  # not in any UTF-8 text, so no string of a text goes past it
@@ -219,19 +254,24 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     sides = different.select("anchor", "print", F.explode(F.array("one.before", "one.after")).alias("side")).distinct()
     agreed = sides.groupBy("anchor", "side").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b")
     alike = sides.join(agreed, ["anchor", "side"]).select("anchor", "print").distinct()
-    wanted = different.join(alike, ["anchor", "print"]).select("one.doc_key", F.struct("anchor", "print", "one.start", "one.size").alias("part"))
-    wanted = wanted.groupBy("doc_key").agg(F.collect_list("part").alias("wanted"))
+    chosen = checkpointed(different.join(alike, ["anchor", "print"]).select("anchor", "print", "one.doc_key", "one.start", "one.size"))
+    frequent = chosen.groupBy("anchor").agg((F.sum("size") > SHARD_BYTES).alias("frequent"))
+    part = F.struct("anchor", "print", "start", "size", "frequent")
+    wanted = chosen.join(frequent, "anchor").groupBy("doc_key").agg(F.collect_list(part).alias("wanted"))
     texts = keyed.join(wanted, "doc_key").dropDuplicates(["doc_key"]).select("text", "wanted")
-    parts = texts.mapInArrow(_cut_out, "anchor long, print long, part binary")
+    parts = checkpointed(texts.mapInArrow(_cut_out, "anchor long, print long, part binary, frequent boolean"))
+    counted = _count_strings(parts.where("frequent").drop("frequent"), length)
     compared = (
-        parts.repartition("anchor")
+        parts.where("NOT frequent")
+        .drop("frequent")
+        .repartition("anchor")
         .sortWithinPartitions("anchor", "print")
         .mapInArrow(_compare(length), "anchor long, print long, from long, to long")
     )
     copied = kinds.where("copies > 1").select(
         "anchor", "print", F.lit(0).cast("long").alias("from"), (F.col("one.size") - length + 1).alias("to")
     )
-    starts = checkpointed(compared.unionAll(copied))
+    starts = checkpointed(compared.unionAll(counted).unionAll(copied))
     spans = (
         places.join(starts, ["anchor", "print"])
         .select("doc_key", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + length - 1).alias("to"))

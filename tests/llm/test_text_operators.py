@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from plain_answers import base_spans, near_duplicate_components, nearest, quality_base, without_repeats
 
-from bazaarlens.llm import language, pieces
+from bazaarlens.llm import language, pieces, repeated_passages
 from bazaarlens.llm.components import components
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.near_duplicates import near_duplicates
@@ -89,6 +89,28 @@ def test_repeated_passages(docs, texts):
     assert {i: tuple(r)[1:] for i, r in found.items()} == expected
 
 
+def test_a_passage_of_many_documents_is_no_single_tasks_work(spark, monkeypatch):
+    rng = random.Random(12)
+    passage, tails = prose(rng, 60)[:300], [prose(rng, 30)[:150] for _ in range(40)]
+    texts = [f"{prose(rng, 50)} {passage}{tails[i % 40]} {prose(rng, 50)}" for i in range(400)]
+    compare = repeated_passages._compare
+
+    def watched(length):
+        def run(batches):
+            batches, sizes = list(batches), Counter()
+            for batch in batches:
+                for anchor, part in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                    sizes[anchor] += len(part)
+            assert max(sizes.values(), default=0) <= 1 << 16
+            yield from compare(length)(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_compare", watched)
+    found = by_id(passage_digests(remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))))
+    assert {i: tuple(r)[1:] for i, r in found.items()} == dict(enumerate(without_repeats(texts, 400)))
+
+
 @pytest.mark.parametrize("letters", ["ab", "a", "abcdefgh"])
 def test_suffix_array_and_common_prefixes(letters):
     rng = random.Random(len(letters))
