@@ -25,9 +25,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each document."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near-duplicates, and one row of each document.
+
+    Rows that share a doc_id, or have none, are told apart by their text.
+    """
+    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("doc_key").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("doc_key"))
+    return keyed.join(kept, "doc_key").dropDuplicates(["doc_key"]).select(docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

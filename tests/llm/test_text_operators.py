@@ -24,6 +24,7 @@ from bazaarlens.llm.quality_rules import judge_quality
 from bazaarlens.llm.repeated_passages import passage_digests, remove_repeated_passages
 from bazaarlens.llm.sharding import shard_documents
 from bazaarlens.llm.suffix_arrays import common_prefixes, suffix_array
+from corpus_pipeline import distinct_documents
 
 #: Columns that operators also use inside, to see that they don't clash.
 SCHEMA = "doc_id long, text string, lang string, source string, key string, shard string, component string, n string"
@@ -77,6 +78,14 @@ def test_near_duplicates(docs, texts):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def test_distinct_documents_need_no_ids_of_their_own(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 40) for _ in range(5)]
+    rows = [*zip((None, None, 1, 1, 2), texts), (1, texts[3]), (3, texts[0]), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["text"] for r in distinct_documents(spark, docs, "").collect()) == sorted(texts)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(0, i) for i in range(1, 40)] + [(7, 7), (70, None)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
