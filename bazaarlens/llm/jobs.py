@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm import language, pieces
+from bazaarlens.llm.manifest import merkle_manifest
 from bazaarlens.llm.mixing import count_tokens, mix_sources
 from bazaarlens.llm.near_duplicates import near_duplicates as link_near_duplicates
 from bazaarlens.llm.neighbours import nearest_neighbours as find_neighbours
@@ -124,3 +125,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def learned_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from heuristic labellers."""
     return classify_quality(read_documents(spark, folder))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of the documents, tried out on rows of which a seventh were altered."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    presented = {"n_chars": F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    siblings = F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), "")
+    return merkle_manifest(read_documents(spark, folder), presented).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
