@@ -22,6 +22,7 @@ from bazaarlens.llm.quality_classifier import classify_quality
 from bazaarlens.llm.quality_rules import judge_quality
 from bazaarlens.llm.repeated_passages import passage_digests, remove_repeated_passages
 from bazaarlens.llm.sharding import shard_documents
+from bazaarlens.llm.whitening import whiten
 
 #: Texts of each language that the language model learns from, about.
 LANGUAGE_SAMPLE = 1000
@@ -135,3 +136,18 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return merkle_manifest(read_documents(spark, folder), presented).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The coordinates of every embedding along the 32 directions of the largest variance, one row for each."""
+    found = whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    pairs = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "pair")
+    return found.select("vec_id", "n", "deviation", "identity_error", pairs).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        "pair.whitened",
+        "pair.explained",
+        "identity_error",
+    )

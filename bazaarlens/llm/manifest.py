@@ -164,7 +164,7 @@ def merkle_manifest(docs: DataFrame, presented: dict[str, Column] | None = None,
         leaf_hash().alias("node"),
         leaf_hash(presented).alias("presented"),
     )
-    leaf_tiers, subroots = _tiers(_numbered(leaves, span, "doc_id", "node", "presented"), span)
+    leaf_tiers, subroots = _tiers(_numbered(checkpointed(leaves), span, "doc_id", "node", "presented"), span)
     languages = _numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("of"), "node"), span, "of")
     root_tiers, root = _tiers(languages, span)
 
