@@ -22,6 +22,7 @@ from bazaarlens.llm.quality_classifier import classify_quality
 from bazaarlens.llm.quality_rules import judge_quality
 from bazaarlens.llm.repeated_passages import passage_digests, remove_repeated_passages
 from bazaarlens.llm.sharding import shard_documents
+from bazaarlens.llm.toxicity import fit_toxicity, score_toxicity
 from bazaarlens.llm.whitening import whiten
 
 #: Texts of each language that the language model learns from, about.
@@ -151,3 +152,12 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "pair.explained",
         "identity_error",
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that learned from the labels of four fifths of them."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~_held_out())))
+    held_out = F.coalesce(_held_out(), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
