@@ -27,7 +27,7 @@ from bazaarlens.operators.running import number_within_groups
 #: Levels that one task reduces by default: a superblock has up to 4096 nodes.
 SPAN = 12
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-NODE = ("tree", "at", "size", "block", "height", "node")
+NODE = ("tree", "block", "at", "height", "node")
 PATHS = "tree string, block long, path array<string>, subroot string, root string"
 
 
@@ -79,7 +79,7 @@ def _reduced(nodes: pd.DataFrame) -> pd.DataFrame:
     """The root of a superblock, as a node of the next tier."""
     first = nodes.iloc[0]
     root = _levels(nodes.sort_values("at"))[-1][0]
-    return pd.DataFrame({"tree": [first["tree"]], "at": [first["block"]], "size": [first["size"]], "node": [root]})
+    return pd.DataFrame({"tree": [first["tree"]], "at": [first["block"]], "node": [root]})
 
 
 def _inner_paths(nodes: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
@@ -112,17 +112,22 @@ def _proofs(leaves: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut(nodes: DataFrame, span: int) -> DataFrame:
-    """`nodes` with their superblock and the levels from there to its root."""
+    """`nodes` with their superblock, the size of their tree and the levels from there to the superblock's root.
+
+    The sizes come by superblock, so the nodes of a large tree are never dealt by their tree alone.
+    """
+    nodes = nodes.withColumn("block", F.shiftright("at", span))
+    blocks = checkpointed(nodes.groupBy("tree", "block").agg(F.count("*").alias("nodes")))
+    sizes = blocks.groupBy("tree").agg(F.sum("nodes").alias("size"))
     levels = F.when(F.col("size") > 1, F.length(F.bin(F.col("size") - 1))).otherwise(0)
-    return nodes.withColumn("block", F.shiftright("at", span)).withColumn("height", F.least(levels, F.lit(span)))
+    known = blocks.join(sizes, "tree").select("tree", "block", "size", F.least(levels, F.lit(span)).alias("height"))
+    return nodes.join(checkpointed(known), ["tree", "block"])
 
 
 def _numbered(rows: DataFrame, span: int, *order: str) -> DataFrame:
-    """`rows` with their place `at` in their `tree`, the tree's `size`, the superblock and its height."""
+    """`rows` with their place `at` in their `tree`, and what `_cut` adds."""
     placed = number_within_groups(rows, "tree", [F.col(x).asc_nulls_first() for x in order], order[0])
-    placed = checkpointed(placed.withColumn("at", F.col("position") - 1).drop("position", "previous"))
-    sizes = placed.groupBy("tree").agg(F.count("*").alias("size"))
-    return _cut(placed.join(sizes, "tree"), span)
+    return _cut(checkpointed(placed.withColumn("at", F.col("position") - 1).drop("position", "previous")), span)
 
 
 def _tiers(nodes: DataFrame, span: int) -> tuple[list[DataFrame], DataFrame]:
@@ -131,8 +136,7 @@ def _tiers(nodes: DataFrame, span: int) -> tuple[list[DataFrame], DataFrame]:
     while not tiers or nodes.where("size > 1").limit(1).count():
         tiers.append(nodes)
         blocks = nodes.select(*NODE).groupBy("tree", "block")
-        nodes = checkpointed(blocks.applyInPandas(_reduced, "tree string, at long, size long, node string"))
-        nodes = _cut(nodes.withColumn("size", F.shiftright(F.col("size") + (1 << span) - 1, span)), span)
+        nodes = _cut(checkpointed(blocks.applyInPandas(_reduced, "tree string, at long, node string")), span)
     return tiers, nodes.select("tree", "node")
 
 
