@@ -37,6 +37,10 @@ DEGREE = 10
 RESIDUAL = 1e-13
 #: A direction with less than this share of all variance has none.
 LEAST_SHARE = 1e-12
+#: Entries that one task multiplies at least, if the table has so many.
+TASK_ENTRIES = 1 << 19
+#: Tasks that add up what the others found: one number for each cell of the block and task.
+ADDING_TASKS = 8
 #: Entries whose place on the grid leaves this range can't be summed exactly.
 LARGEST = 2.0**53
 
@@ -85,7 +89,8 @@ def on_grid(vectors: DataFrame, grid: int = GRID) -> DataFrame:
     found = checkpointed(usable.select("vec_id", entries.alias("entries")))
     lengths = found.groupBy(F.size("entries").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    return found.where(F.size("entries") == (usual["length"] if usual else 0))
+    length, rows = usual or (0, 0)
+    return found.where(F.size("entries") == length).coalesce(1 + rows * length // TASK_ENTRIES)
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -110,7 +115,7 @@ def _summed(table: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: st
 
     cells = table.select("entries").mapInArrow(run, f"cell long, value {kind}")
     exact = F.col("value").cast("decimal(38,0)") if kind == "long" else F.col("value")
-    return [r["value"] for r in cells.groupBy("cell").agg(F.sum(exact).alias("value")).orderBy("cell").collect()]
+    return [value for _, value in sorted(cells.groupBy("cell").agg(F.sum(exact)).coalesce(ADDING_TASKS).collect())]
 
 
 def _centre(table: DataFrame) -> Centre:
