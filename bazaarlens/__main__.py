@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m bazaarlens <job> <tables-folder> [--out PATH] [--format parquet|csv]
-                         [--master local[8]] [--shuffle-partitions N]
+                         [--set NAME=VALUE ...] [--master local[8]] [--shuffle-partitions N]
 
 Without ``--out`` the first rows are printed; with it the result is
 written as Parquet or CSV with a header, replacing earlier output there.
+``--set`` gives a parameter of the job, for example ``--set as_of=2023-12-31`` or
+``--set target=/data/warehouse`` for the folder of a job that writes tables.
 ``python -m bazaarlens --list`` prints the job names.
 """
 
@@ -27,16 +29,21 @@ def _summary(doc: str | None) -> str:
 
 
 def job_purpose(name: str) -> str:
-    """The summary of the report a job runs (or of the job itself)."""
-    from bazaarlens.plans import approx, audits, customers, learning, orders, sales
-
-    for module in (sales, customers, orders, audits, approx, learning):
-        fn = getattr(module, name, None)
-        if callable(fn) and fn.__doc__:
-            return _summary(fn.__doc__)
+    """The summary of what a job returns."""
     return _summary(getattr(jobs, name).__doc__)
 
 
+def _parameter(text: str) -> tuple[str, str | int | float]:
+    """``name=value`` as a name and a number, if it is one, or text."""
+    name, _, value = text.partition("=")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
+
+
 def job_names() -> list[str]:
     return sorted(
         name
@@ -52,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--master", help="Spark master, for example local[8]; default: the launcher's")
     parser.add_argument("--shuffle-partitions", type=int)
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
@@ -66,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in names or not args.tables:
         parser.error(f"give a job ({', '.join(names[:5])}, ...) and the tables folder")
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = getattr(jobs, args.job)(spark, args.tables, **dict(args.set))
     if args.out:
         write_table(result, args.out, args.format)
         print(f"wrote {args.job} to {args.out}")

@@ -3,231 +3,151 @@ tables (``<path>/<table>.parquet``) and returns the report DataFrame.
 
 These are the entry points a scheduler or a notebook calls; the report
 logic itself lives in :mod:`bazaarlens.plans` and works on any
-DataFrames, which is how the tests drive it.  Jobs that write tables put
-them in a fresh folder below the session's ``spark.checkpoint.dir``, the
-shared folder every executor can reach.
+DataFrames, which is how the tests drive it.  The parameters of a report
+(``as_of``, ``n`` and the like) can be given by name.  If the folder is a
+warehouse that ``warehouse_build`` made, reports read its stored lines of
+delivered orders.
+
+Jobs that write tables put them where ``target`` says.  Without it they use
+a fresh folder below the session's ``spark.checkpoint.dir``, the shared
+folder every executor can reach.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.config import job_folder
 from bazaarlens.plans import approx, audits, customers, learning, orders, sales
-from bazaarlens.sources import export, loads, open_shop, table_path, views
-
-
-def business_kpis(spark: SparkSession, path: str) -> DataFrame:
-    return sales.business_kpis(open_shop(spark, path))
-
-
-def monthly_trend(spark: SparkSession, path: str) -> DataFrame:
-    return sales.monthly_trend(open_shop(spark, path))
-
-
-def status_mix(spark: SparkSession, path: str) -> DataFrame:
-    return sales.status_mix(open_shop(spark, path))
-
-
-def category_performance(spark: SparkSession, path: str) -> DataFrame:
-    return sales.category_performance(open_shop(spark, path))
-
-
-def top_products(spark: SparkSession, path: str) -> DataFrame:
-    return sales.top_products(open_shop(spark, path))
-
-
-def discount_impact(spark: SparkSession, path: str) -> DataFrame:
-    return sales.discount_impact(open_shop(spark, path))
-
-
-def rfm_customers(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rfm_customers(open_shop(spark, path))
-
-
-def rfm_segments(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rfm_segments(open_shop(spark, path))
-
-
-def new_vs_returning(spark: SparkSession, path: str) -> DataFrame:
-    return customers.new_vs_returning(open_shop(spark, path))
-
-
-def city_performance(spark: SparkSession, path: str) -> DataFrame:
-    return sales.city_performance(open_shop(spark, path))
-
-
-def channel_performance(spark: SparkSession, path: str) -> DataFrame:
-    return sales.channel_performance(open_shop(spark, path))
-
-
-def payment_mix_by_city(spark: SparkSession, path: str) -> DataFrame:
-    return sales.payment_mix_by_city(open_shop(spark, path))
-
-
-def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
-    return customers.cohort_retention(open_shop(spark, path))
-
-
-def category_revenue_share(spark: SparkSession, path: str) -> DataFrame:
-    return sales.category_revenue_share(open_shop(spark, path))
-
-
-def returns_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return sales.returns_by_category(open_shop(spark, path))
-
-
-def quarterly_revenue_share(spark: SparkSession, path: str) -> DataFrame:
-    return sales.quarterly_revenue_share(open_shop(spark, path))
-
-
-def segment_concentration(spark: SparkSession, path: str) -> DataFrame:
-    return customers.segment_concentration(open_shop(spark, path))
-
-
-def city_ranking(spark: SparkSession, path: str) -> DataFrame:
-    return sales.city_ranking(open_shop(spark, path))
-
-
-def payment_mix_by_tier(spark: SparkSession, path: str) -> DataFrame:
-    return sales.payment_mix_by_tier(open_shop(spark, path))
-
-
-def revenue_cube(spark: SparkSession, path: str) -> DataFrame:
-    return sales.revenue_cube(open_shop(spark, path))
-
-
-def month_over_month_growth(spark: SparkSession, path: str) -> DataFrame:
-    return sales.month_over_month_growth(open_shop(spark, path))
-
-
-def top_products_per_category(spark: SparkSession, path: str) -> DataFrame:
-    return sales.top_products_per_category(open_shop(spark, path))
-
-
-def product_return_rates(spark: SparkSession, path: str) -> DataFrame:
-    return sales.product_return_rates(open_shop(spark, path))
-
-
-def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
-    return sales.basket_size_distribution(open_shop(spark, path))
-
-
-def payment_method_trend(spark: SparkSession, path: str) -> DataFrame:
-    return sales.payment_method_trend(open_shop(spark, path))
-
-
-def order_value_distribution(spark: SparkSession, path: str) -> DataFrame:
-    return sales.order_value_distribution(open_shop(spark, path))
-
-
-def status_rates_by_channel_month(spark: SparkSession, path: str) -> DataFrame:
-    return sales.status_rates_by_channel_month(open_shop(spark, path))
-
-
-def discount_band_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return sales.discount_band_by_category(open_shop(spark, path))
-
-
-def loss_making_products(spark: SparkSession, path: str) -> DataFrame:
-    return sales.loss_making_products(open_shop(spark, path))
-
-
-def price_realisation(spark: SparkSession, path: str) -> DataFrame:
-    return sales.price_realisation(open_shop(spark, path))
-
-
-def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return sales.daily_revenue(open_shop(spark, path))
-
-
-def abc_product_classes(spark: SparkSession, path: str) -> DataFrame:
-    return sales.abc_product_classes(open_shop(spark, path))
-
-
-def cohort_revenue_retention(spark: SparkSession, path: str) -> DataFrame:
-    return customers.cohort_revenue_retention(open_shop(spark, path))
-
-
-def customer_order_sequence(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_order_sequence(open_shop(spark, path))
-
-
-def customer_360(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_360(open_shop(spark, path))
-
-
-def repeat_purchase_interval(spark: SparkSession, path: str) -> DataFrame:
-    return customers.repeat_purchase_interval(open_shop(spark, path))
-
-
-def rfm_segment_migration(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rfm_segment_migration(open_shop(spark, path))
-
-
-def demographic_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return customers.demographic_revenue(open_shop(spark, path))
-
-
-def new_customers_by_city_month(spark: SparkSession, path: str) -> DataFrame:
-    return customers.new_customers_by_city_month(open_shop(spark, path))
-
-
-def churn_risk_flags(spark: SparkSession, path: str) -> DataFrame:
-    return customers.churn_risk_flags(open_shop(spark, path))
-
-
-def registration_to_first_order(spark: SparkSession, path: str) -> DataFrame:
-    return customers.registration_to_first_order(open_shop(spark, path))
-
-
-def dormant_registrations(spark: SparkSession, path: str) -> DataFrame:
-    return customers.dormant_registrations(open_shop(spark, path))
-
-
-def cross_city_orders(spark: SparkSession, path: str) -> DataFrame:
-    return customers.cross_city_orders(open_shop(spark, path))
-
-
-def pareto_customer_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return customers.pareto_customer_revenue(open_shop(spark, path))
-
-
-def _load(spark: SparkSession, path: str, name: str) -> DataFrame:
-    target = f"{job_folder(spark, 'load_' + name)}/{name}"
+from bazaarlens.sources import export, labels, loads, open_shop, table_path, views, warehouse
+from bazaarlens.sources.tables import read_delivered_order_lines
+
+
+def _report(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The report ``plan`` as a job over the tables in a folder."""
+
+    @wraps(plan)
+    def run(spark: SparkSession, path: str, **parameters) -> DataFrame:
+        return plan(open_shop(spark, path), **parameters)
+
+    run.__module__ = __name__
+    return run
+
+
+business_kpis = _report(sales.business_kpis)
+monthly_trend = _report(sales.monthly_trend)
+status_mix = _report(sales.status_mix)
+category_performance = _report(sales.category_performance)
+top_products = _report(sales.top_products)
+discount_impact = _report(sales.discount_impact)
+city_performance = _report(sales.city_performance)
+channel_performance = _report(sales.channel_performance)
+payment_mix_by_city = _report(sales.payment_mix_by_city)
+category_revenue_share = _report(sales.category_revenue_share)
+returns_by_category = _report(sales.returns_by_category)
+quarterly_revenue_share = _report(sales.quarterly_revenue_share)
+city_ranking = _report(sales.city_ranking)
+payment_mix_by_tier = _report(sales.payment_mix_by_tier)
+revenue_cube = _report(sales.revenue_cube)
+month_over_month_growth = _report(sales.month_over_month_growth)
+top_products_per_category = _report(sales.top_products_per_category)
+product_return_rates = _report(sales.product_return_rates)
+basket_size_distribution = _report(sales.basket_size_distribution)
+payment_method_trend = _report(sales.payment_method_trend)
+order_value_distribution = _report(sales.order_value_distribution)
+status_rates_by_channel_month = _report(sales.status_rates_by_channel_month)
+discount_band_by_category = _report(sales.discount_band_by_category)
+loss_making_products = _report(sales.loss_making_products)
+price_realisation = _report(sales.price_realisation)
+daily_revenue = _report(sales.daily_revenue)
+abc_product_classes = _report(sales.abc_product_classes)
+revenue_change_drivers = _report(sales.revenue_change_drivers)
+
+rfm_customers = _report(customers.rfm_customers)
+rfm_segments = _report(customers.rfm_segments)
+new_vs_returning = _report(customers.new_vs_returning)
+cohort_retention = _report(customers.cohort_retention)
+segment_concentration = _report(customers.segment_concentration)
+cohort_revenue_retention = _report(customers.cohort_revenue_retention)
+customer_order_sequence = _report(customers.customer_order_sequence)
+customer_360 = _report(customers.customer_360)
+repeat_purchase_interval = _report(customers.repeat_purchase_interval)
+rfm_segment_migration = _report(customers.rfm_segment_migration)
+demographic_revenue = _report(customers.demographic_revenue)
+new_customers_by_city_month = _report(customers.new_customers_by_city_month)
+churn_risk_flags = _report(customers.churn_risk_flags)
+registration_to_first_order = _report(customers.registration_to_first_order)
+dormant_registrations = _report(customers.dormant_registrations)
+cross_city_orders = _report(customers.cross_city_orders)
+pareto_customer_revenue = _report(customers.pareto_customer_revenue)
+weekly_cohort_retention = _report(customers.weekly_cohort_retention)
+channel_mix_by_segment = _report(customers.channel_mix_by_segment)
+
+order_fulfilment_lead_time = _report(orders.order_fulfilment_lead_time)
+late_arrival_audit = _report(orders.late_arrival_audit)
+revenue_restatement = _report(orders.revenue_restatement)
+
+data_quality_audit = _report(audits.data_quality_audit)
+referential_integrity_audit = _report(audits.referential_integrity_audit)
+line_arithmetic_check = _report(audits.line_arithmetic_check)
+category_mismatch_audit = _report(audits.category_mismatch_audit)
+
+approx_monthly_buyers = _report(approx.approx_monthly_buyers)
+approx_order_value_percentiles = _report(approx.approx_order_value_percentiles)
+approx_quintile_rfm = _report(approx.approx_quintile_rfm)
+approx_top_products = _report(approx.approx_top_products)
+
+rfm_kmeans_clusters = _report(learning.rfm_kmeans_clusters)
+churn_propensity_model = _report(learning.churn_propensity_model)
+category_demand_forecast = _report(learning.category_demand_forecast)
+segment_transition_steady_state = _report(learning.segment_transition_steady_state)
+segment_transitions = _report(learning.segment_transitions)
+customer_lifetime_value_forecast = _report(learning.customer_lifetime_value_forecast)
+
+
+def _load(spark: SparkSession, path: str, name: str, target: str | None) -> DataFrame:
+    target = target or f"{job_folder(spark, 'load_' + name)}/{name}"
     return loads.load_table(spark, table_path(path, name), name, target)
 
 
-def load_customers(spark: SparkSession, path: str) -> DataFrame:
+def load_customers(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load the customer extract, checked and deduplicated, into a table."""
-    return _load(spark, path, "customers")
+    return _load(spark, path, "customers", target)
 
 
-def load_products(spark: SparkSession, path: str) -> DataFrame:
+def load_products(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load the product catalogue, checked and deduplicated, into a table."""
-    return _load(spark, path, "products")
+    return _load(spark, path, "products", target)
 
 
-def load_order_headers(spark: SparkSession, path: str) -> DataFrame:
+def load_order_headers(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load the order headers, checked and deduplicated, into a table."""
-    return _load(spark, path, "order_headers")
+    return _load(spark, path, "order_headers", target)
 
 
-def load_order_items(spark: SparkSession, path: str) -> DataFrame:
+def load_order_items(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load the order lines, checked and deduplicated, into a table."""
-    return _load(spark, path, "order_items")
+    return _load(spark, path, "order_items", target)
 
 
-def delivered_order_lines(spark: SparkSession, path: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Build or replace the warehouse in the folder ``target``: loaded tables, current orders and delivered lines."""
+    return warehouse.build_warehouse(spark, path, target or job_folder(spark, "warehouse"))
+
+
+def delivered_order_lines(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write the delivered order-line fact table, partitioned by order date."""
-    target = f"{job_folder(spark, 'delivered_order_lines')}/delivered_order_lines"
+    target = target or f"{job_folder(spark, 'delivered_order_lines')}/delivered_order_lines"
     orders.write_delivered_order_lines(open_shop(spark, path), target)
-    return orders.read_delivered_order_lines(spark, target)
+    return read_delivered_order_lines(spark, target)
 
 
-def order_status_merge(spark: SparkSession, path: str) -> DataFrame:
+def order_status_merge(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write the orders with their latest status, and the changes for unknown orders."""
-    folder = job_folder(spark, "order_status_merge")
+    folder = target or job_folder(spark, "order_status_merge")
     t = open_shop(spark, path)
     merged, quarantine = orders.merge_order_status(t.order_headers, t.order_updates)
     loads.write_table(merged, f"{folder}/orders")
@@ -235,12 +155,16 @@ def order_status_merge(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/orders")
 
 
-def order_fulfilment_lead_time(spark: SparkSession, path: str) -> DataFrame:
-    return orders.order_fulfilment_lead_time(open_shop(spark, path))
+def order_status_history(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write every status each order has held, with the time it was valid."""
+    target = target or f"{job_folder(spark, 'order_status_history')}/order_status_history"
+    loads.write_table(orders.order_status_history(open_shop(spark, path)), target)
+    return spark.read.parquet(target)
 
 
-def late_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
-    return orders.late_arrival_audit(open_shop(spark, path))
+def label_standardisation(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the tables with one spelling for each label, and list every spelling found."""
+    return labels.standardise_labels(open_shop(spark, path), target or job_folder(spark, "label_standardisation"))
 
 
 def register_shop_views(spark: SparkSession, path: str) -> DataFrame:
@@ -248,76 +172,11 @@ def register_shop_views(spark: SparkSession, path: str) -> DataFrame:
     return views.register_shop_views(open_shop(spark, path))
 
 
-def report_pack_export(spark: SparkSession, path: str) -> DataFrame:
+def report_pack_export(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write the thirteen standard reports, one table each."""
-    output = job_folder(spark, "report_pack_export")
-    return export.export_reports(open_shop(spark, path), output)
-
-
-def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
-    return audits.data_quality_audit(open_shop(spark, path))
-
-
-def referential_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
-    return audits.referential_integrity_audit(open_shop(spark, path))
-
-
-def line_arithmetic_check(spark: SparkSession, path: str) -> DataFrame:
-    return audits.line_arithmetic_check(open_shop(spark, path))
-
-
-def category_mismatch_audit(spark: SparkSession, path: str) -> DataFrame:
-    return audits.category_mismatch_audit(open_shop(spark, path))
-
-
-def approx_monthly_buyers(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_monthly_buyers(open_shop(spark, path))
-
-
-def approx_order_value_percentiles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_order_value_percentiles(open_shop(spark, path))
-
-
-def approx_quintile_rfm(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_quintile_rfm(open_shop(spark, path))
-
-
-def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_top_products(open_shop(spark, path))
-
-
-def rfm_kmeans_clusters(spark: SparkSession, path: str) -> DataFrame:
-    return learning.rfm_kmeans_clusters(open_shop(spark, path))
-
-
-def churn_propensity_model(spark: SparkSession, path: str) -> DataFrame:
-    return learning.churn_propensity_model(open_shop(spark, path))
-
-
-def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return learning.category_demand_forecast(open_shop(spark, path))
-
-
-def segment_transition_steady_state(spark: SparkSession, path: str) -> DataFrame:
-    return learning.segment_transition_steady_state(open_shop(spark, path))
-
-
-def segment_transitions(spark: SparkSession, path: str) -> DataFrame:
-    return learning.segment_transitions(open_shop(spark, path))
+    return export.export_reports(open_shop(spark, path), target or job_folder(spark, "report_pack_export"))
 
 
 def clean_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """Distinct order lines whose stored totals pass every arithmetic check."""
     return audits.clean_lines(open_shop(spark, path).order_items)
-
-
-def customer_lifetime_value_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return learning.customer_lifetime_value_forecast(open_shop(spark, path))
-
-
-def weekly_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
-    return customers.weekly_cohort_retention(open_shop(spark, path))
-
-
-def channel_mix_by_segment(spark: SparkSession, path: str) -> DataFrame:
-    return customers.channel_mix_by_segment(open_shop(spark, path))

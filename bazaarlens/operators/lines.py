@@ -182,6 +182,12 @@ def shop_order_grain(
         and set(wanted) <= set(base.columns)
     ):
         return base.select(*dict.fromkeys(wanted))
+    facts = getattr(t, "fact_lines", None)
+    read = {*header_columns, *extra_columns, *(k for k in line_keys if isinstance(k, str))}
+    read |= {column for m in measures for column in _MEASURE_INPUTS[m]}
+    if facts is not None and status == model.DELIVERED and read <= set(facts.columns):
+        lines = facts if line_filter is None else facts.where(line_filter)
+        return lines.groupBy("order_id", *header_columns, *line_keys).agg(*line_measures(measures))
     return delivered_order_grain(
         t.order_headers,
         t.order_items,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from bazaarlens import model
 from bazaarlens.functions import (
     as_double,
+    date_literal,
     discount_band,
     exact_ratio,
     month_of,
@@ -30,6 +31,7 @@ from bazaarlens.functions import (
 )
 from bazaarlens.operators import (
     delivered_headers,
+    distinct_lines,
     shop_order_grain,
     headers,
     order_grain,
@@ -630,3 +632,59 @@ def abc_product_classes(t: ShopTables) -> DataFrame:
         "abc_class",
         F.when(F.col("share_before") < 0.80, "A").when(F.col("share_before") < 0.95, "B").otherwise("C"),
     )
+
+
+def revenue_change_drivers(
+    t: ShopTables,
+    base_from: str = "2023-07-01",
+    base_to: str = "2023-09-30",
+    new_from: str = "2023-10-01",
+    new_to: str = "2023-12-31",
+) -> DataFrame:
+    """Why each line category's delivered revenue changed from one period to another.
+
+    Per product sold in both periods, with q units, list price u and achieved
+    price a per unit: volume_effect (q1 - q0) * a0, price_effect q1 * (u1 - u0)
+    and discount_effect q1 * ((a1 - u1) - (a0 - u0)).  A product sold in one
+    period only adds its revenue to range_effect, negative if it has gone.  The
+    effects of a category add up to its change in revenue before they are
+    rounded to 2 places.  Only lines with a price, a total and a positive
+    quantity count; both ends of a period (order_date) are included.
+
+    Lines are summed per order first, then per product, so neither a huge
+    order nor a best-seller meets in one task.
+    """
+    priced = F.col("unit_price").isNotNull() & F.col("line_total").isNotNull() & (F.col("quantity") > 0)
+    lines = distinct_lines(t.order_items.where(priced), ["category", "product_id", "quantity", "unit_price", "line_total"])
+    per_order = lines.groupBy("order_id", "category", "product_id").agg(
+        F.sum("quantity").alias("q"), F.sum(F.col("unit_price") * F.col("quantity")).alias("u"), F.sum("line_total").alias("a")
+    )
+    in_base = F.col("order_date").between(date_literal(base_from), date_literal(base_to))
+    in_new = F.col("order_date").between(date_literal(new_from), date_literal(new_to))
+    orders = delivered_headers(t.order_headers.where(in_base | in_new), ["order_date"])
+    sums = [
+        F.coalesce(F.sum(F.when(period, F.col(x))), F.lit(0)).cast("decimal(24,2)").alias(f"{x}{i}")
+        for i, period in enumerate([in_base, in_new])
+        for x in "qua"
+    ]
+    q0, u0, a0, q1, u1, a1 = (F.col(x) for x in ("q0", "u0", "a0", "q1", "u1", "a1"))
+    # What q1 units would have brought at the prices of the base period, to 12 places or more.
+    at_base = lambda amount: (amount * q1).cast("decimal(26,2)") / F.when(q0 > 0, q0).cast("decimal(11,0)")
+    both = (q0 > 0) & (q1 > 0)
+    effects = {
+        "volume_effect": F.when(both, at_base(a0) - a0),
+        "price_effect": F.when(both, u1 - at_base(u0)),
+        "discount_effect": F.when(both, (a1 - u1) - at_base(a0 - u0)),
+        "range_effect": F.when(~both, a1 - a0),
+    }
+    products = per_order.join(orders, "order_id").groupBy("category", "product_id").agg(*sums)
+    products = products.select("category", "a0", "a1", *[F.coalesce(e, F.lit(0)).alias(name) for name, e in effects.items()])
+    return (
+        products.groupBy("category")
+        .agg(
+            round_half_up(F.sum("a0"), 2).alias("base_revenue"),
+            round_half_up(F.sum("a1"), 2).alias("new_revenue"),
+            *[round_half_up(F.sum(name), 2).alias(name) for name in effects],
+        )
+        .orderBy("category")
+    )

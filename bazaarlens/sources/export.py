@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from bazaarlens.config import checkpointed
-from bazaarlens.operators.lines import LINE_MEASURES, delivered_order_grain
+from bazaarlens.operators.lines import LINE_MEASURES, shop_order_grain
 from bazaarlens.plans import customers, sales
 from bazaarlens.sources.loads import write_table
 from bazaarlens.sources.tables import ShopTables
@@ -71,9 +71,7 @@ def export_reports(
     written = []
     shared = t
     if ORDER_GRAIN_REPORTS.intersection(chosen):
-        base = delivered_order_grain(
-            t.order_headers, t.order_items, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES)
-        )
+        base = shop_order_grain(t, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES))
         shared = t.with_order_grain_base(checkpointed(base))
     for name in chosen:
         df = STANDARD_REPORTS[name](shared)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.sources.tables import read_table
+from bazaarlens.sources.tables import check_every_file, read_table
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -45,8 +45,10 @@ def load_table(
     """Load table ``name`` from ``source`` into Parquet at ``target``.
 
     Returns the written table.  Raises SchemaMismatch, writing nothing,
-    when a declared column is missing or has another type.
+    when a declared column is missing or has another type in any file.
     """
+    if source_format == "parquet":
+        check_every_file(spark, source, name)
     df = read_table(spark, source, name, source_format)
     write_table(dedupe_rows(df), target)
     return read_table(spark, target, name)

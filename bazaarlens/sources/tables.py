@@ -8,9 +8,14 @@ schema, which must match, and CSV is read with the declared schema and
 
 from __future__ import annotations
 
-from functools import cached_property
+import secrets
+from functools import cached_property, reduce
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarlens import model
@@ -37,6 +42,48 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str = "table") ->
     return df.select(*[f.name for f in declared.fields])
 
 
+def _stand_in(kind: T.DataType) -> str:
+    """SQL for a random value of type `kind` beyond all that a shop would store."""
+    number = secrets.randbelow(10**9)
+    if isinstance(kind, T.StringType):
+        return f"'\U0010ffff{number}'"
+    if isinstance(kind, T.DateType):
+        return f"DATE_ADD(DATE'0001-01-01', {number % 300_000})"
+    if isinstance(kind, T.TimestampType):
+        return f"TIMESTAMP_MICROS({-62_000_000_000_000_000 + number})"
+    largest = {T.DecimalType: 10 ** (getattr(kind, "precision", 0) - getattr(kind, "scale", 0)), T.IntegerType: 2**31}
+    return f"CAST({number % 1000 + 1 - largest.get(type(kind), 2**63)} AS {kind.simpleString()})"
+
+
+def check_every_file(spark: SparkSession, path: str, name: str) -> None:
+    """Raise SchemaMismatch if any Parquet file of table ``name`` at ``path`` lacks a declared column or has another type for it.
+
+    Spark fills a column that a file lacks with nulls, which look like real
+    ones.  So each declared column gets a random value to be filled in
+    instead, and any row that holds one comes from such a file.  The values
+    lie outside the range of real ones, so the statistics in the footers rule
+    out sound files without reading their rows.  Tasks do all of the
+    reading, on any storage that Spark can open.  Files without rows pass.
+    """
+    declared, _ = model.TABLES[name]
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{name}: its files disagree on the type of a column") from error
+        raise
+    check_schema(merged, declared, name)
+    values = {f.name: _stand_in(f.dataType) for f in declared.fields}
+    filled = T.StructType(
+        [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": values[f.name]}) for f in declared.fields]
+    )
+    absent = {column: F.col(column) == F.expr(value) for column, value in values.items()}
+    found = spark.read.schema(filled).parquet(path).where(reduce(or_, absent.values()))
+    row = found.select(*[F.coalesce(is_absent, F.lit(False)).alias(column) for column, is_absent in absent.items()]).first()
+    if row:
+        raise SchemaMismatch(f"{name}: a file lacks column {', '.join(c for c in values if row[c])}")
+
+
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
@@ -89,6 +136,53 @@ def read_table(
     return check_schema(df, schema, name)
 
 
+# Columns of the stored lines of delivered orders: the line and its order's attributes.
+FACT_TABLE = "delivered_order_lines"
+FACT_COLUMNS = [
+    "item_id",
+    "order_id",
+    "customer_id",
+    "order_date",
+    "channel",
+    "city",
+    "payment_method",
+    "product_id",
+    "category",
+    "quantity",
+    "discount_pct",
+    "line_total",
+    "profit",
+]
+_SOURCE_TYPES = {
+    f.name: f.dataType for f in [*model.ORDER_ITEMS_SCHEMA.fields, *model.ORDER_HEADERS_SCHEMA.fields]
+}
+FACT_SCHEMA = T.StructType([T.StructField(c, _SOURCE_TYPES[c]) for c in FACT_COLUMNS])
+
+
+def read_delivered_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The stored lines of delivered orders, partitioned by order date."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
+# A warehouse names the folder with its current tables, relative to its own (so empty for its own), in this file.
+LIVE_FILE = "current_tables.txt"
+
+
+def live_folder(spark: SparkSession, warehouse: str) -> str | None:
+    """The folder that holds the current tables of ``warehouse``; None if it is no warehouse."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{warehouse.rstrip('/')}/{LIVE_FILE}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        part = bytes(stream.readAllBytes()).decode().strip()
+    finally:
+        stream.close()
+    return "/".join([warehouse.rstrip("/"), *filter(None, [part])])
+
+
 class ShopTables:
     """The shop tables under one folder, as raw (not yet deduplicated) DataFrames.
 
@@ -113,6 +207,7 @@ class ShopTables:
         for name, df in frames.items():
             self.__dict__[name] = df
         self.order_grain_base: DataFrame | None = None
+        self.fact_lines: DataFrame | None = None
 
     def with_order_grain_base(self, base: DataFrame) -> "ShopTables":
         """A copy of these tables that serves order-grain totals from ``base``.
@@ -127,6 +222,14 @@ class ShopTables:
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
         other.order_grain_base = base
+        other.fact_lines = self.fact_lines
+        return other
+
+    def with_fact_lines(self, fact_lines: DataFrame) -> "ShopTables":
+        """A copy of these tables whose reports read ``fact_lines``, the stored
+        lines of delivered orders, instead of joining headers and lines."""
+        other = self.with_order_grain_base(self.order_grain_base)
+        other.fact_lines = fact_lines
         return other
 
     def _load(self, name: str) -> DataFrame:
@@ -160,5 +263,12 @@ class ShopTables:
 
 
 def open_shop(spark: SparkSession, base: str, fmt: str = "parquet") -> ShopTables:
-    """The shop tables stored as ``<base>/<table>.<fmt>``."""
-    return ShopTables(spark, base, fmt)
+    """The shop tables stored as ``<base>/<table>.<fmt>``.
+
+    If ``base`` is a warehouse (see :mod:`bazaarlens.sources.warehouse`), the
+    reports also read its stored lines of delivered orders.
+    """
+    live = live_folder(spark, base) if fmt == "parquet" else None
+    if live is None:
+        return ShopTables(spark, base, fmt)
+    return ShopTables(spark, live).with_fact_lines(read_delivered_order_lines(spark, table_path(live, FACT_TABLE)))

@@ -138,11 +138,8 @@ def test_reports_read_a_shared_order_grain_table_unchanged(spark, folder, name):
 
 
 def test_fact_table_is_partitioned_by_order_date(spark, folder, scratch):
-    from bazaarlens.plans.orders import (
-        delivered_order_lines,
-        read_delivered_order_lines,
-        write_delivered_order_lines,
-    )
+    from bazaarlens.plans.orders import delivered_order_lines, write_delivered_order_lines
+    from bazaarlens.sources.tables import read_delivered_order_lines
 
     t = open_shop(spark, folder)
     target = os.path.join(scratch, "facts")
