@@ -45,13 +45,22 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def complete_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers of the folders ``<folder>/<name>=<number>`` that were written to the end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    marks = hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [int(mark.getPath().getParent().getName().split("=")[1]) for mark in fs.globStatus(marks) or []]
+
+
 def read_batches(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
     before: int | None = None,
+    after: int | None = None,
 ) -> DataFrame:
-    """Rows written by earlier batches (all, or those with id < ``before``).
+    """Rows written by earlier batches (all, or those with ids below ``before`` and above ``after``).
 
     Returns an empty frame with ``schema`` when nothing has been written.
     """
@@ -61,6 +70,8 @@ def read_batches(
     df = spark.read.schema(with_batch).parquet(folder)
     if before is not None:
         df = df.where(F.col("batch") < F.lit(before))
+    if after is not None:
+        df = df.where(F.col("batch") > F.lit(after))
     return df.select(*schema.names)
 
 

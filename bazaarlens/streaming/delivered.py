@@ -39,6 +39,9 @@ from bazaarlens.streaming.common import (
     use_disk_state_store,
 )
 
+# Tasks that the lines of one order are dealt over.
+SALTS = 8
+
 MATCHED_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -58,19 +61,25 @@ def delivered_line_stream(
     line_landing: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Each distinct line of a delivered order, once, as its pair completes."""
+    """Each distinct line of a delivered order, once, as its pair completes.
+
+    The lines of an order are dealt over SALTS tasks, each of which keeps a
+    copy of the order's header, so a huge order is no single task's work.
+    """
     heads = (
         file_stream(spark, header_landing, model.ORDER_HEADERS_SCHEMA, max_files_per_trigger)
         .where(F.col("status") == F.lit(model.DELIVERED))
         .select("order_id", "customer_id", "order_date")
         .dropDuplicates(["order_id"])
+        .withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
     )
     lines = (
         file_stream(spark, line_landing, model.ORDER_ITEMS_SCHEMA, max_files_per_trigger)
         .select("item_id", "order_id", "quantity", "line_total", "profit")
         .dropDuplicates(["item_id"])
+        .withColumn("salt", F.pmod(F.hash("item_id"), F.lit(SALTS)))
     )
-    return lines.join(heads, "order_id").select(*MATCHED_SCHEMA.names)
+    return lines.join(heads, ["order_id", "salt"]).select(*MATCHED_SCHEMA.names)
 
 
 def key_totals(matched: DataFrame, key: Column) -> DataFrame:

@@ -1,69 +1,61 @@
 """Streaming upsert of the order status change feed.
 
 The current status of an order is the change with the greatest
-(updated_at, update_id).  Taking that maximum is idempotent and does not
-depend on arrival order, so each micro-batch folds its changes into the
-stored "latest change" table with ``max`` and a replayed or re-sent change
-leaves the table as it was.  A change that arrives late but has an
-earlier updated_at never wins over a later one.
-
-The latest-change table is split into buckets of consecutive order ids
-and each batch rewrites only the buckets it touches (dynamic partition
-overwrite).  Changes mostly concern recent orders, so when order ids
-grow over time a batch rewrites the newest buckets, not the whole table;
-the result does not depend on how ids are assigned.
-Changes that name no known order go to a quarantine table.
+(updated_at, update_id).  That maximum doesn't depend on the order of
+arrival, and taking it twice changes nothing.  So each micro-batch only
+appends its changes to a log, in a partition of its own that a replay
+rewrites, and readers take the maximum.  A batch costs its own rows and
+never touches what is stored.
+
+When enough batches have gathered, the log is folded into a new version that
+keeps what can still matter: each known order's latest change, and all
+changes of unknown orders.  A version counts once it is complete, and the
+batches it covers stay where they are, so a stop at any point loses nothing.
+Versions before the latest, and batches up to its number, are no longer read;
+whoever runs the stream may remove them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaarlens import model
-from bazaarlens.config import checkpointed
 from bazaarlens.operators import distinct_by_key
-from bazaarlens.streaming.common import file_stream, path_exists, run_available, write_batch
-
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("update_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("bucket", T.LongType()),
-    ]
-)
-
-
-def _bucket(ids_per_bucket: int):
-    return F.floor(F.col("order_id") / F.lit(ids_per_bucket)).cast("long")
-
-
-def read_latest(spark: SparkSession, folder: str) -> DataFrame:
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(folder)
-
-
-def current_orders(order_headers: DataFrame, latest: DataFrame) -> DataFrame:
-    """Distinct headers with the status of their latest change applied."""
-    heads = distinct_by_key(order_headers.select(*model.ORDER_HEADERS_SCHEMA.names), "order_id")
-    changes = latest.select(
-        "order_id", F.col("status").alias("new_status"), F.col("updated_at").alias("status_updated_at")
-    )
-    return heads.join(changes, "order_id", "left").select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        F.coalesce("new_status", "status").alias("status"),
-        "payment_method",
-        "channel",
-        "city",
-        "ingested_at",
-        "status_updated_at",
+from bazaarlens.plans.orders import merge_order_status
+from bazaarlens.sources.loads import write_table
+from bazaarlens.streaming.common import complete_parts, file_stream, path_exists, read_batches, run_available, write_batch
+
+# Batches that are read one by one before they are folded into a version.
+FOLD_AFTER = 64
+
+
+def read_changes(spark: SparkSession, workdir: str) -> DataFrame:
+    """All changes that can still matter: the latest version and the batches after it."""
+    version = max(complete_parts(spark, f"{workdir}/versions", "upto"), default=None)
+    later = read_batches(spark, f"{workdir}/changes", model.ORDER_UPDATES_SCHEMA, after=version)
+    if version is None:
+        return later
+    return spark.read.schema(model.ORDER_UPDATES_SCHEMA).parquet(f"{workdir}/versions/upto={version}").unionAll(later)
+
+
+def fold_changes(spark: SparkSession, order_headers: DataFrame, workdir: str, least_batches: int = FOLD_AFTER) -> None:
+    """Write a new version of the log if ``least_batches`` or more have gathered since the last one."""
+    folded = max(complete_parts(spark, f"{workdir}/versions", "upto"), default=-1)
+    batches = [b for b in complete_parts(spark, f"{workdir}/changes", "batch") if b > folded]
+    if len(batches) < max(1, least_batches):
+        return
+    changes = distinct_by_key(read_changes(spark, workdir), "update_id")
+    known = order_headers.select("order_id").distinct()
+    order = F.struct("updated_at", "update_id", "status", "ingested_at")
+    latest = (
+        changes.where(F.col("status").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(order).alias("latest"))
+        .select("latest.update_id", "order_id", "latest.status", "latest.updated_at", "latest.ingested_at")
     )
+    kept = latest.join(known, "order_id", "left_semi").unionByName(changes.join(known, "order_id", "left_anti"))
+    write_table(kept.select(*model.ORDER_UPDATES_SCHEMA.names), f"{workdir}/versions/upto={max(batches)}")
 
 
 def upsert_status_stream(
@@ -71,35 +63,18 @@ def upsert_status_stream(
     order_headers: DataFrame,
     update_landing: str,
     workdir: str,
-    ids_per_bucket: int = 1 << 20,
+    fold_after: int = FOLD_AFTER,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Apply every landed change file to the latest-change table in
-    ``workdir`` and return the current order table."""
-    latest_path = f"{workdir}/latest"
-    quarantine_path = f"{workdir}/quarantine"
-    known = order_headers.select("order_id").distinct()
+    """Append every landed change file to the log in ``workdir`` and return the
+    current order table.
+
+    Changes that name no known order are listed in ``<workdir>/quarantine``.
+    They stay in the log, so they apply once their order is known.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        changes = batch.where(F.col("status").isNotNull()).join(known, "order_id", "left_semi")
-        write_batch(batch.join(known, "order_id", "left_anti"), quarantine_path, batch_id)
-        newest = changes.groupBy("order_id").agg(
-            F.max(F.struct("updated_at", "update_id", "status")).alias("m")
-        ).select("order_id", "m.updated_at", "m.update_id", "m.status")
-        newest = newest.withColumn("bucket", _bucket(ids_per_bucket))
-        touched = newest.select("bucket").distinct()
-        old = read_latest(session, latest_path).join(touched, "bucket", "left_semi")
-        merged = (
-            old.unionByName(newest)
-            .groupBy("order_id", "bucket")
-            .agg(F.max(F.struct("updated_at", "update_id", "status")).alias("m"))
-            .select("order_id", "m.updated_at", "m.update_id", "m.status", "bucket")
-        )
-        # Cut the lineage before overwriting the buckets this plan reads from.
-        merged = checkpointed(merged)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(latest_path)
+        write_batch(distinct_by_key(batch, "update_id"), f"{workdir}/changes", batch_id)
 
     stream = file_stream(spark, update_landing, model.ORDER_UPDATES_SCHEMA, max_files_per_trigger)
     query = (
@@ -109,4 +84,7 @@ def upsert_status_stream(
         .start()
     )
     run_available(query)
-    return current_orders(order_headers, read_latest(spark, latest_path))
+    fold_changes(spark, order_headers, workdir, fold_after)
+    current, unknown = merge_order_status(order_headers, read_changes(spark, workdir))
+    write_table(unknown, f"{workdir}/quarantine")
+    return current

@@ -55,7 +55,7 @@ def test_status_upsert_keeps_the_latest_change_whatever_arrives_last(spark, scra
     landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "job")
     schema = model.ORDER_UPDATES_SCHEMA
     _land(spark, [_change(10, 1, "Shipped", 3, 1), _change(11, 1, "Delivered", 5, 2)], schema, landing)
-    status.upsert_status_stream(spark, heads, landing, work, ids_per_bucket=2, max_files_per_trigger=1)
+    status.upsert_status_stream(spark, heads, landing, work, fold_after=2, max_files_per_trigger=1)
     # A change that arrives late but happened earlier, a tie decided by update_id,
     # a repeat of an applied change, and a change for an unknown order.
     _land(
@@ -65,13 +65,28 @@ def test_status_upsert_keeps_the_latest_change_whatever_arrives_last(spark, scra
         schema,
         landing,
     )
-    current = status.upsert_status_stream(spark, heads, landing, work, ids_per_bucket=2, max_files_per_trigger=1)
+    current = status.upsert_status_stream(spark, heads, landing, work, fold_after=2, max_files_per_trigger=1)
     got = {r.order_id: (r.status, r.status_updated_at) for r in current.collect()}
     assert got == {1: ("Delivered", dt.datetime(2023, 1, 5)), 2: ("Cancelled", dt.datetime(2023, 1, 6))}
     quarantined = spark.read.parquet(os.path.join(work, "quarantine")).collect()
     assert [r.order_id for r in quarantined] == [77]
 
 
+def test_a_status_version_left_unfinished_is_not_read(spark, scratch):
+    t0 = dt.datetime(2023, 1, 1)
+    heads = spark.createDataFrame([(1, "C1", None, "Pending", None, None, None, t0)], model.ORDER_HEADERS_SCHEMA)
+    landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "job")
+    _land(spark, [_change(1, 1, "Shipped", 3, 1), _change(2, 5, "Shipped", 3, 1)], model.ORDER_UPDATES_SCHEMA, landing)
+    status.upsert_status_stream(spark, heads, landing, work, fold_after=1)
+    assert os.path.exists(f"{work}/versions/upto=0/_SUCCESS")
+    # What a stop in the middle of the next version would leave behind.
+    os.makedirs(f"{work}/versions/upto=7")
+    _land(spark, [_change(3, 1, "Delivered", 4, 1)], model.ORDER_UPDATES_SCHEMA, landing)
+    later = spark.createDataFrame([(5, "C2", None, "Pending", None, None, None, t0)], model.ORDER_HEADERS_SCHEMA).unionAll(heads)
+    current = status.upsert_status_stream(spark, later, landing, work, fold_after=9)
+    assert {r.order_id: r.status for r in current.collect()} == {1: "Delivered", 5: "Shipped"}
+
+
 def test_buyer_alerts_fire_once_per_customer(spark, scratch):
     landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "job")
     schema = model.ORDER_HEADERS_SCHEMA
@@ -80,10 +95,11 @@ def test_buyer_alerts_fire_once_per_customer(spark, scratch):
         return (order, customer, dt.date(2023, 1, 1), state, "UPI", "Store", "X", dt.datetime(2023, 1, 1, hour))
 
     _land(spark, [head(1, "A", "Pending", 1), head(2, "A", "Delivered", 2), head(3, "B", "Delivered", 2)], schema, landing)
-    alerts.new_buyer_alerts(spark, landing, work, max_files_per_trigger=1)
+    _land(spark, [head(7, "B", "Delivered", 1), head(8, "B", "Delivered", 1)], schema, landing)
+    alerts.new_buyer_alerts(spark, landing, work)
     _land(spark, [head(4, "A", "Delivered", 3), head(5, None, "Delivered", 3), head(6, "C", " Delivered", 3)], schema, landing)
     got = alerts.new_buyer_alerts(spark, landing, work, max_files_per_trigger=1).collect()
-    assert sorted((r.customer_id, r.first_order_id) for r in got) == [("A", 2), ("B", 3)]
+    assert sorted((r.customer_id, r.first_order_id) for r in got) == [("A", 2), ("B", 7)]
 
 
 def test_incremental_report_before_any_file_lands(spark, scratch):
