@@ -30,14 +30,14 @@ def quality(accuracies: dict[str, float]) -> Column:
 
 
 def estimate_accuracies(
-    votes: DataFrame, start: dict[str, float], steps: int = 15, prior_weight: float = 0.5
+    votes: DataFrame, start: dict[str, float], steps: int = 50, prior_votes: float = 20.0
 ) -> dict[str, float]:
     """The rules' accuracies, from their votes on all documents.
 
     `votes` has one column per rule of `start` with FOR, AGAINST or ABSTAIN
     (null abstains). `start` gives the accuracies believed at first; that
-    belief weighs `prior_weight` times as much as the rule's votes, so rules
-    that never meet another keep it. No rule is taken to be worse than a
+    belief counts as much as `prior_votes` votes, so the documents soon outweigh
+    it, while rules that never meet another keep it. No rule is taken to be worse than a
     coin. An empty table changes nothing.
     """
     patterns = checkpointed(votes.groupBy(*start).agg(F.count("*").alias("documents")).coalesce(1))
@@ -51,7 +51,6 @@ def estimate_accuracies(
             sums += [F.sum(agreed * F.col("documents")).alias(f"{rule} right"), F.sum(cast).alias(f"{rule} cast")]
         seen = patterns.agg(*sums).first()
         for rule, believed in start.items():
-            if seen[f"{rule} cast"]:
-                share = seen[f"{rule} right"] / seen[f"{rule} cast"]
-                accuracies[rule] = min(MOST_ACCURATE, max(0.5, (share + prior_weight * believed) / (1 + prior_weight)))
+            right, cast = seen[f"{rule} right"] or 0, seen[f"{rule} cast"] or 0
+            accuracies[rule] = min(MOST_ACCURATE, max(0.5, (right + prior_votes * believed) / (cast + prior_votes)))
     return accuracies

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.config import checkpointed
+from bazaarlens.config import checkpointed, job_folder
 from bazaarlens.llm.quality_rules import BLANKS
 
 #: The seeded order is cut into so many stretches, of which one is sorted.
@@ -34,9 +34,12 @@ def share_budget(
     """Token budgets of the `leaves` (the levels and their available `tokens`).
 
     `weights` gives the weight of values by level; others weigh 1. Returns the
-    leaves with a column `budget`. A node is full when its documents have
-    been used `epochs` times.
+    leaves with a column `budget`, without those below a value of weight 0. A
+    node is full when its documents have been used `epochs` times.
     """
+    for level in levels:
+        # They have no room, so their families must not count on it.
+        leaves = leaves.where(~F.col(level).isin([value for value, own in weights.get(level, {}).items() if not own]))
     nodes = leaves.withColumns({"room": F.col("tokens") * F.lit(float(epochs)), "budget": F.lit(float(budget))})
     for depth, level in enumerate(levels):
         path = levels[: depth + 1]
@@ -63,6 +66,13 @@ def _place(seed: int, epoch: str) -> Column:
     return F.xxhash64("doc_id", F.lit(seed), epoch)
 
 
+def _stored(leaves: DataFrame) -> DataFrame:
+    """`leaves` written and read again, so that joins are planned by their real size."""
+    path = job_folder(leaves.sparkSession, "source_mix")
+    leaves.write.parquet(path)
+    return leaves.sparkSession.read.parquet(path)
+
+
 def mix_sources(
     docs: DataFrame,
     levels: list[str],
@@ -75,7 +85,7 @@ def mix_sources(
 
     The budget is `budget_share` of all tokens in `docs`, which needs doc_id,
     text and the level columns. Returns the columns of `docs` and `epoch`
-    (from 0): a document comes once for each epoch that it is used in, at
+    (from 0), which replaces a column of that name: a document comes once for each epoch that it is used in, at
     most `epochs` times.
 
     A leaf's last document may go over its budget. Null levels count as
@@ -87,7 +97,6 @@ def mix_sources(
     in which a leaf's budget runs out is sorted. So a leaf with most of the
     documents is never one task's work, and texts are not shuffled.
     """
-    spark = docs.sparkSession
     named = {level: F.coalesce(F.col(level).cast("string"), F.lit(UNKNOWN)) for level in levels}
     counted = docs.select("doc_id", *[value.alias(level) for level, value in named.items()], count_tokens(F.col("text")).alias("tokens"))
     counted = checkpointed(counted.where("tokens > 0"))
@@ -99,8 +108,7 @@ def mix_sources(
         F.floor(F.col("budget") / F.col("tokens")).alias("whole"),
         (F.col("budget") % F.col("tokens")).alias("left"),
     )
-    # One row per leaf of the tree, as small as the list of sources.
-    plan = spark.createDataFrame(plan.collect(), plan.schema)
+    plan = _stored(plan)
 
     placed = counted.join(plan, levels).withColumn("place", _place(seed, "whole"))
     stretch = F.shiftright("place", 64 - STRETCHES.bit_length() + 1)
@@ -119,11 +127,11 @@ def mix_sources(
         .agg(F.min("place").alias("end"))
     )
     cuts = plan.join(ends, levels, "left").select(*[F.col(level).alias(f"_{level}") for level in levels], "whole", "end")
-    cuts = spark.createDataFrame(cuts.collect(), cuts.schema).withColumnsRenamed({"whole": "_whole", "end": "_end"})
+    cuts = _stored(cuts).withColumnsRenamed({"whole": "_whole", "end": "_end"})
 
     same_leaf = [value == F.col(f"_{level}") for level, value in named.items()]
     times = F.col("_whole").cast("int") + F.coalesce((_place(seed, "_whole") <= F.col("_end")).cast("int"), F.lit(0))
     found = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return found.join(cuts, same_leaf).where(times > 0).select(
-        *[docs[name] for name in docs.columns], F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch")
+        *[docs[name] for name in docs.columns if name != "epoch"], F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch")
     )

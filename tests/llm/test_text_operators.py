@@ -15,6 +15,7 @@ from plain_answers import base_spans, near_duplicate_components, nearest, qualit
 
 from bazaarlens.llm import language, pieces, repeated_passages
 from bazaarlens.llm.components import components
+from bazaarlens.llm.label_model import estimate_accuracies
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.near_duplicates import near_duplicates
 from bazaarlens.llm.neighbours import nearest_neighbours
@@ -253,3 +254,38 @@ def test_quality_classifier(spark, docs):
 )
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.where("false")).isEmpty()
+
+
+def test_planted_accuracies_are_found(spark):
+    rng = random.Random(21)
+    planted = {"a": 0.95, "b": 0.9, "c": 0.8, "d": 0.65}
+    votes = []
+    for _ in range(20_000):
+        truth = rng.choice([1, -1])
+        votes.append(tuple(0 if rng.random() < 0.2 else truth if rng.random() < right else -truth for right in planted.values()))
+    table = spark.createDataFrame(votes, "a int, b int, c int, d int")
+    found = estimate_accuracies(table, dict.fromkeys(planted, 0.7))
+    assert found == pytest.approx(planted, abs=0.03)
+
+
+def test_languages_never_seen_are_rejected(spark):
+    rng = random.Random(5)
+    sounds = {x: [a + b for a in c for b in v] for x, c, v in (("aa", "bdfgkl", "aeio"), ("bb", "mnprst", "aeou"), ("new", "bdmnvz", "aiuy"))}
+    text = lambda lang: " ".join("".join(rng.choices(sounds[lang], k=rng.randint(1, 4))) for _ in range(rng.randint(15, 200)))
+    shown = [(text(lang), lang) for lang in ("aa", "bb") for _ in range(200)]
+    model = language.fit([t.encode() for t, _ in shown], [lang for _, lang in shown])
+    fresh = [(i, text(lang)) for i, lang in enumerate(["aa", "bb", "new"] * 60)]
+    docs = spark.createDataFrame(fresh, "doc_id long, text string")
+    found = by_id(language.identify(docs, model))
+    assert not any(found[i]["rejected"] for i in found if i % 3 < 2)
+    assert np.mean([found[i]["rejected"] for i in found if i % 3 == 2]) > 0.95
+    assert language.keep_known(docs, model).count() < 125
+
+
+def test_a_branch_gives_nothing_to_leaves_of_weight_zero(spark):
+    # Three levels; the hand-worked budget of 400 documents of one word each is 200 on either side.
+    rows = [(i, "word", "web" if i < 400 else "books", "en" if i % 4 else "de", f"s{i % 2}", "e") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string, epoch string")
+    mixed = mix_sources(docs, ["domain", "lang", "source"], {"lang": {"de": 0}, "source": {"s0": 0}}, budget_share=0.5, epochs=2).collect()
+    assert Counter(r["domain"] for r in mixed) == {"web": 200, "books": 200}
+    assert {(r["lang"], r["source"]) for r in mixed} == {("en", "s1")} and {r["epoch"] for r in mixed} == {0}
