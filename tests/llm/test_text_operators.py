@@ -25,7 +25,7 @@ from bazaarlens.llm.quality_rules import judge_quality
 from bazaarlens.llm.repeated_passages import passage_digests, remove_repeated_passages
 from bazaarlens.llm.sharding import shard_documents
 from bazaarlens.llm.suffix_arrays import common_prefixes, suffix_array
-from corpus_pipeline import distinct_documents
+from corpus_pipeline import distinct_documents, mixed_documents
 
 #: Columns that operators also use inside, to see that they don't clash.
 SCHEMA = "doc_id long, text string, lang string, source string, key string, shard string, component string, n string"
@@ -289,3 +289,16 @@ def test_a_branch_gives_nothing_to_leaves_of_weight_zero(spark):
     mixed = mix_sources(docs, ["domain", "lang", "source"], {"lang": {"de": 0}, "source": {"s0": 0}}, budget_share=0.5, epochs=2).collect()
     assert Counter(r["domain"] for r in mixed) == {"web": 200, "books": 200}
     assert {(r["lang"], r["source"]) for r in mixed} == {("en", "s1")} and {r["epoch"] for r in mixed} == {0}
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    rng = random.Random(31)
+    names = "doc_id long, text string, lang string, source string, epoch string, domain string, doc_key string, key string, once string"
+    rows = [(i, prose(rng, 30), "en", "src1", *"edkno") for i in range(40)]
+    docs = spark.createDataFrame([*rows, rows[3], rows[3], (50, rows[4][1], "en", "src1", *"edkno"), (51, None, None, None, *"edkno")], names)
+    distinct = distinct_documents(spark, docs, "")
+    assert distinct.columns == docs.columns
+    found = [tuple(r) for r in distinct.collect()]
+    assert len(found) == 41 and {r[0] for r in found} - {50} >= {*range(40)} - {4}
+    mixed = mixed_documents(spark, distinct, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= {*found}
