@@ -8,8 +8,9 @@ the limits beyond which a text counts as no known language.
 
 A softmax has to share out all probability, so it is often sure of a language
 it has never seen. The model therefore also knows how common each n-gram is in
-each language. A text whose n-grams are much rarer than those of the texts kept
-back is in none of them.
+the language that uses it most. A text whose n-grams are much rarer than those of
+the texts kept back is in none of them, while one in several known languages is
+like other texts.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ IS_LETTER[65:91] = IS_LETTER[97:123] = True
 class LanguageModel:
     """Values of every bucket by language, and the calibration of the scores.
 
-    `commonness` holds the logarithm of each bucket's share of the n-grams, by
-    language, and `limits` its mean over a text, the variance of that mean among long
-    texts, and what a single n-gram adds to that variance.
+    `commonness` holds the logarithm of each bucket's share of the n-grams in the
+    language where it is largest. `limits` has, by language, its mean over a text, the
+    variance of that mean among whole texts, and what a single n-gram adds to it.
     """
 
     languages: list[str]
@@ -55,13 +56,12 @@ class LanguageModel:
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each language for each text, and whether the likeliest is too unlike the text."""
-        found = bytegrams.means(LETTERS[data], offsets, np.concatenate([self.table, self.commonness]))
+        found = bytegrams.means(LETTERS[data], offsets, np.vstack([self.table, self.commonness]))
         scores = _softmax(self.sharpness * (found[:, : len(self.languages)] + self.bias))
         best = scores.argmax(1)
         mean, spread, single = self.limits[best].T
         grams = np.maximum(len(bytegrams.SIZES) * np.diff(offsets), 1)
-        own = found[np.arange(len(best)), len(self.languages) + best]
-        return scores, own < mean - WIDEST * np.sqrt(spread + single / grams)
+        return scores, found[:, -1] < mean - WIDEST * np.sqrt(spread + single / grams)
 
 
 def _softmax(values: np.ndarray) -> np.ndarray:
@@ -92,7 +92,7 @@ def fit(texts: list[bytes], labels: list[str], width: int = 16, passes: int = 6,
     languages = sorted(set(labels))
     if not languages:
         nothing = np.zeros((0, bytegrams.BUCKETS), np.float32)
-        return LanguageModel([], nothing, np.zeros(0), nothing)
+        return LanguageModel([], nothing, np.zeros(0), np.zeros(bytegrams.BUCKETS, np.float32))
     random = np.random.default_rng(5)
     rows = []
     common = np.full((len(languages), bytegrams.BUCKETS), 0.5 / bytegrams.BUCKETS)
@@ -122,8 +122,8 @@ def fit(texts: list[bytes], labels: list[str], width: int = 16, passes: int = 6,
             embedding[at] -= step * 20 * share[:, None] * change
     table = np.ascontiguousarray((embedding @ output).T)
     table[:, 0] = 0
-    commonness = np.log(common / common.sum(1, keepdims=True)).astype(np.float32)
-    commonness[:, 0] = 0
+    commonness = np.log(common / common.sum(1, keepdims=True)).max(0).astype(np.float32)
+    commonness[0] = 0
     model = LanguageModel(languages, table, bias, commonness)
     return _calibrated(model, kept_back or shown)
 
@@ -149,7 +149,7 @@ def _calibrated(model: LanguageModel, rows: list[tuple]) -> LanguageModel:
 
 def _limits(model: LanguageModel, rows: list[tuple]) -> np.ndarray:
     """The `limits` of a model, from whole texts and short stretches of them."""
-    own = np.array([model.commonness[label, at] @ share for at, share, label, *_ in rows])
+    own = np.array([model.commonness[at] @ share for at, share, *_ in rows])
     labels, grams = (np.array([row[i] for row in rows]) for i in (2, 4))
     grams = np.maximum(len(bytegrams.SIZES) * grams, 1)
     found = []
