@@ -10,6 +10,12 @@ root of the tables.
 With two minhashes in a half key, documents of similarity s share a given
 key with chance s**4; at s = 0.75 all 144 keys miss with a chance of about
 1 in 10,000. Shared keys only propose pairs: the full sets decide.
+
+All members of a bucket are compared with its first one. Where others are left
+that may be linked with each other, their rarest shingles find the pairs:
+sorted from rare to common, two similar sets share one of their first few. So
+a bucket of many unlike texts around one template costs no comparison of all
+with all, and none of its links is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.config import checkpointed
@@ -32,8 +38,9 @@ PERCENT = 75
 #: Equal half keys that a pair must have. Of 24, documents of similarity 0.75 have
 #: 13 or 14 on average, and fewer than 4 with a chance of about 1 in 80,000.
 LEAST_HALVES = 4
-#: Passes in a row without a new link that end the search.
-IDLE_TURNS = 2
+#: Documents of each rare shingle that the first pass compares with all others that
+#: have it; each later pass takes four times as many.
+LEADERS = 4
 
 
 def _half_keys(found: np.ndarray, bounds: np.ndarray, halves: int) -> np.ndarray:
@@ -88,54 +95,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), sets], ["doc_id", "shingles"]).filter(right)
 
 
-def _shared(keys: DataFrame, by: list[str], least_rows: int = 2) -> DataFrame:
-    """The rows of `keys` whose key `by` occurs `least_rows` times or more, in two or more components."""
-    spread = keys.groupBy(*by).agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-    return keys.join(spread.where((F.col("least") < F.col("most")) & (F.col("n") >= least_rows)).select(*by), by)
-
-
 def _table_keys(sets: DataFrame, halves: int) -> DataFrame:
-    """The keys of each document for all pairs of a left and a right half that others have too.
+    """The keys (doc_id, key) of each document for all pairs of a left and a right half that others have too.
 
-    A half key that only one document has can't be part of a shared key.
+    A half key that only one document has can't be part of a shared key. The
+    last bit of each half key tells its side.
     """
-    half = _shared(sets.select("doc_id", "n_shingles", "component", F.posexplode("halves").alias("at", "half")), ["at", "half"])
-    sides = half.groupBy("doc_id", "n_shingles", "component").agg(F.collect_list(F.struct("at", "half")).alias("halves"))
-    left, right = F.filter("halves", lambda x: x["at"] < halves), F.filter("halves", lambda x: x["at"] >= halves)
+    sided = F.transform("halves", lambda x, at: F.shiftleft(x, 1) + (at >= halves).cast("long"))
+    half = sets.select("doc_id", F.explode(sided).alias("half"))
+    sides = _shared(half, "half").groupBy("doc_id").agg(F.collect_list("half").alias("halves"))
+    left, right = F.filter("halves", lambda x: x % 2 == 0), F.filter("halves", lambda x: x % 2 != 0)
     return (
-        sides.select("doc_id", "n_shingles", "component", right.alias("right"), F.explode(left).alias("left"))
-        .select("doc_id", "n_shingles", "component", "left", F.explode("right").alias("right"))
-        .select("doc_id", "n_shingles", "component", F.xxhash64("left", "right").alias("key"))
+        sides.select("doc_id", right.alias("right"), F.explode(left).alias("left"))
+        .select("doc_id", "left", F.explode("right").alias("right"))
+        .select("doc_id", F.xxhash64("left", "right").alias("key"))
     )
 
 
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs of the first member of each key and its other members.
+def _shared(keys: DataFrame, by: str) -> DataFrame:
+    """The rows of `keys` whose key `by` two or more documents have, with the smallest of these as `leader`."""
+    spread = keys.groupBy(by).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    return keys.join(spread.where("leader < last").drop("last"), by)
 
-    Members are ordered by doc_id in turn 0, and later by doc_id with bits
-    flipped that depend on the key and the turn.
-    """
-    flips = F.xxhash64("key", F.lit(turn)) if turn else F.lit(0).cast("long")
-    leaders = members.groupBy("key").agg(F.min(F.col("doc_id").bitwiseXOR(flips)).alias("least"))
-    leaders = leaders.select("key", F.col("least").bitwiseXOR(flips).alias("leader"))
-    a, b = F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")
-    return members.join(leaders, "key").where("doc_id != leader").select(a, b).distinct()
+
+def _close_sizes(a: Column, b: Column, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
 def _likely(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` (a, b) that may be similar enough and aren't connected yet.
+    """The `pairs` (a, b) that may be similar enough.
 
-    `documents` has the component, the number of shingles and the last bits of
-    the half keys of each. A pair must agree in LEAST_HALVES half keys: texts
-    that merely share a common passage rarely do.
+    `documents` has the number of shingles and the last bits of the half keys
+    of each. A pair must agree in LEAST_HALVES half keys: texts that merely
+    share a common passage rarely do.
     """
-    known = F.struct("component", "n_shingles", "bits")
     for side in ("a", "b"):
-        pairs = pairs.join(documents.select(F.col("doc_id").alias(side), known.alias(f"of_{side}")), side)
-    sizes = F.col("of_a.n_shingles"), F.col("of_b.n_shingles")
+        known = F.struct("n_shingles", "bits").alias(f"of_{side}")
+        pairs = pairs.join(documents.select(F.col("doc_id").alias(side), known), side)
     same = F.size(F.filter(F.zip_with("of_a.bits", "of_b.bits", lambda x, y: x == y), lambda x: x))
-    apart = (F.col("of_a.component") != F.col("of_b.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    return pairs.where(apart & (same >= LEAST_HALVES)).select("a", "b")
+    close = _close_sizes(F.col("of_a.n_shingles"), F.col("of_b.n_shingles"), percent)
+    return pairs.where(close & (same >= LEAST_HALVES)).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,13 +146,81 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * union).select("a", "b")
 
 
-def _placed(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _placed(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """`rows` with their component: a document without links is its own."""
-    if groups is None:
-        return rows.withColumn("component", F.col("doc_id"))
     return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents in buckets where some that the leader has met are still apart from each other."""
+    others = _placed(members.where("doc_id != leader").select("doc_id", "key"), groups)
+    spread = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return others.join(spread.where("least < most"), "key").select("doc_id").distinct()
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which similar sets find each other: (key, doc_id, n, at, small).
+
+    The shingles of a set are sorted from rare to common; `at` is a shingle's
+    place among the n. The first shingle that two similar sets have in common
+    comes after at most n - percent * n / 100 others in either, and in the
+    smaller set even earlier: `small` marks these places.
+    """
+    single = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    counts = single.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
+    ranked = single.join(counts, "key").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "key"))).alias("found"))
+    # Shingles that no other set has come first, and needn't be listed.
+    alone = F.col("n") - F.size("found")
+    reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
+    near = F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1
+    first = ranked.where(reach > 0).select("doc_id", "n", alone.alias("alone"), F.posexplode(F.slice("found", 1, reach.cast("int"))))
+    at = F.col("pos") + F.col("alone")
+    return first.select("col.key", "doc_id", "n", at.alias("at"), near.alias("near")).withColumn("small", F.col("at") < F.col("near")).drop("near")
+
+
+def _meetings(rare: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of a leader and another document with its rare shingle that may be similar enough."""
+    other = leaders.select("key", F.struct("n", "doc_id", "at", "small", "component").alias("x"))
+    pairs = rare.select("key", F.struct("n", "doc_id", "at", "small", "component").alias("y")).join(other, "key")
+    x, y = F.col("x"), F.col("y")
+    first = F.struct(x["n"], x["doc_id"]) < F.struct(y["n"], y["doc_id"])
+    most = F.least(x["n"] - x["at"], y["n"] - y["at"])
+    enough = (100 + percent) * most >= percent * (x["n"] + y["n"])
+    fits = (x["component"] != y["component"]) & F.when(first, x["small"]).otherwise(y["small"])
+    pairs = pairs.where(fits & enough & _close_sizes(x["n"], y["n"], percent))
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def _links_by_rare_shingles(rare: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The components once all documents with a rare shingle in common are compared or connected.
+
+    In each turn some documents of every shingle meet all others that have it,
+    those of small components first, and then leave it. A shingle is done
+    when its documents are all connected or none is left that could be the
+    smaller one of a pair.
+    """
+    leaders = LEADERS
+    while True:
+        sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+        placed = _placed(rare, groups).join(sizes, "component", "left").fillna(1, "members")
+        spread = placed.groupBy("key").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.max("small").alias("any_small")
+        )
+        placed = checkpointed(placed.join(spread.where("least < most AND any_small").select("key"), "key"))
+        if placed.isEmpty():
+            return groups
+        slot = F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(leaders)).alias("slot")
+        row = F.struct("members", "doc_id", "n", "at", "small", "component")
+        chosen = placed.where("small").groupBy("key", slot).agg(F.min(row).alias("row"))
+        chosen = checkpointed(chosen.select("key", "row.*"))
+        found = checkpointed(_similar(_meetings(placed, chosen, percent), sets, percent))
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            groups = checkpointed(components(links).withColumnRenamed("node", "doc_id"))
+        rare = placed.drop("component", "members").join(chosen.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
+        leaders *= 4
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVES) -> DataFrame:
     """Groups of documents linked by `percent` or more shingle similarity.
 
@@ -167,11 +234,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
 
     Equal sets collapse to one before any comparison, so a group of exact
     copies costs one row. In each bucket of a shared key all members are
-    compared with one leader, not with each other. Then they get another, until
-    IDLE_TURNS passes add no link. After the first pass each bucket draws its
-    own leader: similar documents share dozens of buckets, so one of the two
-    soon leads the other. No pair of sets is compared twice, and buckets in
-    which the first pass left nothing to compare are not read again.
+    compared with one leader, not with each other; rare shingles find the
+    links among those that this leaves apart.
     """
     signed = docs.select("doc_id", "text").mapInArrow(
         _signatures(halves), "doc_id long, n_shingles long, print_a long, print_b long, halves array<long>"
@@ -184,28 +248,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, halves: int = HALVE
     distinct = signed.join(classes, ["doc_id", *prints]).dropDuplicates(["doc_id", *prints])
     distinct = checkpointed(distinct.select("doc_id", "n_shingles", "halves"))
 
-    members = checkpointed(_shared(_table_keys(_placed(distinct, None), halves), ["key"]).drop("component"))
-    texts = docs.select("doc_id", "text").join(members.select("doc_id", "n_shingles").distinct(), "doc_id")
+    members = checkpointed(_shared(_table_keys(distinct, halves), "key"))
+    compared = distinct.select("doc_id", "n_shingles").join(members.select("doc_id").distinct(), "doc_id")
+    texts = docs.select("doc_id", "text").join(compared, "doc_id")
     sets = checkpointed(texts.mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    members = members.select("doc_id", "key")
     bits = F.transform("halves", lambda x: (x % 127).cast("tinyint"))
-    documents = distinct.select("doc_id", "n_shingles", bits.alias("bits"))
-    links = groups = tried = None
-    turn = idle = 0
-    while idle < IDLE_TURNS:
-        likely = _likely(_pairs(members, turn), _placed(documents, groups), percent)
-        likely = checkpointed(likely if tried is None else likely.join(tried, ["a", "b"], "left_anti"))
-        tried = likely if tried is None else tried.unionAll(likely)
-        found = checkpointed(_similar(likely, sets, percent))
-        idle += 1
-        if not found.isEmpty():
-            idle = 0
-            links = found if links is None else links.unionAll(found)
-            groups = checkpointed(components(links).withColumnRenamed("node", "doc_id"))
-        if turn == 0:
-            # The first leader has met everyone, so two members have no other pair.
-            members = checkpointed(_shared(_placed(members, groups), ["key"], 3).drop("component"))
-        turn += 1
+    pairs = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    likely = _likely(pairs, distinct.select("doc_id", "n_shingles", bits.alias("bits")), percent)
+    links = checkpointed(_similar(likely, sets, percent))
+    groups = checkpointed(components(links).withColumnRenamed("node", "doc_id"))
+    unsettled = sets.join(_unsettled(members, groups), "doc_id").dropDuplicates(["doc_id"])
+    rare = checkpointed(_rare_shingles(unsettled, percent))
+    groups = _links_by_rare_shingles(rare, sets, links, groups, percent)
 
     of_class = _placed(classes, groups).select(*prints, "component")
     component = F.coalesce("component", "doc_id")

@@ -79,6 +79,20 @@ def test_near_duplicates(docs, texts):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def test_near_duplicates_around_one_template(spark):
+    rng = random.Random(11)
+    template = prose(rng, 200)
+    texts = []
+    for _ in range(60):
+        own = prose(rng, rng.randint(44, 70))
+        texts += [f"{template} {own}", f"{template} {own} {prose(rng, 30)}"] if rng.random() < 0.3 else [f"{template} {own}"]
+    rng.shuffle(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = near_duplicate_components(dict(enumerate(texts)))
+    assert 30 < len({root for _, root in expected.values()}) < len(texts)
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in by_id(near_duplicates(table)).items()} == expected
+
+
 def test_distinct_documents_need_no_ids_of_their_own(spark):
     rng = random.Random(15)
     texts = [prose(rng, 40) for _ in range(5)]
