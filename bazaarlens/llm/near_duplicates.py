@@ -40,7 +40,7 @@ PERCENT = 75
 LEAST_HALVES = 4
 #: Documents of each rare shingle that the first pass compares with all others that
 #: have it; each later pass takes four times as many.
-LEADERS = 4
+LEADERS = 32
 
 
 def _half_keys(found: np.ndarray, bounds: np.ndarray, halves: int) -> np.ndarray:
