@@ -4,13 +4,16 @@ The space is cut into regions of equal population, each with a centre. A
 vector is listed under its nearest centre and, if it lies near a boundary,
 under the others that are nearly as close. A query finds the centres around it
 by walking a graph that links each centre to its nearest ones, and reads the
-lists whose distance is within a ratio of the closest. Distances to the listed
-vectors are exact.
+lists whose distance is within a ratio of the closest, and more of them if those
+hold too few vectors. Distances to the listed vectors are exact.
+
+The number of lists grows with the table, so that a list, and with it the work
+for one query, stays the same size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,11 +35,39 @@ class Centres:
     points: np.ndarray
     graph: np.ndarray
 
-    def near(self, vectors: np.ndarray, ratio: float, most: int, beam: int = 24, steps: int = 8) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for the lists within `ratio` of each row's nearest centre, `most` at most.
+    def near(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, list, whether it is the row's nearest) for the lists within `ratio` of each row's nearest centre.
+
+        A row has `most` lists at most.
+        """
+        seen, best = self._walk(vectors, max(24, most))
+        at, column = np.nonzero((best <= ratio * best[:, :1]) & (np.arange(seen.shape[1]) < most))
+        return at, seen[at, column], column == 0
+
+    def around(self, vectors: np.ndarray, ratio: float, most: int, held: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) as `near`, and further lists until they hold `wanted` vectors.
+
+        `held` is the number of vectors whose nearest centre is that of the list.
+        Rows whose surroundings hold too few go through the centres in order of
+        distance, all of them if need be.
+        """
+        seen, best = self._walk(vectors, max(24, most))
+        short = np.cumsum(held[seen], axis=1) - held[seen] < wanted
+        at, column = np.nonzero(short | ((best <= ratio * best[:, :1]) & (np.arange(seen.shape[1]) < most)))
+        rows, lists = [at], [seen[at, column]]
+        for row in np.flatnonzero(held[seen].sum(1) < wanted):
+            order = np.argsort(((self.points - vectors[row]) ** 2).sum(1), kind="stable")
+            order = order[np.cumsum(held[order]) - held[order] < wanted]
+            order = order[~np.isin(order, seen[row])]
+            rows.append(np.full(len(order), row))
+            lists.append(order)
+        return np.concatenate(rows), np.concatenate(lists)
+
+    def _walk(self, vectors: np.ndarray, beam: int, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+        """The `beam` closest centres that the graph leads to from each row, nearest first, and their distances.
 
         Starts from a few centres spread over all of them and moves on along
-        the graph, keeping the `beam` closest seen so far.
+        the graph, keeping the closest seen so far.
         """
         rows = np.arange(len(vectors))[:, None]
         beam = min(beam, len(self.points))
@@ -52,9 +83,8 @@ class Centres:
             seen, best = found[rows, keep], distance[rows, keep]
             if not moved:
                 break
-        taken = (best <= ratio * best[:, :1]) & (np.arange(beam) < most)
-        at, column = np.nonzero(taken)
-        return at, seen[at, column]
+        order = np.argsort(best, axis=1, kind="stable")
+        return seen[rows, order], best[rows, order]
 
     def _distances(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
         return np.sqrt(((self.points[lists] - vectors[:, None, :]) ** 2).sum(-1))
@@ -68,8 +98,8 @@ def _squares(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
 def fit_centres(sample: np.ndarray, size: int, links: int = 12) -> Centres:
     """Cut the sample in halves of equal number until they have `size` vectors or fewer.
 
-    Each cut is across the line between two far ends of the part. The centres
-    of these equal parts then settle among the vectors nearest to them.
+    Each cut is across the line between two far ends of the part, and each of
+    the equal parts in the end gives a centre.
     """
     parts, done = [sample], []
     while parts:
@@ -85,12 +115,6 @@ def fit_centres(sample: np.ndarray, size: int, links: int = 12) -> Centres:
             other, end = part[order[:half]].mean(0), part[order[half:]].mean(0)
         parts += [part[order[:half]], part[order[half:]]]
     points = np.array(done)
-    for _ in range(4):
-        nearest = np.concatenate([_squares(sample[at : at + 512], points).argmin(1) for at in range(0, len(sample), 512)])
-        counts = np.bincount(nearest, minlength=len(points))
-        order = np.argsort(nearest, kind="stable")
-        some = counts > 0
-        points[some] = np.add.reduceat(sample[order], (np.cumsum(counts) - counts)[some]) / counts[some, None]
     graph = np.empty((len(points), min(links, len(points))), int)
     for at in range(0, len(points), 512):
         distance = _squares(points[at : at + 512], points)
@@ -103,18 +127,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
-def _listed(vectors: DataFrame, centres: Centres, ratio: float, most: int) -> DataFrame:
-    """Each vector once for every list it belongs to."""
+def _listed(vectors: DataFrame, lists: Callable[[np.ndarray], tuple[np.ndarray, ...]], more: str = "") -> DataFrame:
+    """Each vector once for every list that `lists` names for it, with its further columns, `more`."""
+    names = ["vec_id", "vector", "list", *(column.split()[0] for column in more.split(", ") if column)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(first, BLOCK_ROWS)
-                at, lists = centres.near(_matrix(part.column(1)), ratio, most)
+                at, found, *others = lists(_matrix(part.column(1)))
                 taken = part.take(pa.array(at))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists, pa.int32())], ["vec_id", "vector", "list"])
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found, pa.int32()), *map(pa.array, others)], names)
 
-    return vectors.select("vec_id", "vector").mapInArrow(run, "vec_id long, vector array<double>, list int")
+    schema = "vec_id long, vector array<double>, list int"
+    return vectors.select("vec_id", "vector").mapInArrow(run, f"{schema}, {more}" if more else schema)
 
 
 def _closest(queries: pa.Table, listed: pa.Table, k: int) -> pa.Table:
@@ -147,12 +173,13 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    sample_rows: int = 20_000,
-    list_share: float = 1 / 128,
+    list_rows: int = 256,
+    rows_per_centre: int = 64,
+    most_sampled: int = 500_000,
     replicas: int = 8,
     replica_ratio: float = 1.2,
     search_ratio: float = 2.0,
-    most_lists: int = 24,
+    most_lists: int = 48,
 ) -> DataFrame:
     """The `k` nearest `vectors` of each of the `queries`, by Euclidean distance.
 
@@ -160,8 +187,13 @@ def nearest_neighbours(
     row is not its own neighbour. Returns query_id, rank (from 1), vec_id and
     score, the distance in double precision; ties go to the smaller vec_id.
 
-    The centres are fitted on about `sample_rows` vectors, and every vector
-    is indexed. Vectors that are null or zero, or have null or non-finite
+    There is a list for about every `list_rows` vectors. Its centre is fitted
+    on `rows_per_centre` of them, and every vector is indexed. At most about
+    `most_sampled` vectors are drawn to fit the centres, since one process
+    holds them; in a table so large that this binds, lists grow longer.
+    Every query gets `k` neighbours, or all others if there are fewer.
+
+    Vectors that are null or zero, or have null or non-finite
     components, take no part; repeated ids count once. All vectors must have
     one length. No queries or no other vectors give no rows.
 
@@ -173,17 +205,25 @@ def nearest_neighbours(
     found = "query_id long, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    share = min(1.0, rows_per_centre / list_rows, most_sampled / total) if total > 20_000 else 1.0
     place = F.pmod(F.xxhash64("vec_id", F.lit("centres")), F.lit(1 << 30))
-    chosen = usable.where(place <= int(min(1.0, sample_rows / total) * (1 << 30))).select("vec_id", "vector").toArrow()
+    chosen = usable.where(place <= int(share * (1 << 30))).select("vec_id", "vector").toArrow()
     sample = _matrix((chosen if chosen.num_rows else usable.limit(1).toArrow()).sort_by("vec_id")["vector"])
-    centres = fit_centres(sample, max(32, int(len(sample) * list_share)))
+    centres = fit_centres(sample, max(rows_per_centre, int(list_rows * share)))
 
-    listed = checkpointed(_listed(usable, centres, replica_ratio, replicas))
-    pieces = listed.groupBy("list").agg(F.ceil(F.count("*") / PIECE_ROWS).cast("int").alias("pieces"))
+    listed = checkpointed(_listed(usable, lambda rows: centres.near(rows, replica_ratio, replicas), "home boolean"))
+    pieces = listed.groupBy("list").agg(
+        F.ceil(F.count("*") / PIECE_ROWS).cast("int").alias("pieces"), F.count_if("home").alias("held")
+    )
+    pieces = checkpointed(pieces)
+    held = np.zeros(len(centres.points), np.int64)
+    for row in pieces.collect():  # one row for each centre at most
+        held[row["list"]] = row["held"]
     piece = F.pmod(F.xxhash64("vec_id"), F.col("pieces")).cast("int").alias("piece")
     postings = listed.join(pieces, "list").select("list", piece, "vec_id", "vector")
     asked = usable.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
-    asked = _listed(asked, centres, search_ratio, most_lists).join(pieces, "list")
+    # A query's own row is in one of the lists, so one more is needed.
+    asked = _listed(asked, lambda rows: centres.around(rows, search_ratio, most_lists, held, k + 1)).join(pieces, "list")
     asked = asked.select("list", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "vec_id", "vector")
 
     keys = ["list", "piece"]

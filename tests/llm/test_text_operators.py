@@ -18,7 +18,7 @@ from bazaarlens.llm.components import components
 from bazaarlens.llm.label_model import estimate_accuracies
 from bazaarlens.llm.mixing import mix_sources
 from bazaarlens.llm.near_duplicates import near_duplicates
-from bazaarlens.llm.neighbours import nearest_neighbours
+from bazaarlens.llm.neighbours import fit_centres, nearest_neighbours
 from bazaarlens.llm.personal_data import find_personal_data, mask_personal_data, masked
 from bazaarlens.llm.quality_classifier import classify_quality
 from bazaarlens.llm.quality_rules import judge_quality
@@ -164,6 +164,37 @@ def test_nearest_neighbours(spark):
     assert [i for i, _ in got[40][:2]] == [30, 31]
 
 
+def test_neighbours_of_groups_far_from_all_others(spark):
+    rng = np.random.default_rng(5)
+    groups = [rng.normal(size=8) * 50 for _ in range(30)]
+    vectors = {i: groups[i % 30] + rng.normal(size=8) for i in range(3000)}
+    for i in range(3000, 3004):
+        vectors[i] = 5000 + rng.normal(size=8)
+    vectors[3004] = np.full(8, -9000.0)
+    schema = "vec_id long, embedding array<double>"
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], schema)
+    queries = [*range(0, 3000, 50), 3000, 3004]
+    found = nearest_neighbours(table, table.where(f"vec_id IN {tuple(queries)}")).collect()
+    got = {q: {r["vec_id"] for r in found if r["query_id"] == q} for q in queries}
+    expected = nearest(vectors, queries, 10)
+    assert all(len(got[q]) == 10 for q in queries)
+    assert {3001, 3002, 3003} <= got[3000]
+    assert sum(len(got[q] & {i for i, _ in expected[q]}) for q in queries) >= 0.9 * 10 * len(queries)
+    few = table.where("vec_id > 2996")
+    assert nearest_neighbours(few, few).count() == 8 * 7
+    assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_lists_stay_short_as_the_table_grows():
+    rng = np.random.default_rng(6)
+    for size in (4000, 16000):
+        sample = rng.normal(size=(size, 8))
+        centres = fit_centres(sample, 256)
+        assert size / 256 <= len(centres.points) <= size / 128
+        _, lists, home = centres.near(sample, 1.2, 8)
+        assert np.bincount(lists[home]).max() <= 4 * 256
+
+
 def test_pieces_match_the_library_and_cover_the_text(docs, texts):
     import sentencepiece
 
