@@ -183,7 +183,8 @@ def digests(encoded: DataFrame, model: bytes) -> DataFrame:
     """Fingerprints of an encoding and of the text it decodes to.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by a
-    space) and decoded_sha256 (of the decoded text in UTF-8).
+    space), decoded_sha256 (of the decoded text in UTF-8) and spans_sha256 (of
+    the starts, then the ends of all pieces, as 32-bit little-endian numbers).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +194,15 @@ def digests(encoded: DataFrame, model: bytes) -> DataFrame:
             rows = [x.values.to_numpy() for x in batch.column(1)]
             sums = [hashlib.sha256(" ".join(map(names.__getitem__, ids.tolist())).encode()).hexdigest() for ids in rows]
             texts = [hashlib.sha256(own.decode(ids).encode()).hexdigest() for ids in rows]
+            spans = [
+                hashlib.sha256(b"".join(x.values.to_numpy().astype("<i4").tobytes() for x in pair)).hexdigest()
+                for pair in zip(batch.column(2), batch.column(3))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, rows), pa.int64()), pa.array(sums), pa.array(texts)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                [batch.column(0), pa.array(map(len, rows), pa.int64()), *map(pa.array, (sums, texts, spans))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"],
             )
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encoded.select("doc_id", "ids", "starts", "ends").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string"
     )

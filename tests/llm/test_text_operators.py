@@ -5,6 +5,7 @@ All texts, addresses and numbers are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -212,6 +213,42 @@ def test_pieces_match_the_library_and_cover_the_text(docs, texts):
         assert b"".join(data[a:b] for a, b in spans) == data
 
 
+def test_pieces_of_a_model_that_rewrites_characters(texts):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as model_format
+
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        proto = model_format.ModelProto.FromString(file.read())
+    rewriting = model_format.ModelProto.FromString(rules.serialized_model_proto()).normalizer_spec
+    proto.normalizer_spec.CopyFrom(rewriting)
+    model = proto.SerializeToString()
+    plain, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.codec(model)
+    for text in [*texts, "ＡＢＣ  ｶﾞ ①½ ﬁne e\u0301", "\u3000wide\u200b  space\t", "㍿ 株", "①"]:
+        data = (text or "").encode()
+        ids, starts, ends = own.encode(data)
+        assert ids.tolist() == plain.encode(text or "", add_eos=True)
+        assert (starts <= ends).all() and (np.diff(starts) >= 0).all() and (ends <= len(data)).all()
+    text = "a ﬁne ＡＢＣ"
+    ids, starts, ends = own.encode(text.encode())
+    sources = "".join(text.encode()[a:b].decode() for a, b in sorted(set(zip(starts.tolist(), ends.tolist()))))
+    assert sources.replace(" ", "") == text.replace(" ", "")
+    normal, _, _ = own._normalise(text.encode())
+    assert normal.decode() == rules.Normalize(text)
+
+
+def test_digests_of_pieces(docs, texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = pieces.encode(docs, model)
+    decoded, digests = by_id(pieces.decode(encoded, model)), by_id(pieces.digests(encoded, model))
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    for i, r in by_id(encoded).items():
+        spans = np.array([*r["starts"], *r["ends"]], "<i4").tobytes()
+        said = " ".join(map(str, r["ids"])).encode()
+        assert tuple(digests[i]) == (i, len(r["ids"]), sha(said), sha(decoded[i]["text"].encode()), sha(spans))
+
+
 def test_language(spark, docs):
     rng = random.Random(1)
     words = {"en": "the of and with from have this".split(), "de": "der und mit nicht eine auch sich".split()}
