@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.config import job_folder
 from bazaarlens.plans import approx, audits, customers, learning, orders, sales
-from bazaarlens.sources import export, labels, loads, open_shop, table_path, views, warehouse
+from bazaarlens.sources import export, labels, loads, open_shop, report_changes, table_path, views, warehouse
 from bazaarlens.sources.tables import read_delivered_order_lines
 
 
@@ -65,6 +65,8 @@ price_realisation = _report(sales.price_realisation)
 daily_revenue = _report(sales.daily_revenue)
 abc_product_classes = _report(sales.abc_product_classes)
 revenue_change_drivers = _report(sales.revenue_change_drivers)
+city_gap_drivers = _report(sales.city_gap_drivers)
+discount_response = _report(sales.discount_response)
 
 rfm_customers = _report(customers.rfm_customers)
 rfm_segments = _report(customers.rfm_segments)
@@ -167,6 +169,23 @@ def label_standardisation(spark: SparkSession, path: str, target: str | None = N
     return labels.standardise_labels(open_shop(spark, path), target or job_folder(spark, "label_standardisation"))
 
 
+def customer_month_snapshots(
+    spark: SparkSession, path: str, target: str | None = None, first: str = "2023-01", last: str = "2023-12"
+) -> DataFrame:
+    """Write each buyer's orders up to every month end and over the 90 days after it, for models to learn from."""
+    target = target or f"{job_folder(spark, 'customer_month_snapshots')}/customer_month_snapshots"
+    loads.write_table(customers.customer_month_snapshots(open_shop(spark, path), first, last), target)
+    return spark.read.parquet(target)
+
+
+def report_changes_since(
+    spark: SparkSession, path: str, target: str | None = None, since: str = "2024-01-01 00:00"
+) -> DataFrame:
+    """Write the standard reports as they stood at ``since`` and as of now, and list every figure that differs."""
+    target = target or job_folder(spark, "report_changes_since")
+    return report_changes.report_changes_since(open_shop(spark, path), target, since)
+
+
 def register_shop_views(spark: SparkSession, path: str) -> DataFrame:
     """Register the deduplicated tables as SQL views and count their rows."""
     return views.register_shop_views(open_shop(spark, path))

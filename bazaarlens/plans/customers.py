@@ -598,3 +598,49 @@ def channel_mix_by_segment(t: ShopTables, as_of: str | dt.date = model.RFM_AS_OF
             "pct_of_segment_revenue"
         ),
     ).orderBy("segment", F.desc("revenue"), "channel")
+
+
+def customer_month_snapshots(t: ShopTables, first: str = "2023-01", last: str = "2023-12") -> DataFrame:
+    """Each buyer at every month end from ``first`` to ``last``, by their delivered orders up to then.
+
+    Columns ending in to_date cover all orders up to and including
+    snapshot_date, those in 90d the 90 days that end with it.  The next_ ones cover
+    the 90 days after it, for models to learn from; they are null if those go
+    beyond the last month.  Orders without lines count, with no revenue.
+
+    Orders are summed per buyer and day before a day is dealt to the month
+    ends that it counts for.
+    """
+    starts = F.sequence(date_literal(f"{first}-01"), date_literal(f"{last}-01"), F.expr("INTERVAL 1 MONTH"))
+    placed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    orders = delivered_headers(t.order_headers.where(placed), ["customer_id", "order_date"])
+    bought = order_grain(t.order_items, ["category"], ["line_total"]).join(orders, "order_id")
+    nothing = F.lit(0).cast("long")
+    counted = orders.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.lit(0).cast("decimal(38,2)").alias("revenue"), nothing.alias("categories")
+    )
+    spent = bought.groupBy("customer_id", "order_date").agg(nothing, F.sum("line_total").cast("decimal(38,2)"), nothing)
+    new_category = bought.where("category IS NOT NULL").groupBy("customer_id", "category").agg(F.min("order_date").alias("order_date"))
+    new_category = new_category.select("customer_id", "order_date", nothing, F.lit(None), F.lit(1).cast("long"))
+    days = counted.unionAll(spent).unionAll(new_category).groupBy("customer_id", "order_date").agg(
+        *[F.sum(c).alias(c) for c in ("orders", "revenue", "categories")]
+    )
+    ends = F.filter(F.transform(starts, F.last_day), lambda end: days_between("order_date", end) <= 90)
+    dealt = days.withColumn("snapshot_date", F.explode(ends)).withColumn("age", days_between("snapshot_date", "order_date"))
+    age = F.col("age")
+    total = lambda column, when: F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0))
+    complete = F.date_add("snapshot_date", 90) <= F.last_day(date_literal(f"{last}-01"))
+    return (
+        dealt.groupBy("customer_id", "snapshot_date")
+        .agg(
+            total("orders", age >= 0).alias("orders_to_date"),
+            as_double(total("revenue", age >= 0)).alias("revenue_to_date"),
+            total("categories", age >= 0).alias("categories_to_date"),
+            F.min(F.when(age >= 0, age)).alias("recency_days"),
+            total("orders", age.between(0, 89)).alias("orders_90d"),
+            as_double(total("revenue", age.between(0, 89))).alias("revenue_90d"),
+            F.when(complete, total("orders", age < 0)).alias("next_orders_90d"),
+            F.when(complete, as_double(total("revenue", age < 0))).alias("next_revenue_90d"),
+        )
+        .where("orders_to_date > 0")
+    )

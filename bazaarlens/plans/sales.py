@@ -165,12 +165,13 @@ def _product_totals(t: ShopTables) -> DataFrame:
     )
 
 
-def top_products(t: ShopTables, n: int = 10) -> DataFrame:
+def best_sellers(t: ShopTables, n: int = 10) -> DataFrame:
     """The ``n`` products with the largest rounded delivered revenue.
 
     Name and category come from the catalogue; lines whose product is
     unknown drop out.  Ties go to the smaller product_id, null revenue
-    sorts last, and products sharing a name stay separate rows.
+    sorts last, and products sharing a name stay separate rows.  Returns
+    product_id before the columns of :func:`top_products`.
     """
     per_product = _product_totals(t).join(
         t.products.select("product_id", "product_name", "category"), "product_id"
@@ -184,8 +185,12 @@ def top_products(t: ShopTables, n: int = 10) -> DataFrame:
         round_half_up("prof").alias("profit"),
         exact_ratio("dsum", "dn", places=1).alias("avg_discount"),
     )
-    best = top_k(ranked, [F.desc_nulls_last("revenue"), F.asc("product_id")], n)
-    return best.select("product_name", "category", "units_sold", "revenue", "profit", "avg_discount")
+    return top_k(ranked, [F.desc_nulls_last("revenue"), F.asc("product_id")], n)
+
+
+def top_products(t: ShopTables, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling products without their ids (see :func:`best_sellers`)."""
+    return best_sellers(t, n).drop("product_id")
 
 
 def discount_impact(t: ShopTables) -> DataFrame:
@@ -688,3 +693,119 @@ def revenue_change_drivers(
         )
         .orderBy("category")
     )
+
+
+def city_gap_drivers(t: ShopTables) -> DataFrame:
+    """Why each city's delivered revenue lies above or below the average city's.
+
+    The gap is split in steps, each of which brings in one more of the city's own
+    numbers: its buyers (at the revenue per buyer of all cities), its orders,
+    its units, the categories of those units, and at last the prices it gets.
+    The effects add up to the gap before they are rounded to 2 places.
+
+    An order belongs to the city of city_tiers that it names in any case, with
+    or without white space around it; other orders are left out.  Only lines
+    with a total and a positive quantity, of orders with a customer, count.
+    Every city of city_tiers has a row.
+    """
+    label = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    sold = F.col("line_total").isNotNull() & (F.col("quantity") > 0)
+    lines = distinct_lines(t.order_items.where(sold), ["category", "quantity", "line_total"])
+    per_order = lines.groupBy("order_id", "category").agg(F.sum("quantity").alias("q"), F.sum("line_total").alias("a"))
+    cities = t.city_tiers.select("city", label("city").alias("place")).distinct()
+    heads = delivered_headers(t.order_headers.where("customer_id IS NOT NULL"), ["customer_id", "city"])
+    heads = heads.select("order_id", "customer_id", label("city").alias("place")).join(cities, "place").drop("place")
+    rows = per_order.join(heads, "order_id")
+
+    amount, number = "decimal(24,2)", "decimal(11,0)"
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    # ``part`` of ``whole``'s units, each at the mean of ``value``; to 12 places or more.
+    at_mean = lambda part, value, whole: F.coalesce(
+        (part * value).cast("decimal(26,2)") / F.when(whole != 0, whole).cast(number), F.lit(0)
+    )
+    mixed = rows.groupBy("city", "category").agg(total("q", number).alias("q"), total("a", amount).alias("a"))
+    of_category = Window.partitionBy("category")
+    expected = at_mean(F.col("q"), F.sum("a").over(of_category).cast(amount), F.sum("q").over(of_category).cast(number))
+    money = mixed.select("city", "q", "a", expected.alias("e")).groupBy("city").agg(
+        total("q", number).alias("u"), total("a", amount).alias("r"), F.sum("e").alias("e")
+    )
+    people = rows.groupBy("order_id", "city", "customer_id").agg(F.lit(1)).groupBy("city").agg(
+        F.count(F.lit(1)).alias("o"), F.count_distinct("customer_id").alias("b")
+    )
+    # One row for each city, so the totals over all of them are small work.
+    table = cities.select("city").join(money, "city", "left").join(people, "city", "left")
+    table = table.select("city", *[F.coalesce(c, F.lit(0)).cast(amount if c == "r" else number).alias(c) for c in "bour"], F.coalesce("e", F.lit(0)).alias("e"))
+    every = Window.partitionBy()
+    over_all = lambda c, kind: F.sum(c).over(every).cast(kind)
+    revenue = over_all("r", amount)
+    table = table.select(
+        "city",
+        "r",
+        "e",
+        at_mean(F.lit(1).cast(number), revenue, F.count(F.lit(1)).over(every)).alias("average"),
+        *[at_mean(F.col(c), revenue, over_all(c, number)).alias(f"by_{c}") for c in "bou"],
+    )
+    # The quotients end after 12 places or more; rounding to 9 first restores exact halves.
+    cents = lambda c: round_half_up(F.round(c, 9), 2)
+    effects = {
+        "gap": F.col("r") - F.col("average"),
+        "buyers_effect": F.col("by_b") - F.col("average"),
+        "frequency_effect": F.col("by_o") - F.col("by_b"),
+        "basket_effect": F.col("by_u") - F.col("by_o"),
+        "mix_effect": F.col("e") - F.col("by_u"),
+        "price_effect": F.col("r") - F.col("e"),
+    }
+    return table.select("city", as_double("r").alias("revenue"), *[cents(c).alias(n) for n, c in effects.items()]).orderBy("city")
+
+
+def discount_response(t: ShopTables) -> DataFrame:
+    """Whether deeper discounts bring each line category enough extra units to pay for themselves.
+
+    For every product and month, the log of its share of the category's units is
+    compared with its mean discount.  The slope within products, in percent,
+    is units_gain_pct: the extra units that one more point of discount brings.
+    needed_gain_pct is the gain that would keep the profit as it is, and
+    pays_off says whether the first reaches the second.  The gain is null if no
+    product's discount ever changed, the need if a further point would leave
+    no profit.  Only complete lines with a positive quantity count.
+    """
+    complete = F.col("quantity") > 0
+    for column in ("product_id", "category", "unit_price", "discount_pct", "profit"):
+        complete &= F.col(column).isNotNull()
+    lines = distinct_lines(
+        t.order_items.where(complete), ["product_id", "category", "quantity", "unit_price", "discount_pct", "profit"]
+    )
+    per_order = lines.groupBy("order_id", "category", "product_id").agg(
+        F.sum("quantity").alias("q"),
+        F.sum(F.col("discount_pct") * F.col("quantity")).alias("d"),
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("listed"),
+        F.sum("profit").alias("profit"),
+    )
+    orders = delivered_headers(t.order_headers.where("order_date IS NOT NULL"), ["order_date"])
+    months = per_order.join(orders, "order_id").groupBy("category", "product_id", month_of("order_date").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in ("q", "d", "listed", "profit")]
+    )
+    units = months.groupBy("category", "month").agg(F.sum("q").alias("all_q"))
+    points = months.join(units, ["category", "month"]).select(
+        "category",
+        "product_id",
+        (as_double("d") / as_double("q")).alias("x"),
+        F.ln(as_double("q") / as_double("all_q")).alias("y"),
+        "listed",
+        "profit",
+    )
+    n, varies = F.count(F.lit(1)), F.min("x") < F.max("x")
+    products = points.groupBy("category", "product_id").agg(
+        n.alias("n"),
+        F.when(varies, F.covar_pop("x", "y") * n).alias("xy"),
+        F.when(varies, F.var_pop("x") * n).alias("xx"),
+        F.sum("listed").alias("listed"),
+        F.sum("profit").alias("profit"),
+    )
+    left = F.sum("profit") - F.sum("listed") / 100
+    found = products.groupBy("category").agg(
+        F.sum("n").alias("product_months"),
+        (100 * F.sum("xy") / F.sum("xx")).alias("units_gain_pct"),
+        F.when(left > 0, as_double(F.sum("listed")) / as_double(left)).alias("needed_gain_pct"),
+    )
+    return found.withColumn("pays_off", F.col("units_gain_pct") >= F.col("needed_gain_pct")).orderBy("category")

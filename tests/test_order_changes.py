@@ -6,12 +6,14 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal as D
 
 from bazaarlens import model
-from bazaarlens.plans import orders, sales
+from bazaarlens.plans import customers, orders, sales
 from bazaarlens.sources import ShopTables, open_shop
 from bazaarlens.sources.labels import label_spellings, standardise_labels, with_standard_labels
+from bazaarlens.sources.report_changes import report_changes_since
 from compare import assert_same_rows
 
 
@@ -149,3 +151,75 @@ def test_label_spellings(spark, scratch):
     assert spellings.where("spelling != standard").isEmpty()
     for name, df in with_standard_labels(again, spellings).items():
         assert_same_rows(df.collect(), getattr(written, name).collect())
+
+
+def test_city_gap_adds_up(spark):
+    headers = [
+        header(1, dt.date(2023, 1, 1), "Delivered", at(1, 1), city=" ALPHA\t"),
+        header(2, dt.date(2023, 1, 2), "Delivered", at(1, 2), city="Beta"),
+        header(3, dt.date(2023, 1, 2), "Delivered", at(1, 2), city="Elsewhere"),
+        header(4, dt.date(2023, 1, 2), "Pending", at(1, 2), city="Beta"),
+    ]
+    items = [line(1, "30", quantity=3), line(2, "50", quantity=2), line(2, "10", category=None), line(3, "70"), line(4, "70")]
+    tiers = [("Alpha", "X", "T1"), ("Beta", "Y", "T2"), ("Gamma", "Z", "T3")]
+    found = sales.city_gap_drivers(shop(spark, headers, items, city_tiers=tiers)).collect()
+    # Revenue 30, 60 and 0: 30 on average; 45 per buyer and order, 15 per unit, Home at 16 per unit.
+    assert_same_rows(
+        found,
+        [
+            ("Alpha", 30.0, 0.0, 15.0, 0.0, 0.0, 3.0, -18.0),
+            ("Beta", 60.0, 30.0, 15.0, 0.0, 0.0, -3.0, 18.0),
+            ("Gamma", 0.0, -30.0, -30.0, 0.0, 0.0, 0.0, 0.0),
+        ],
+    )
+    assert all(abs(r["gap"] - sum(r[f"{c}_effect"] for c in ("buyers", "frequency", "basket", "mix", "price"))) < 0.05 for r in found)
+
+
+def test_discount_response_finds_the_planted_slope(spark):
+    """Units of P1 grow by a tenth of its discount's change, those of the others stay."""
+    headers = [header(m, dt.date(2023, m, 1), "Delivered", at(m, 1)) for m in (1, 2)]
+    row = lambda order, product, category, units, discount: (
+        f"{order}{product}", order, product, category, units, D(10), D(discount), None, D(10 * units), None, D(4 * units)
+    )
+    items = [row(1, "P1", "Home", 100, 0), row(1, "P2", "Home", 100, 5), row(2, "P1", "Home", 300, 10), row(2, "P2", "Home", 100, 5)]
+    items += [row(1, "P3", "Toys", 5, 5), row(2, "P3", "Toys", 7, 5)]
+    home, toys = sales.discount_response(shop(spark, headers, items)).collect()
+    assert home["product_months"] == 4 and math.isclose(home["units_gain_pct"], 100 * math.log(0.75 / 0.5) / 10)
+    assert math.isclose(home["needed_gain_pct"], 10 / (4 - 0.1)) and home["pays_off"]
+    assert toys["units_gain_pct"] is None and toys["pays_off"] is None
+
+
+def test_snapshots_never_look_ahead(spark):
+    days = [dt.date(2023, 1, 31), dt.date(2023, 2, 1), dt.date(2023, 5, 1), dt.date(2023, 6, 30)]
+    headers = [header(i, day, "Delivered", at(7, 1)) for i, day in enumerate(days)]
+    items = [line(0, "5"), line(0, "6", category="Toys"), line(1, "7"), line(3, "9", category=None)]
+    found = customers.customer_month_snapshots(shop(spark, headers, items), "2023-01", "2023-06").collect()
+    end = lambda month, day: dt.date(2023, month, day)
+    assert_same_rows(
+        found,
+        [
+            ("C1", end(1, 31), 1, 11.0, 2, 0, 1, 11.0, 2, 7.0),
+            ("C1", end(2, 28), 2, 18.0, 2, 27, 2, 18.0, 1, 0.0),
+            ("C1", end(3, 31), 2, 18.0, 2, 58, 2, 18.0, 1, 0.0),
+            ("C1", end(4, 30), 2, 18.0, 2, 88, 2, 18.0, None, None),
+            ("C1", end(5, 31), 3, 18.0, 2, 30, 1, 0.0, None, None),
+            ("C1", end(6, 30), 4, 27.0, 2, 0, 2, 9.0, None, None),
+        ],
+    )
+
+
+def test_report_changes_since(spark, scratch):
+    day = dt.date(2023, 3, 1)
+    headers = [header(1, day, "Delivered", at(3, 1)), header(2, day, "Pending", at(3, 1)), header(3, day, "Delivered", at(6, 1))]
+    items = [line(1, "100"), line(2, "40"), line(3, "7")]
+    updates = [(1, 2, "Delivered", at(3, 5), at(5, 1)), (2, 1, "Delivered", at(3, 2), at(3, 2))]
+    others = {"customers": [("C1", "Alpha", 30, "F", "Store", dt.date(2022, 1, 1))], "products": []}
+    t = shop(spark, headers, items, updates, **others)
+    found = {(r["report_name"], r["key_1"], r["key_2"], r["figure"]): tuple(r)[4:] for r in report_changes_since(t, scratch, "2023-04-01").collect()}
+    assert found["business_kpis", None, None, "total_orders"] == (1, 3)
+    assert found["business_kpis", None, None, "total_revenue"] == (100, 147)
+    assert ("business_kpis", None, None, "total_customers") not in found
+    assert found["status_mix", "Pending", None, "order_count"] == (1, None)
+    assert found["payment_mix_by_city", "Alpha", "UPI", "orders"] == (1, 3)
+    assert spark.read.parquet(f"{scratch}/then/business_kpis").first()["total_orders"] == 1
+    assert report_changes_since(t, scratch, "2023-07-01").count() == 0
