@@ -1,24 +1,21 @@
 """Reports kept current from streams of order headers and order lines.
 
 Headers and lines arrive as separate file streams, in any relative order.
-Two streaming queries keep a report current:
-
-1. Both streams are deduplicated in the state store (re-sent rows can
-   land in any later batch) and joined on ``order_id`` with a
-   stream-stream inner join, which emits each line exactly once, in the
-   batch where the second of the pair (line or delivered header) arrives.
-   The matched lines are appended to an intermediate table through the
-   exactly-once file sink.
-2. A second stream reads that table and turns each line into events: the
-   line's measures, "first line of this order" and "first order of this
-   buyer under this report key".  The two kinds of first-time events are
-   deduplicated in the state store, and all events are summed per report
-   key in complete mode.  Each batch rewrites the stored report from those
-   per-key totals, which are as small as the report itself.
-
-Every batch costs its own rows plus state lookups, never a pass over
-everything seen so far, and the final report equals the batch report
-over the same input.
+Streaming queries that run one after another keep a report current:
+
+1. Lines are deduplicated in the state store (re-sent rows can land in any
+   later batch) and each batch's new lines are summed per order.  These
+   parts are stored, so later steps handle orders, not lines, and an order
+   with very many lines is no single task's work.
+2. Parts and delivered headers meet in one state row per order.  Whatever a
+   batch adds to the report (an order's parts once its header is there) is
+   summed per report key and stored.
+3. For reports that count buyers, the buyers of new orders are deduplicated
+   per report key in the state store.
+
+The stored report is the sum of what all batches added.  Every batch costs
+its own rows plus state lookups, never a pass over everything seen so far,
+and the final report equals the batch report over the same input.
 """
 
 from __future__ import annotations
@@ -34,95 +31,86 @@ from bazaarlens.functions import as_double, exact_ratio, month_of, percent_of, r
 from bazaarlens.streaming.common import (
     ensure_folder,
     file_stream,
-    path_exists,
+    read_batches,
     run_available,
     use_disk_state_store,
+    write_batch,
 )
 
-# Tasks that the lines of one order are dealt over.
-SALTS = 8
-
-MATCHED_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("item_id", T.StringType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("line_total", T.DecimalType(18, 2)),
-        T.StructField("profit", T.DecimalType(18, 2)),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_date", T.DateType()),
-    ]
-)
+MEASURES = {
+    "units": F.sum("quantity"),
+    "rev": F.sum("line_total").cast("decimal(38,2)"),
+    "prof": F.sum("profit").cast("decimal(38,2)"),
+    "rev_n": F.count("line_total"),
+}
+_MEASURE_TYPES = "units long, rev decimal(38,2), prof decimal(38,2), rev_n long"
+PART_SCHEMA = T.StructType.fromDDL(f"order_id long, {_MEASURE_TYPES}")
+ADDED_SCHEMA = T.StructType.fromDDL(f"key string, orders long, {_MEASURE_TYPES}")
+BUYER_SCHEMA = T.StructType.fromDDL("key string, customer_id string")
 
 
-def delivered_line_stream(
-    spark: SparkSession,
-    header_landing: str,
-    line_landing: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Each distinct line of a delivered order, once, as its pair completes.
+def _run(stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process all that has landed in batches, each given to ``on_batch``."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    run_available(writer.trigger(availableNow=True).start())
+
+
+def sum_new_lines(
+    spark: SparkSession, line_landing: str, parts: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Store the sums per order of each batch's lines in ``parts``, every distinct line once."""
+
+    def on_lines(lines: DataFrame, batch_id: int) -> None:
+        write_batch(lines.groupBy("order_id").agg(*[m.alias(n) for n, m in MEASURES.items()]), parts, batch_id)
 
-    The lines of an order are dealt over SALTS tasks, each of which keeps a
-    copy of the order's header, so a huge order is no single task's work.
-    """
-    heads = (
-        file_stream(spark, header_landing, model.ORDER_HEADERS_SCHEMA, max_files_per_trigger)
-        .where(F.col("status") == F.lit(model.DELIVERED))
-        .select("order_id", "customer_id", "order_date")
-        .dropDuplicates(["order_id"])
-        .withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
-    )
     lines = (
         file_stream(spark, line_landing, model.ORDER_ITEMS_SCHEMA, max_files_per_trigger)
         .select("item_id", "order_id", "quantity", "line_total", "profit")
         .dropDuplicates(["item_id"])
-        .withColumn("salt", F.pmod(F.hash("item_id"), F.lit(SALTS)))
     )
-    return lines.join(heads, ["order_id", "salt"]).select(*MATCHED_SCHEMA.names)
-
-
-def key_totals(matched: DataFrame, key: Column) -> DataFrame:
-    """Per report key: orders, buyers, units, rev, prof and rev_n (non-null
-    line totals), from a stream of matched lines that holds each line once."""
-    keyed = matched.withColumn("key", key.cast("string"))
-    no_int = F.lit(None).cast("int")
-    no_money = F.lit(None).cast(T.DecimalType(18, 2))
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-
-    def events(rows: DataFrame, event_key: Column, measures: bool, is_order: Column, is_buyer: Column):
-        return rows.select(
-            "key",
-            event_key.alias("event_key"),
-            (F.col("quantity") if measures else no_int).alias("quantity"),
-            (F.col("line_total") if measures else no_money).alias("line_total"),
-            (F.col("profit") if measures else no_money).alias("profit"),
-            is_order.alias("is_order"),
-            is_buyer.alias("is_buyer"),
-        )
-
-    line_events = events(keyed, F.lit(None).cast("string"), True, zero, zero)
-    order_events = events(
-        keyed, F.to_json(F.struct(F.lit("order").alias("kind"), "order_id")), False, one, zero
-    )
-    buyer_events = events(
-        keyed.where(F.col("customer_id").isNotNull()),
-        F.to_json(F.struct(F.lit("buyer").alias("kind"), "customer_id", "key")),
-        False,
-        zero,
-        one,
+    _run(lines, "append", on_lines, checkpoint)
+
+
+def delivered_order_states(
+    spark: SparkSession, header_landing: str, parts: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The orders that a batch touches, each with its delivered header and the parts known so far.
+
+    ``header_at``, ``last_at`` and the ``at`` of a part name the batch by its
+    time, which is one value within a batch, logged and so the same in a replay.
+    """
+    header = F.struct("customer_id", "order_date")
+    heads = (
+        file_stream(spark, header_landing, model.ORDER_HEADERS_SCHEMA, max_files_per_trigger)
+        .where(F.col("status") == F.lit(model.DELIVERED))
+        .select("order_id", header.alias("header"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in PART_SCHEMA[1:]])
     )
-    first_times = order_events.unionByName(buyer_events).dropDuplicates(["event_key"])
-    return line_events.unionByName(first_times).groupBy("key").agg(
-        F.sum("is_order").alias("orders"),
-        F.sum("is_buyer").alias("buyers"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("rev"),
-        F.sum("profit").alias("prof"),
-        F.count("line_total").alias("rev_n"),
+    no_header = F.lit(None).cast(heads.schema["header"].dataType)
+    sums = file_stream(spark, f"{parts}/batch=*", PART_SCHEMA, max_files_per_trigger)
+    events = heads.unionByName(sums.withColumn("header", no_header)).withColumn("at", F.current_timestamp())
+    part = F.when(F.col("header").isNull(), F.struct("at", *MEASURES))
+    return events.groupBy("order_id").agg(
+        F.max("header").alias("header"),
+        F.min(F.when(F.col("header").isNotNull(), F.col("at"))).alias("header_at"),
+        F.max("at").alias("last_at"),
+        F.collect_list(part).alias("parts"),
     )
 
 
+def added_orders(states: DataFrame, key: Column) -> DataFrame:
+    """What a batch adds to the report: one row per new part, ``orders`` being 1 on an order's first.
+
+    An order's parts all count in the batch that brings its header, later
+    ones as they come.
+    """
+    fresh = F.filter("parts", lambda part: (part["at"] == F.col("last_at")) | (F.col("header_at") == F.col("last_at")))
+    orders = states.where(F.col("header").isNotNull()).select("header.*", "parts", fresh.alias("fresh"))
+    is_new = F.size("fresh") == F.size("parts")
+    rows = orders.select(key.cast("string").alias("key"), "customer_id", is_new.alias("is_new"), F.posexplode("fresh").alias("no", "part"))
+    first = F.col("is_new") & (F.col("no") == 0)
+    return rows.select("key", "customer_id", first.cast("long").alias("orders"), *[f"part.{m}" for m in MEASURES])
+
+
 def run_incremental_report(
     spark: SparkSession,
     header_landing: str,
@@ -131,40 +119,41 @@ def run_incremental_report(
     key: Column,
     shape: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
+    count_buyers: bool = True,
 ) -> DataFrame:
-    """Process all landed files (resuming from ``workdir``'s checkpoints) and
-    return the stored report, which is rewritten after every batch."""
+    """Process all landed files (resuming from ``workdir``'s checkpoints),
+    rewrite the stored report and return it.
+
+    ``shape`` makes the report from one row per report key: orders, buyers
+    (if ``count_buyers``), units, rev, prof and rev_n (non-null line totals).
+    """
     use_disk_state_store(spark)
-    matched_path = f"{workdir}/matched"
-    report_path = f"{workdir}/report"
-
-    matched = delivered_line_stream(spark, header_landing, line_landing, max_files_per_trigger)
-    first = (
-        matched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{workdir}/join")
-        .trigger(availableNow=True)
-        .start(matched_path)
-    )
-    run_available(first)
-
-    def on_totals(totals: DataFrame, batch_id: int) -> None:
-        shape(totals).write.mode("overwrite").parquet(report_path)
-
-    ensure_folder(spark, matched_path)
-    totals = key_totals(file_stream(spark, matched_path, MATCHED_SCHEMA), key)
-    second = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(on_totals)
-        .option("checkpointLocation", f"{workdir}/totals")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(second)
-    if not path_exists(spark, report_path):
-        # Nothing has landed yet: the report over no lines.
-        return shape(key_totals(spark.createDataFrame([], MATCHED_SCHEMA), key))
-    return spark.read.parquet(report_path)
+    parts, added, buyers, counts, report = (f"{workdir}/{name}" for name in ("parts", "added", "buyers", "buyer_counts", "report"))
+    sum_new_lines(spark, line_landing, parts, f"{workdir}/line_progress", max_files_per_trigger)
+
+    def on_orders(states: DataFrame, batch_id: int) -> None:
+        rows = added_orders(states, key).persist()
+        sums = [F.sum(c).alias(c) for c in ("orders", *MEASURES)]
+        write_batch(rows.groupBy("key").agg(*sums), added, batch_id)
+        if count_buyers:
+            new = rows.where((F.col("orders") == 1) & F.col("customer_id").isNotNull())
+            write_batch(new.select("key", "customer_id").distinct(), buyers, batch_id)
+        rows.unpersist()
+
+    ensure_folder(spark, f"{parts}/batch=-1")
+    _run(delivered_order_states(spark, header_landing, parts, max_files_per_trigger), "update", on_orders, f"{workdir}/order_progress")
+    totals = read_batches(spark, added, ADDED_SCHEMA).groupBy("key").agg(*[F.sum(c).alias(c) for c in ADDED_SCHEMA.names[1:]])
+
+    if count_buyers:
+        ensure_folder(spark, f"{buyers}/batch=-1")
+        seen = file_stream(spark, f"{buyers}/batch=*", BUYER_SCHEMA).dropDuplicates(["key", "customer_id"])
+        _run(seen, "append", lambda new, batch_id: write_batch(new.groupBy("key").agg(F.count("*").alias("buyers")), counts, batch_id), f"{workdir}/buyer_progress")
+        counted = read_batches(spark, counts, T.StructType.fromDDL("key string, buyers long"))
+        counted = counted.groupBy(F.col("key").alias("buyer_key")).agg(F.sum("buyers").alias("buyers"))
+        totals = totals.join(counted, F.col("key").eqNullSafe(F.col("buyer_key")), "left")
+
+    shape(totals).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
 
 
 def _daily_shape(totals: DataFrame) -> DataFrame:

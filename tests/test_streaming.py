@@ -115,3 +115,39 @@ def test_incremental_report_before_any_file_lands(spark, scratch):
     _land(spark, [_line(1, 1), _line(2, 1)], model.ORDER_ITEMS_SCHEMA, lines)
     rows = delivered.running_kpis_stream(spark, heads, lines, work).collect()
     assert [tuple(r) for r in rows] == [(1, 1, 20.0, 8.0, 40.0, 20.0)]
+
+
+def _head(order, customer, day, status_text="Delivered"):
+    return (order, customer, dt.date(2023, 1, day), status_text, "UPI", "Store", "X", dt.datetime(2023, 1, day))
+
+
+def test_incremental_report_keeps_one_state_row_per_line_order_and_buyer(spark, scratch, monkeypatch):
+    from bazaarlens.streaming import delivered
+
+    heads, lines, work = (os.path.join(scratch, n) for n in ("heads", "lines", "job"))
+    ended = []
+    monkeypatch.setattr(delivered, "run_available", lambda query: (query.awaitTermination(), ended.append(query.lastProgress)))
+    _land(spark, [_head(n, f"C{n % 3}", 5) for n in range(20)], model.ORDER_HEADERS_SCHEMA, heads)
+    _land(spark, [_line(i, n) for n in range(20) for i in range(4)], model.ORDER_ITEMS_SCHEMA, lines)
+    rows = delivered.running_kpis_stream(spark, heads, lines, work).collect()
+    assert [tuple(r)[:3] for r in rows] == [(20, 3, 800.0)]
+    kept = sum(state["numRowsTotal"] for progress in ended for state in progress["stateOperators"])
+    assert kept <= 80 + 20 + 3
+
+
+def test_incremental_report_counts_parts_of_an_order_once_over_batches_and_restarts(spark, scratch):
+    from bazaarlens.streaming import delivered
+
+    heads, lines, work = (os.path.join(scratch, n) for n in ("heads", "lines", "job"))
+    run = lambda: [tuple(r) for r in delivered.daily_revenue_stream(spark, heads, lines, work, max_files_per_trigger=1).collect()]
+    day = dt.date(2023, 1, 5)
+    # Two files with lines of order 1, one of them re-sent, and lines of order 2 before its header.
+    _land(spark, [_head(1, "A", 5), _head(3, "A", 5), _head(4, "B", 5, " Delivered")], model.ORDER_HEADERS_SCHEMA, heads)
+    _land(spark, [_line(1, 1), _line(2, 1), _line(1, 2), _line(1, 4)], model.ORDER_ITEMS_SCHEMA, lines)
+    _land(spark, [_line(2, 1), _line(3, 1), _line(2, 2)], model.ORDER_ITEMS_SCHEMA, lines)
+    assert run() == [(day, 1, 3, 30.0)]
+    # The header of order 1 again, that of order 2, and one more line of each.
+    _land(spark, [_head(1, "A", 5), _head(2, None, 5)], model.ORDER_HEADERS_SCHEMA, heads)
+    _land(spark, [_line(4, 1), _line(3, 2), _line(1, 1)], model.ORDER_ITEMS_SCHEMA, lines)
+    assert run() == [(day, 2, 7, 70.0)]
+    assert run() == [(day, 2, 7, 70.0)]
