@@ -86,7 +86,7 @@ def delivered_order_states(
         .select("order_id", header.alias("header"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in PART_SCHEMA[1:]])
     )
     no_header = F.lit(None).cast(heads.schema["header"].dataType)
-    sums = file_stream(spark, f"{parts}/batch=*", PART_SCHEMA, max_files_per_trigger)
+    sums = file_stream(spark, f"{parts}/batch=*", PART_SCHEMA)
     events = heads.unionByName(sums.withColumn("header", no_header)).withColumn("at", F.current_timestamp())
     part = F.when(F.col("header").isNull(), F.struct("at", *MEASURES))
     return events.groupBy("order_id").agg(
@@ -197,7 +197,7 @@ def daily_revenue_stream(spark, header_landing, line_landing, workdir, max_files
     """Delivered orders, units and revenue per order day (null days left out)."""
     return run_incremental_report(
         spark, header_landing, line_landing, workdir, F.col("order_date"), _daily_shape,
-        max_files_per_trigger,
+        max_files_per_trigger, count_buyers=False,
     )
 
 
