@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens import model
-from bazaarlens.config import checkpointed
+from bazaarlens.config import checkpointed, job_folder
 from bazaarlens.sources.loads import write_table
 from bazaarlens.sources.tables import ShopTables, table_path
 
@@ -72,9 +72,14 @@ def with_standard_labels(t: ShopTables, spellings: DataFrame) -> dict[str, DataF
 def standardise_labels(t: ShopTables, target: str) -> DataFrame:
     """Write the tables with standard labels to ``<target>/<table>.parquet`` and return all spellings.
 
-    Applied to its own output, it changes nothing.
+    Applied to its own output, it changes nothing.  The spellings are stored
+    as a table, whose size Spark knows: few of them are sent to the rows, so
+    that no table is shuffled by a label that most of its rows share.
     """
-    spellings = checkpointed(label_spellings(t))
+    found = label_spellings(t)
+    stored = job_folder(found.sparkSession, "label_spellings")
+    write_table(found, stored)
+    spellings = found.sparkSession.read.parquet(stored)
     for table, df in with_standard_labels(t, spellings).items():
         write_table(df, table_path(target, table))
     return spellings

@@ -223,3 +223,19 @@ def test_report_changes_since(spark, scratch):
     assert found["payment_mix_by_city", "Alpha", "UPI", "orders"] == (1, 3)
     assert spark.read.parquet(f"{scratch}/then/business_kpis").first()["total_orders"] == 1
     assert report_changes_since(t, scratch, "2023-07-01").count() == 0
+
+
+def test_standard_labels_shuffle_no_table_by_a_frequent_label(spark, scratch):
+    t = shop(
+        spark,
+        [header(1, None, "Delivered", at(1, 1))],
+        [line(1, "5"), line(1, "6", category="home"), line(1, "7")],
+        [(1, 1, "Delivered", at(1, 1), at(1, 1))],
+        customers=[("C1", "Alpha", 30, "F", "Store", None)],
+        products=[("P1", "Lamp", "Home", D(1), None)],
+        city_tiers=[("Alpha", "S", "Tier 1")],
+    )
+    lines = with_standard_labels(t, standardise_labels(t, scratch))["order_items"]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {r.category for r in lines.collect()} == {"Home"}
