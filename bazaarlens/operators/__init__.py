@@ -7,6 +7,7 @@ from bazaarlens.operators.lines import (
     distinct_by_key,
     distinct_lines,
     headers,
+    line_key_totals,
     order_grain,
     shop_order_grain,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "distinct_lines",
     "first_orders",
     "headers",
+    "line_key_totals",
     "number_orders",
     "order_grain",
     "shop_order_grain",

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from bazaarlens.config import checkpointed
+from bazaarlens.config import checkpointed, job_folder
 from bazaarlens.operators.lines import LINE_MEASURES, shop_order_grain
-from bazaarlens.plans import customers, sales
+from bazaarlens.plans import customers, orders, sales
 from bazaarlens.sources.loads import write_table
 from bazaarlens.sources.tables import ShopTables
 
@@ -46,6 +46,9 @@ ORDER_GRAIN_REPORTS = frozenset(
     }
 )
 
+# Reports of the pack that total single lines of delivered orders.
+LINE_REPORTS = frozenset({"category_performance", "top_products", "discount_impact"})
+
 EXPORT_SCHEMA = T.StructType(
     [T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -59,9 +62,10 @@ def export_reports(
     written per report.
 
     Row counts are read back from the written files, so they are what a
-    reader of the output sees.  Seven of the reports total lines per
-    delivered order; that table is built once, checkpointed to the shared
-    folder, and read by all of them instead of seven passes over the lines.
+    reader of the output sees.  Three of the reports total the lines of
+    delivered orders and seven their sums per order.  Both tables are built
+    once, in the shared checkpoint folder, so re-sent lines are dropped and
+    joined to their orders once, not in every report.
     """
     chosen = list(names) if names is not None else list(STANDARD_REPORTS)
     unknown = [n for n in chosen if n not in STANDARD_REPORTS]
@@ -70,9 +74,14 @@ def export_reports(
     spark = None
     written = []
     shared = t
+    if t.fact_lines is None and LINE_REPORTS.intersection(chosen):
+        lines = orders.delivered_order_lines(t).drop("item_id")
+        stored = job_folder(lines.sparkSession, "report_pack_lines")
+        write_table(lines, stored)
+        shared = t.with_fact_lines(lines.sparkSession.read.parquet(stored))
     if ORDER_GRAIN_REPORTS.intersection(chosen):
-        base = shop_order_grain(t, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES))
-        shared = t.with_order_grain_base(checkpointed(base))
+        base = shop_order_grain(shared, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES))
+        shared = shared.with_order_grain_base(checkpointed(base))
     for name in chosen:
         df = STANDARD_REPORTS[name](shared)
         spark = df.sparkSession

@@ -164,3 +164,15 @@ def test_reports_over_csv_extracts_equal_parquet(spark, scratch):
     from_parquet = open_shop(spark, source)
     for report in (sales.business_kpis, sales.category_performance, customers.rfm_segments, sales.payment_mix_by_tier):
         assert_same_rows(report(from_csv).collect(), report(from_parquet).collect())
+
+
+def test_export_joins_lines_to_their_orders_once(spark, scratch, monkeypatch):
+    given = []
+    report = STANDARD_REPORTS["discount_impact"]
+    monkeypatch.setitem(STANDARD_REPORTS, "discount_impact", lambda t: given.append(t) or report(t))
+    t = golden_tables(spark)
+    export_reports(t, scratch, names=["discount_impact"])
+    assert given[0].fact_lines is not None
+    for name in ("category_performance", "top_products"):
+        assert_same_rows(STANDARD_REPORTS[name](given[0]).collect(), STANDARD_REPORTS[name](t).collect())
+    assert_same_rows(report(given[0]).collect(), report(t).collect())
