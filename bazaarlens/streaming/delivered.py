@@ -38,15 +38,21 @@ from bazaarlens.streaming.common import (
 )
 
 MEASURES = {
-    "units": F.sum("quantity"),
-    "rev": F.sum("line_total").cast("decimal(38,2)"),
-    "prof": F.sum("profit").cast("decimal(38,2)"),
-    "rev_n": F.count("line_total"),
+    "units": lambda: F.sum("quantity"),
+    "rev": lambda: F.sum("line_total").cast("decimal(38,2)"),
+    "prof": lambda: F.sum("profit").cast("decimal(38,2)"),
+    "rev_n": lambda: F.count("line_total"),
 }
-_MEASURE_TYPES = "units long, rev decimal(38,2), prof decimal(38,2), rev_n long"
-PART_SCHEMA = T.StructType.fromDDL(f"order_id long, {_MEASURE_TYPES}")
-ADDED_SCHEMA = T.StructType.fromDDL(f"key string, orders long, {_MEASURE_TYPES}")
-BUYER_SCHEMA = T.StructType.fromDDL("key string, customer_id string")
+_MEASURE_FIELDS = [
+    T.StructField("units", T.LongType()),
+    T.StructField("rev", T.DecimalType(38, 2)),
+    T.StructField("prof", T.DecimalType(38, 2)),
+    T.StructField("rev_n", T.LongType()),
+]
+PART_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), *_MEASURE_FIELDS])
+ADDED_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("orders", T.LongType()), *_MEASURE_FIELDS])
+BUYER_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("customer_id", T.StringType())])
+BUYER_COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("buyers", T.LongType())])
 
 
 def _run(stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -61,7 +67,7 @@ def sum_new_lines(
     """Store the sums per order of each batch's lines in ``parts``, every distinct line once."""
 
     def on_lines(lines: DataFrame, batch_id: int) -> None:
-        write_batch(lines.groupBy("order_id").agg(*[m.alias(n) for n, m in MEASURES.items()]), parts, batch_id)
+        write_batch(lines.groupBy("order_id").agg(*[m().alias(n) for n, m in MEASURES.items()]), parts, batch_id)
 
     lines = (
         file_stream(spark, line_landing, model.ORDER_ITEMS_SCHEMA, max_files_per_trigger)
@@ -148,7 +154,7 @@ def run_incremental_report(
         ensure_folder(spark, f"{buyers}/batch=-1")
         seen = file_stream(spark, f"{buyers}/batch=*", BUYER_SCHEMA).dropDuplicates(["key", "customer_id"])
         _run(seen, "append", lambda new, batch_id: write_batch(new.groupBy("key").agg(F.count("*").alias("buyers")), counts, batch_id), f"{workdir}/buyer_progress")
-        counted = read_batches(spark, counts, T.StructType.fromDDL("key string, buyers long"))
+        counted = read_batches(spark, counts, BUYER_COUNT_SCHEMA)
         counted = counted.groupBy(F.col("key").alias("buyer_key")).agg(F.sum("buyers").alias("buyers"))
         totals = totals.join(counted, F.col("key").eqNullSafe(F.col("buyer_key")), "left")
 
