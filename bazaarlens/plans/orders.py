@@ -12,22 +12,24 @@ from bazaarlens.operators.running import number_within_groups
 from bazaarlens.sources import ShopTables
 from bazaarlens.sources.tables import FACT_COLUMNS
 
-def delivered_order_lines(t: ShopTables) -> DataFrame:
+def delivered_order_lines(t: ShopTables, repeated: bool = True) -> DataFrame:
     """Each distinct line of a delivered order with its order's attributes.
 
     This is the fact table most sales reports total; writing it once lets
     them read one table instead of joining headers and lines each time.
+    ``repeated`` is False for loaded tables, which hold no copies.
     """
     facts = delivered_lines(
         t.order_headers,
         t.order_items,
         header_columns=["customer_id", "order_date", "channel", "city", "payment_method"],
         line_columns=["product_id", "category", "quantity", "discount_pct", "line_total", "profit"],
+        repeated=repeated,
     )
     return facts.select(*FACT_COLUMNS)
 
 
-def write_delivered_order_lines(t: ShopTables, target: str) -> None:
+def write_delivered_order_lines(t: ShopTables, target: str, repeated: bool = True) -> None:
     """Write the delivered line fact table to ``target``, partitioned by
     order_date (replacing earlier output there).
 
@@ -36,7 +38,7 @@ def write_delivered_order_lines(t: ShopTables, target: str) -> None:
     split over several tasks.  Reports over a date range then read only
     that range's folders.
     """
-    facts = delivered_order_lines(t)
+    facts = delivered_order_lines(t, repeated)
     facts = facts.repartitionByRange(F.col("order_date"), F.col("item_id"))
     facts.write.mode("overwrite").partitionBy("order_date").parquet(target)
 
@@ -137,16 +139,20 @@ def revenue_restatement(t: ShopTables, grace_days: int = 2) -> DataFrame:
     )
 
 
-def merge_order_status(order_headers: DataFrame, order_updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_order_status(
+    order_headers: DataFrame, order_updates: DataFrame, repeated: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Apply the status change feed to the orders.
 
     Returns ``(orders, quarantine)``: one row per distinct order with all
     header columns, its latest status and ``status_updated_at`` (null when
     no change applies), and the changes that name no known order.  The
     merge is a pure function of the two inputs, so re-running it with the
-    same or a replayed feed gives the same table.
+    same or a replayed feed gives the same table.  ``repeated`` is False for
+    loaded orders, which hold no copies.
     """
-    orders = distinct_by_key(order_headers.select(*model.ORDER_HEADERS_SCHEMA.names), "order_id")
+    orders = order_headers.select(*model.ORDER_HEADERS_SCHEMA.names)
+    orders = distinct_by_key(orders, "order_id") if repeated else orders
     latest = latest_status_updates(order_updates)
     merged = orders.join(latest, "order_id", "left").select(
         "order_id",
@@ -159,7 +165,7 @@ def merge_order_status(order_headers: DataFrame, order_updates: DataFrame) -> tu
         "ingested_at",
         "status_updated_at",
     )
-    known = orders.select("order_id")
+    known = order_headers.select("order_id")
     quarantine = distinct_by_key(order_updates, "update_id").join(known, "order_id", "left_anti")
     return merged, quarantine
 

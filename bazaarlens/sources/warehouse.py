@@ -6,7 +6,8 @@ small file that names the folder to read from.  A build that fails before
 that point leaves the warehouse as it was.  Afterwards the tables are copied
 over the former ones under their own names and the first copy is removed.  If
 a build stops while copying, readers stay with the complete first copy, and
-the next build finishes the job.
+the next build finishes the job.  Where there are no former tables, the new
+ones are moved to their names instead of copied.
 """
 
 from __future__ import annotations
@@ -68,10 +69,10 @@ def _stage(spark: SparkSession, source: str, staged: str, begun: list[str]) -> N
         load_table(spark, table_path(source, name), name, place(name))
     loaded = open_shop(spark, staged)
     updates = read_table(spark, table_path(source, "order_updates"), "order_updates")
-    current, unknown = orders.merge_order_status(loaded.order_headers, updates)
+    current, unknown = orders.merge_order_status(loaded.order_headers, updates, repeated=False)
     write_table(current, place("current_orders"))
     write_table(unknown, place("unknown_order_updates"))
-    orders.write_delivered_order_lines(loaded, place(FACT_TABLE))
+    orders.write_delivered_order_lines(loaded, place(FACT_TABLE), False)
 
 
 def _publish(spark: SparkSession, warehouse: str) -> None:
@@ -85,15 +86,36 @@ def _publish(spark: SparkSession, warehouse: str) -> None:
     _make_current(spark, warehouse, "")
 
 
-def _remove(spark: SparkSession, written: list[str]) -> None:
-    """Remove the tables that this run has written, and their folder once it is empty."""
+def _is_new(spark: SparkSession, warehouse: str) -> bool:
+    """Whether nothing stands where the tables of ``warehouse`` go."""
+    hadoop, fs = _file_system(spark, warehouse)
+    return not any(fs.exists(hadoop.fs.Path(table_path(warehouse, name))) for name in WAREHOUSE_TABLES)
+
+
+def _move_in(spark: SparkSession, warehouse: str, written: list[str]) -> None:
+    """Move the staged tables of a new warehouse to their own names and read from there.
+
+    ``written`` follows each table to its new path, and is empty once all are in use.
+    """
+    hadoop, fs = _file_system(spark, warehouse)
+    for at, path in enumerate(written):
+        staged = hadoop.fs.Path(path)
+        target = hadoop.fs.Path(f"{warehouse}/{staged.getName()}")
+        if not fs.rename(staged, target):
+            raise OSError(f"cannot move {path} to {target}")
+        written[at] = target.toString()
+    _make_current(spark, warehouse, "")
+    written.clear()
+
+
+def _remove(spark: SparkSession, written: list[str], staged: str) -> None:
+    """Remove the tables that this run has written, and the folder ``staged`` that it made once it is empty."""
+    hadoop, fs = _file_system(spark, staged)
     for path in written:
-        hadoop, fs = _file_system(spark, path)
         fs.delete(hadoop.fs.Path(path), True)
-    if written:
-        folder = hadoop.fs.Path(written[0]).getParent()
-        if fs.exists(folder) and not fs.listStatus(folder):
-            fs.delete(folder, False)
+    folder = hadoop.fs.Path(staged)
+    if fs.exists(folder) and not fs.listStatus(folder):
+        fs.delete(folder, False)
 
 
 def build_warehouse(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
@@ -117,10 +139,13 @@ def build_warehouse(spark: SparkSession, source: str, warehouse: str) -> DataFra
     staged, begun = f"{warehouse}/{STAGED}", []
     try:
         _stage(spark, source, staged, begun)
-        _make_current(spark, warehouse, STAGED)
-        _publish(spark, warehouse)
+        if _is_new(spark, warehouse):
+            _move_in(spark, warehouse, begun)
+        else:
+            _make_current(spark, warehouse, STAGED)
+            _publish(spark, warehouse)
     finally:
         if live_folder(spark, warehouse) != staged:
-            _remove(spark, begun)
+            _remove(spark, begun, staged)
     counts = [(name, spark.read.parquet(table_path(warehouse, name)).count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -114,3 +114,23 @@ def test_a_bad_input_leaves_the_warehouse_as_it_was(spark, built, scratch):
     with pytest.raises(SchemaMismatch):
         jobs.warehouse_build(spark, scratch, target=built[0])
     assert files(built[0]) == before
+
+
+def test_a_new_warehouse_writes_and_compares_its_rows_once(spark, scratch, monkeypatch):
+    written = []
+    write = warehouse.write_table
+    monkeypatch.setattr(warehouse, "write_table", lambda df, target: (written.append(target), write(df, target)))
+    folder = os.path.join(scratch, "warehouse")
+    jobs.warehouse_build(spark, data_dir("sf0.001"), target=folder)
+    assert [os.path.basename(os.path.dirname(x)) for x in written] == [warehouse.STAGED] * 2
+    loaded = open_shop(spark, folder)
+    facts = warehouse.orders.delivered_order_lines(loaded, repeated=False)
+    assert "Aggregate" not in facts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_new_warehouse_that_fails_while_moving_leaves_nothing(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "warehouse")
+    monkeypatch.setattr(warehouse, "_make_current", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.warehouse_build(spark, data_dir("sf0.001"), target=folder)
+    assert not files(folder)
