@@ -608,8 +608,9 @@ def customer_month_snapshots(t: ShopTables, first: str = "2023-01", last: str =
     the 90 days after it, for models to learn from; they are null if those go
     beyond the last month.  Orders without lines count, with no revenue.
 
-    Orders are summed per buyer and day before a day is dealt to the month
-    ends that it counts for.
+    Orders are summed per buyer and day, and a buyer's days are brought
+    together before each is dealt to the month ends that it counts for, so a task
+    holds the snapshots of its own buyers only.
     """
     starts = F.sequence(date_literal(f"{first}-01"), date_literal(f"{last}-01"), F.expr("INTERVAL 1 MONTH"))
     placed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
@@ -626,7 +627,7 @@ def customer_month_snapshots(t: ShopTables, first: str = "2023-01", last: str =
         *[F.sum(c).alias(c) for c in ("orders", "revenue", "categories")]
     )
     ends = F.filter(F.transform(starts, F.last_day), lambda end: days_between("order_date", end) <= 90)
-    dealt = days.withColumn("snapshot_date", F.explode(ends)).withColumn("age", days_between("snapshot_date", "order_date"))
+    dealt = days.repartition("customer_id").withColumn("snapshot_date", F.explode(ends)).withColumn("age", days_between("snapshot_date", "order_date"))
     age = F.col("age")
     total = lambda column, when: F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0))
     complete = F.date_add("snapshot_date", 90) <= F.last_day(date_literal(f"{last}-01"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from bazaarlens import jobs
+from bazaarlens.plans import customers
+from bazaarlens.sources import open_shop
 from bazaarlens.sources.export import STANDARD_REPORTS
 from table_folders import data_dir
 
@@ -76,3 +80,9 @@ def test_shared_order_grain_replaces_the_line_scan(spark, scratch):
     shared = t.with_order_grain_base(spark.read.parquet(path))
     assert "order_items.parquet" in _plan(sales.business_kpis(t))
     assert "order_items.parquet" not in _plan(sales.business_kpis(shared))
+
+
+def test_buyer_snapshots_are_summed_where_the_days_of_a_buyer_are(spark):
+    plan = _plan(customers.customer_month_snapshots(open_shop(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(customer_id" in plan
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, snapshot_date", plan)
