@@ -54,6 +54,13 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared checkpoint folder and read from there."""
+    folder = job_folder(df.sparkSession, name)
+    write_table(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def export_reports(
     t: ShopTables, output: str, fmt: str = "parquet", names: Sequence[str] | None = None
 ) -> DataFrame:
@@ -65,7 +72,8 @@ def export_reports(
     reader of the output sees.  Three of the reports total the lines of
     delivered orders and seven their sums per order.  Both tables are built
     once, in the shared checkpoint folder, so re-sent lines are dropped and
-    joined to their orders once, not in every report.
+    joined to their orders once, not in every report.  Tables that ``t``
+    already brings along are used as they are.
     """
     chosen = list(names) if names is not None else list(STANDARD_REPORTS)
     unknown = [n for n in chosen if n not in STANDARD_REPORTS]
@@ -75,11 +83,8 @@ def export_reports(
     written = []
     shared = t
     if t.fact_lines is None and LINE_REPORTS.intersection(chosen):
-        lines = orders.delivered_order_lines(t).drop("item_id")
-        stored = job_folder(lines.sparkSession, "report_pack_lines")
-        write_table(lines, stored)
-        shared = t.with_fact_lines(lines.sparkSession.read.parquet(stored))
-    if ORDER_GRAIN_REPORTS.intersection(chosen):
+        shared = t.with_fact_lines(stored(orders.delivered_order_lines(t).drop("item_id"), "report_pack_lines"))
+    if t.order_grain_base is None and ORDER_GRAIN_REPORTS.intersection(chosen):
         base = shop_order_grain(shared, SHARED_HEADER_COLUMNS, measures=tuple(LINE_MEASURES))
         shared = shared.with_order_grain_base(checkpointed(base))
     for name in chosen:

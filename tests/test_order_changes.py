@@ -13,7 +13,8 @@ from bazaarlens import model
 from bazaarlens.plans import customers, orders, sales
 from bazaarlens.sources import ShopTables, open_shop
 from bazaarlens.sources.labels import label_spellings, standardise_labels, with_standard_labels
-from bazaarlens.sources.report_changes import report_changes_since
+from bazaarlens.sources.report_changes import report_changes_since, shops_then_and_now
+from bazaarlens.sources.export import export_reports
 from compare import assert_same_rows
 
 
@@ -225,6 +226,15 @@ def test_report_changes_since(spark, scratch):
     assert report_changes_since(t, scratch, "2023-07-01").count() == 0
 
 
+def test_reports_of_both_times_read_the_same_stored_lines(spark, scratch):
+    headers = [header(1, None, "Delivered", at(3, 1)), header(2, None, "Delivered", at(6, 1))]
+    t = shop(spark, headers, [line(1, "100"), line(2, "40")], customers=[], products=[])
+    shops = shops_then_and_now(t, at(4, 1))
+    assert [shops[time].fact_lines.count() for time in ("then", "now")] == [1, 2]
+    assert set(shops["then"].fact_lines.inputFiles()) == set(shops["now"].fact_lines.inputFiles())
+    assert export_reports(t, scratch, names=["business_kpis", "discount_impact"]).count() == 2
+
+
 def test_standard_labels_shuffle_no_table_by_a_frequent_label(spark, scratch):
     t = shop(
         spark,
