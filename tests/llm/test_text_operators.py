@@ -136,6 +136,21 @@ def test_a_passage_of_many_documents_is_no_single_tasks_work(spark, monkeypatch)
     assert {i: tuple(r)[1:] for i, r in found.items()} == dict(enumerate(without_repeats(texts, 400)))
 
 
+def test_a_frequent_passage_is_compared_piece_by_piece(spark, docs, texts, monkeypatch):
+    halved, grown = repeated_passages._halved, []
+
+    def watched(pieces, reach):
+        halves = halved(pieces, reach)
+        grown.append((reach, pieces.count(), halves.count()))
+        return halves
+
+    monkeypatch.setattr(repeated_passages, "_halved", watched)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 40)
+    found = by_id(passage_digests(remove_repeated_passages(docs, length=50)))
+    assert {i: tuple(r)[1:] for i, r in found.items()} == dict(enumerate(without_repeats(texts, 50)))
+    assert len(grown) > 1 and all(after <= 2 * before for _, before, after in grown)
+
+
 @pytest.mark.parametrize("letters", ["ab", "a", "abcdefgh"])
 def test_suffix_array_and_common_prefixes(letters):
     rng = random.Random(len(letters))
