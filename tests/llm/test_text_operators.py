@@ -18,6 +18,7 @@ from bazaarlens.llm import language, pieces, repeated_passages
 from bazaarlens.llm.components import components
 from bazaarlens.llm.label_model import estimate_accuracies
 from bazaarlens.llm.mixing import mix_sources
+from bazaarlens.llm.near_duplicates import _links_by_rare_shingles as near_duplicate_links
 from bazaarlens.llm.near_duplicates import near_duplicates
 from bazaarlens.llm.neighbours import fit_centres, nearest_neighbours
 from bazaarlens.llm.personal_data import find_personal_data, mask_personal_data, masked
@@ -94,6 +95,23 @@ def test_near_duplicates_around_one_template(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in by_id(near_duplicates(table)).items()} == expected
 
 
+def test_settled_near_duplicates_are_not_compared_again(spark, monkeypatch):
+    rng = random.Random(16)
+    template, copied = prose(rng, 200), prose(rng, 300)
+    texts = [copied, f"{copied} more", *(f"{template} {prose(rng, 60)}" for _ in range(20))]
+    links, again = near_duplicate_links, []
+
+    def watched(rare, sets, *others):
+        again.extend(r["doc_id"] for r in sets.select("doc_id").collect())
+        return links(rare, sets, *others)
+
+    monkeypatch.setattr("bazaarlens.llm.near_duplicates._links_by_rare_shingles", watched)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = near_duplicate_components(dict(enumerate(texts)))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in by_id(near_duplicates(table)).items()} == expected
+    assert expected[1][1] == 0 and again and not {0, 1} & set(again)
+
+
 def test_distinct_documents_need_no_ids_of_their_own(spark):
     rng = random.Random(15)
     texts = [prose(rng, 40) for _ in range(5)]
